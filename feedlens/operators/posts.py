@@ -80,13 +80,15 @@ def hashtag_occurrences(cur: DataFrame) -> DataFrame:
     ).withColumn("tag_index", F.col("tag_index").cast("int"))
 
 
-def comment_rows(cur: DataFrame) -> DataFrame:
+def comment_rows(cur: DataFrame, with_account: bool = False) -> DataFrame:
     """One row per embedded comment; missing strings become '', likes 0."""
+    extra = ["account"] if with_account else []
     exploded = cur.select(
-        F.col("id").alias("post_id"), F.posexplode("latestComments").alias("comment_index", "c")
+        F.col("id").alias("post_id"), *extra, F.posexplode("latestComments").alias("comment_index", "c")
     )
     return exploded.select(
         "post_id",
+        *extra,
         F.col("comment_index").cast("int").alias("comment_index"),
         F.coalesce(F.col("c.id"), F.lit("")).alias("comment_id"),
         F.coalesce(F.col("c.ownerUsername"), F.lit("")).alias("username"),
