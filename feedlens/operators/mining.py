@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import utc_date
 from feedlens.functions.text import (
+    CONTENT_FORMAT_RULES,
+    PROMO_RULES,
+    THEME_RULES,
+    UGC_KEYWORDS,
     content_format_tags,
     follower_count,
     influencer_names,
@@ -155,17 +159,11 @@ def _labels_sql(rules) -> str:
     return f"list_filter([{items}], lambda x: x IS NOT NULL)"
 
 
-def _mining_sql():
-    from feedlens.functions.text import CONTENT_FORMAT_RULES, PROMO_RULES, THEME_RULES, UGC_KEYWORDS
-
-    content = _labels_sql(CONTENT_FORMAT_RULES)
-    themes = _labels_sql(THEME_RULES)
-    promo = _labels_sql(PROMO_RULES)
-    ugc = " OR ".join(f"contains(lower(text), '{kw}')" for kw in UGC_KEYWORDS)
-    return content, themes, promo, ugc
-
-
-_CONTENT, _THEMES, _PROMO, _UGC = _mining_sql()
+CONTENT_LABELS_SQL = _labels_sql(CONTENT_FORMAT_RULES)
+THEME_LABELS_SQL = _labels_sql(THEME_RULES)
+PROMO_LABELS_SQL = _labels_sql(PROMO_RULES)
+UGC_FLAG_SQL = " OR ".join(f"contains(lower(text), '{kw}')" for kw in UGC_KEYWORDS)
+_CONTENT, _THEMES, _PROMO, _UGC = CONTENT_LABELS_SQL, THEME_LABELS_SQL, PROMO_LABELS_SQL, UGC_FLAG_SQL
 
 CONTENT_FORMAT_TAGS_SQL = _HITS + f"\nSELECT result_id, brand, {_CONTENT} AS content_types FROM hits"
 THEME_TAGS_SQL = _HITS + f"\nSELECT result_id, brand, {_THEMES} AS key_themes FROM hits"
