@@ -98,6 +98,10 @@ def brand_themes(hits: DataFrame) -> DataFrame:
     return hits.select("brand", F.explode(theme_tags("text")).alias("theme")).distinct()
 
 
+def ugc_flag_col() -> F.Column:
+    return ugc_flag("text")
+
+
 def brand_ugc_count(hits: DataFrame) -> DataFrame:
     return hits.groupBy("brand").agg(F.count_if(ugc_flag("text")).alias("ugc_sources"))
 
