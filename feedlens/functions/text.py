@@ -18,7 +18,11 @@ INSTAGRAM_PATTERN = r"(?iU)(?:@|instagram\.com/)([A-Za-z0-9_.]+)"
 # First Telegram handle: 't.me/name' or '@name'; a dot ends the handle.
 TELEGRAM_PATTERN = r"(?iU)(?:t\.me/|@)([A-Za-z0-9_]+)"
 # Audience figure: a number, an optional k (thousand) or Cyrillic м (million) suffix, a follower word.
-FOLLOWERS_PATTERN = r"(?iU)(\d+(?:\.\d+)?)([kм]?)\s*(?:подписчик|follower|subscriber)"
+# The rule is (\d+(?:\.\d+)?)([kм]?)\s*(?:подписчик|follower|subscriber); it is written with
+# possessive quantifiers, which find exactly the same matches (giving back a digit, the decimal
+# part, the suffix or a blank always leaves a character no later part can start with) but never
+# backtrack, so long texts full of numbers are scanned in linear time.
+FOLLOWERS_PATTERN = r"(?iU)(\d++(?:\.\d++)?+)([kм]?+)\s*+(?:подписчик|follower|subscriber)"
 # Names after a role word: a greedy run of Russian letters and blanks (ё is not in the class).
 INFLUENCER_PATTERN = r"(?iU)(?:блогер|blogger|influencer|амбассадор)\s+([А-Яа-я\s]+)"
 
@@ -58,50 +62,64 @@ def telegram_handle(text: Column | str) -> Column:
     return first_group(text, TELEGRAM_PATTERN)
 
 
-def follower_count(text: Column | str) -> Column:
-    """Audience size: k/K multiplies by 1,000, м/М by 1,000,000; the product is
-    a double truncated toward zero; 0 when nothing matches."""
-    t = _col(text)
-    number = F.regexp_extract(t, FOLLOWERS_PATTERN, 1)
-    suffix = F.lower(F.regexp_extract(t, FOLLOWERS_PATTERN, 2))
+def follower_match(text: Column | str) -> Column:
+    """The whole leftmost audience-figure match ('' if none)."""
+    return F.coalesce(F.regexp_extract(_col(text), FOLLOWERS_PATTERN, 0), F.lit(""))
+
+
+def followers_from_match(match: Column | str) -> Column:
+    """Audience size from a `follower_match`: k/K multiplies by 1,000, м/М by
+    1,000,000; the product is a double truncated toward zero; 0 when empty."""
+    m = _col(match)
+    number = F.regexp_extract(m, FOLLOWERS_PATTERN, 1)
+    suffix = F.lower(F.regexp_extract(m, FOLLOWERS_PATTERN, 2))
     factor = F.when(suffix == "k", F.lit(1000.0)).when(suffix == "м", F.lit(1_000_000.0)).otherwise(F.lit(1.0))
     value = number.try_cast("double") * factor
     return F.coalesce(F.when(number != "", value.try_cast("long")), F.lit(0).cast("long"))
 
 
+def follower_count(text: Column | str) -> Column:
+    """Audience size stated in a text (see `followers_from_match`). Jobs over
+    long texts should materialise `follower_match` in a projection first, so
+    the long text is scanned once."""
+    return followers_from_match(follower_match(text))
+
+
 def influencer_names(text: Column | str) -> Column:
     """Distinct names after a role word, sorted in binary order."""
     found = F.regexp_extract_all(_col(text), F.lit(INFLUENCER_PATTERN), F.lit(1))
     return F.array_sort(F.array_distinct(F.coalesce(found, F.array().cast("array<string>"))))
 
 
-def contains_any(text: Column | str, keywords: Sequence[str]) -> Column:
-    """Case-insensitive substring test for any keyword (both scripts)."""
-    low = F.lower(_col(text))
+def contains_any(text: Column | str, keywords: Sequence[str], lowered: bool = False) -> Column:
+    """Case-insensitive substring test for any keyword (both scripts). Pass
+    an already lower-cased column with `lowered=True` to avoid lower-casing
+    a long text once per keyword."""
+    low = _col(text) if lowered else F.lower(_col(text))
     cond = F.lit(False)
     for kw in keywords:
         cond = cond | F.contains(low, F.lit(kw.lower()))
     return cond
 
 
-def keyword_labels(text: Column | str, rules: Sequence[tuple[str, Sequence[str]]]) -> Column:
+def keyword_labels(text: Column | str, rules: Sequence[tuple[str, Sequence[str]]], lowered: bool = False) -> Column:
     """Labels of every rule that fires, in rule order; [] when none fires."""
     t = _col(text)
-    hits = [F.when(contains_any(t, kws), F.lit(label)) for label, kws in rules]
+    hits = [F.when(contains_any(t, kws, lowered), F.lit(label)) for label, kws in rules]
     return F.array_compact(F.array(*hits))
 
 
-def content_format_tags(text: Column | str) -> Column:
-    return keyword_labels(text, CONTENT_FORMAT_RULES)
+def content_format_tags(text: Column | str, lowered: bool = False) -> Column:
+    return keyword_labels(text, CONTENT_FORMAT_RULES, lowered)
 
 
-def theme_tags(text: Column | str) -> Column:
-    return keyword_labels(text, THEME_RULES)
+def theme_tags(text: Column | str, lowered: bool = False) -> Column:
+    return keyword_labels(text, THEME_RULES, lowered)
 
 
-def ugc_flag(text: Column | str) -> Column:
-    return contains_any(text, UGC_KEYWORDS)
+def ugc_flag(text: Column | str, lowered: bool = False) -> Column:
+    return contains_any(text, UGC_KEYWORDS, lowered)
 
 
-def promo_tags(text: Column | str) -> Column:
-    return keyword_labels(text, PROMO_RULES)
+def promo_tags(text: Column | str, lowered: bool = False) -> Column:
+    return keyword_labels(text, PROMO_RULES, lowered)

@@ -17,7 +17,8 @@ from feedlens.functions.text import (
     THEME_RULES,
     UGC_KEYWORDS,
     content_format_tags,
-    follower_count,
+    follower_match,
+    followers_from_match,
     influencer_names,
     instagram_handle,
     promo_tags,
@@ -32,21 +33,29 @@ SNIPPET_CHARS = 300
 CHUNK_CHARS = 10000
 
 
+def _staged(hits: DataFrame) -> DataFrame:
+    """Lower-cased text and the audience-figure match, computed once per hit
+    in their own projection so that the long text is not re-scanned by every
+    keyword test (Catalyst keeps this projection separate because its
+    expressions are expensive and used several times)."""
+    return hits.withColumns({"_low": F.lower("text"), "_fm": follower_match("text")})
+
+
 def hit_facts(hits: DataFrame) -> DataFrame:
     """Add every mined fact of a hit's text (text must already be non-NULL)."""
-    t = F.col("text")
-    return hits.withColumns(
+    t, low = F.col("text"), F.col("_low")
+    return _staged(hits).withColumns(
         {
             "instagram": instagram_handle(t),
             "telegram": telegram_handle(t),
-            "followers": follower_count(t),
+            "followers": followers_from_match("_fm"),
             "influencers": influencer_names(t),
-            "content_types": content_format_tags(t),
-            "key_themes": theme_tags(t),
-            "ugc_mentions": ugc_flag(t),
-            "promo_mechanics": promo_tags(t),
+            "content_types": content_format_tags(low, lowered=True),
+            "key_themes": theme_tags(low, lowered=True),
+            "ugc_mentions": ugc_flag(low, lowered=True),
+            "promo_mechanics": promo_tags(low, lowered=True),
         }
-    )
+    ).drop("_low", "_fm")
 
 
 def source_profiles(hits: DataFrame) -> DataFrame:
@@ -111,11 +120,11 @@ def brand_mention_timeline(hits: DataFrame) -> DataFrame:
     an audience figure, a handle or a promotion."""
     month = F.trunc(utc_date("fetched_at"), "month")
     has_handle = (instagram_handle("text") != "") | (telegram_handle("text") != "")
-    return hits.groupBy("brand", month.alias("month")).agg(
+    return _staged(hits).groupBy("brand", month.alias("month")).agg(
         F.count(F.lit(1)).alias("hits"),
-        F.count_if(follower_count("text") > 0).alias("with_followers"),
+        F.count_if(followers_from_match("_fm") > 0).alias("with_followers"),
         F.count_if(has_handle).alias("with_handle"),
-        F.count_if(F.size(promo_tags("text")) > 0).alias("with_promo"),
+        F.count_if(F.size(promo_tags("_low", lowered=True)) > 0).alias("with_promo"),
     )
 
 

@@ -35,10 +35,9 @@ def rule_flags(records: DataFrame) -> DataFrame:
     )
 
 
-def validate_post_records(posts: DataFrame) -> DataFrame:
-    """One row per record and broken rule; 'duplicate_record' once for each
-    extra stored copy."""
-    flagged = rule_flags(record_copies(posts.select("export_id", "pos", "id", "timestamp", "type", "likesCount", "commentsCount")))
+def violations(flagged: DataFrame) -> DataFrame:
+    """(export_id, pos, rule, id) for every broken rule of flagged records;
+    'duplicate_record' once for each extra stored copy."""
     broken = F.array_compact(F.array(*[F.when(F.col(r), F.lit(r)) for r in RULES[:-1]]))
     extra = F.array_repeat(F.lit("duplicate_record"), (F.col("_copies") - 1).cast("int"))
     return flagged.select("export_id", "pos", "id", F.explode(F.concat(broken, extra)).alias("rule")).select(
@@ -46,11 +45,20 @@ def validate_post_records(posts: DataFrame) -> DataFrame:
     )
 
 
-def clean_records(posts: DataFrame) -> DataFrame:
-    """One copy of every record that breaks no rule other than being stored twice."""
-    flagged = rule_flags(record_copies(posts))
+def clean(flagged: DataFrame, columns: list[str]) -> DataFrame:
+    """One copy of every record breaking no rule other than being stored twice."""
     ok = ~(F.col("bad_timestamp") | F.col("missing_type") | F.col("missing_counts") | F.col("negative_counts"))
-    return flagged.filter(ok).select(*posts.columns)
+    return flagged.filter(ok).select(*columns)
+
+
+def validate_post_records(posts: DataFrame) -> DataFrame:
+    """One row per record and broken rule."""
+    slim = posts.select("export_id", "pos", "id", "timestamp", "type", "likesCount", "commentsCount")
+    return violations(rule_flags(record_copies(slim)))
+
+
+def clean_records(posts: DataFrame) -> DataFrame:
+    return clean(rule_flags(record_copies(posts)), posts.columns)
 
 
 VALIDATE_POST_RECORDS_SQL = r"""

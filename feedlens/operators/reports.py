@@ -16,9 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions import utc_date
+from feedlens.functions import round_half_even, utc_date
 from feedlens.operators import captions, comments, engagement, hashtags, mining, timing
 from feedlens.operators.accounts import account_identity
+from feedlens.operators.engagement import DEFAULT_FOLLOWERS
+from feedlens.operators.timing import elapsed_days
 
 BLOCKS_PER_PART = 50
 PREVIEW_CHARS = 100
@@ -36,9 +38,13 @@ def _lines(df: DataFrame, section: int, line_no: F.Column, line: F.Column) -> Da
     return df.select("account", F.lit(section).alias("sec"), line_no.cast("int").alias("ln"), line.alias("line"))
 
 
-def _fixed_lines(df: DataFrame, section: int, lines: list[F.Column]) -> DataFrame:
-    rows = F.array(*[F.struct(F.lit(i).alias("ln"), ln.alias("line")) for i, ln in enumerate(lines)])
-    return df.select("account", F.inline(rows)).select("account", F.lit(section).alias("sec"), "ln", "line")
+def _fixed_lines(df: DataFrame, sections: dict[int, list[F.Column]]) -> DataFrame:
+    """All fixed lines of all sections from one projection of `df`."""
+    rows = F.array(*[
+        F.struct(F.lit(sec).alias("sec"), F.lit(i).alias("ln"), ln.alias("line"))
+        for sec, lines in sections.items() for i, ln in enumerate(lines)
+    ])
+    return df.select("account", F.inline(rows))
 
 
 def report_posts(cur: DataFrame) -> DataFrame:
@@ -49,29 +55,56 @@ def report_posts(cur: DataFrame) -> DataFrame:
     )
 
 
-def account_reports(cur: DataFrame, accounts: DataFrame, posts: DataFrame, generated_at: str) -> DataFrame:
-    """(account, report) with sections: summary, engagement and top posts,
-    content, captions, hashtags, timing, comments and headline figures."""
-    summary = engagement.engagement_summary(cur)
-    rate = engagement.engagement_rate(cur, accounts).select("account", "followers_used", "engagement_rate")
-    cadence = timing.posting_cadence(cur).select("account", "date_range_days", "posts_per_week")
-    span = cur.groupBy("account").agg(
-        F.min(utc_date("post_time")).alias("first_day"), F.max(utc_date("post_time")).alias("last_day")
+def account_facts(cur: DataFrame, accounts: DataFrame, posts: DataFrame) -> DataFrame:
+    """Every per-account figure the report prints. The post-level figures
+    come from one aggregation; distinct tags, display name, audience, peak
+    hour and top tag are joined on (one row per account each)."""
+    eng, likes, cmts = F.col("engagement"), F.col("likesCount"), F.col("commentsCount")
+    timed = F.col("post_time")
+    n_timed = F.count(timed)
+    days = elapsed_days(F.min(timed), F.max(timed))
+    with_comments = F.count_if(cmts > 0)
+    questions = F.coalesce(F.size(F.filter("latestComments", lambda c: F.coalesce(c["text"].contains("?"), F.lit(False)))), F.lit(0))
+    base = cur.groupBy("account").agg(
+        F.count(F.lit(1)).alias("total_posts"),
+        F.coalesce(F.sum(likes), F.lit(0).cast("long")).alias("total_likes"),
+        F.coalesce(F.sum(cmts), F.lit(0).cast("long")).alias("total_comments"),
+        round_half_even(F.avg(likes)).alias("avg_likes"),
+        round_half_even(F.avg(cmts)).alias("avg_comments"),
+        round_half_even(F.avg(eng)).alias("avg_engagement"),
+        days.alias("date_range_days"),
+        F.when(days == 0, F.lit(0.0)).otherwise(round_half_even(n_timed / (days / 7))).alias("posts_per_week"),
+        F.min(utc_date(timed)).alias("first_day"),
+        F.max(utc_date(timed)).alias("last_day"),
+        F.count_if(F.col("is_carousel")).alias("carousel_count"),
+        F.coalesce(round_half_even(F.avg(F.when(F.col("is_carousel"), eng))), F.lit(0.0)).alias("carousel_avg_engagement"),
+        round_half_even(F.avg("caption_length"), 0).alias("avg_length"),
+        F.max("caption_length").alias("max_length"),
+        F.min("caption_length").alias("min_length"),
+        with_comments.alias("posts_with_comments"),
+        round_half_even(with_comments / F.count(F.lit(1)) * 100).alias("comment_rate"),
+        F.sum(questions).cast("long").alias("total_questions"),
     )
-    carousel = engagement.carousel_summary(cur)
-    cap_stats = captions.caption_length_stats(cur)
-    uniq = hashtags.unique_hashtag_count(cur)
-    cover = engagement.comment_coverage(cur).drop("total_comments")
-    questions = comments.question_count(cur)
+    audience = accounts.select(F.col("username").alias("account"), "followers")
+    followers_used = F.when(F.col("followers") > 0, F.col("followers")).otherwise(F.lit(DEFAULT_FOLLOWERS).cast("long"))
     names = account_identity(posts).select("account", "full_name")
     peak = timing.peak_posting_window(cur)
     top_tag = hashtags.top_used_hashtags(cur, 1).select("account", F.col("hashtag").alias("top_tag"))
-
-    facts = summary
-    for extra in (rate, cadence, span, carousel, cap_stats, uniq, cover, questions, names, peak, top_tag):
+    facts = base.join(audience, "account", "left").withColumn("followers_used", followers_used).withColumn(
+        "engagement_rate", round_half_even(F.col("avg_engagement") / F.col("followers_used") * 100)
+    )
+    for extra in (hashtags.unique_hashtag_count(cur), names, peak, top_tag):
         facts = facts.join(extra, "account", "left")
+    return facts
+
 
-    head = _fixed_lines(facts, 0, [
+def account_reports(cur: DataFrame, accounts: DataFrame, posts: DataFrame, generated_at: str) -> DataFrame:
+    """(account, report) with sections: summary, engagement and top posts,
+    content, captions, hashtags, timing, comments and headline figures."""
+    facts = account_facts(cur, accounts, posts)
+    fixed: dict[int, list[F.Column]] = {}
+
+    fixed[0] = [
         F.concat(F.lit("# Account analysis: @"), F.col("account")),
         F.concat(F.lit("Display name: "), F.coalesce(F.col("full_name"), F.lit("unknown"))),
         F.lit(f"Generated: {generated_at}"),
@@ -91,7 +124,7 @@ def account_reports(cur: DataFrame, accounts: DataFrame, posts: DataFrame, gener
         F.concat(F.lit("- Comments: "), _int("total_comments"), F.lit(" total, "), _num("avg_comments", 2), F.lit(" per post")),
         F.lit(""),
         F.lit("### Top posts"),
-    ])
+    ]
     top = engagement.top_posts(cur)
     caption = F.coalesce(F.col("caption"), F.lit(""))
     preview = F.when(F.length(caption) > PREVIEW_CHARS, F.concat(F.substring(caption, 1, PREVIEW_CHARS), F.lit("..."))) \
@@ -102,20 +135,20 @@ def account_reports(cur: DataFrame, accounts: DataFrame, posts: DataFrame, gener
         F.coalesce(F.date_format(utc_date("post_time"), "yyyy-MM-dd"), F.lit("N/A")), F.lit(": "), preview,
     ))
 
-    content_head = _fixed_lines(facts, 2, [
+    fixed[2] = [
         F.lit(""), F.lit("## Content"), F.lit("### Content types"),
-    ])
+    ]
     mix = engagement.content_type_mix(cur)
     mix_lines = _lines(mix, 3, -F.col("posts"), F.concat(
         F.lit("- "), F.col("type"), F.lit(": "), _int("posts"), F.lit(" posts ("), _num("pct", 1), F.lit("%)")))
-    carousel_lines = _fixed_lines(facts, 4, [
+    fixed[4] = [
         F.concat(F.lit("- Carousels: "), _int("carousel_count"), F.lit(", average engagement "),
                  _num("carousel_avg_engagement", 2)),
         F.lit(""),
         F.lit("### Captions"),
         F.concat(F.lit("- Length: average "), _int("avg_length"), F.lit(", longest "), _int("max_length"),
                  F.lit(", shortest "), _int("min_length")),
-    ])
+    ]
     lang = captions.language_mix(cur)
     lang_lines = _lines(lang, 5, -F.col("posts"), F.concat(F.lit("- Language "), F.col("language"), F.lit(": "), _int("posts"), F.lit(" posts")))
     bucket = captions.length_bucket_engagement(cur)
@@ -124,40 +157,40 @@ def account_reports(cur: DataFrame, accounts: DataFrame, posts: DataFrame, gener
     bucket_lines = _lines(bucket, 6, bucket_order, F.concat(
         F.lit("- "), F.col("length_bucket"), F.lit(" captions: "), _num("avg_engagement", 1), F.lit(" average engagement")))
 
-    tag_head = _fixed_lines(facts, 7, [
+    fixed[7] = [
         F.lit(""), F.lit("## Hashtags"), F.concat(F.lit("- Distinct hashtags: "), _int("total_unique")),
         F.lit("### Most used"),
-    ])
+    ]
     used = hashtags.top_used_hashtags(cur, 10)
     used_lines = _lines(used, 8, F.col("rank"), F.concat(
         F.col("rank").cast("string"), F.lit(". #"), F.col("hashtag"), F.lit(" - used "), _int("uses"), F.lit(" times")))
-    perf_head = _fixed_lines(facts, 9, [F.lit("### Best performing")])
+    fixed[9] = [F.lit("### Best performing")]
     perf = hashtags.top_performing_hashtags(cur, 10)
     perf_lines = _lines(perf, 10, F.col("rank"), F.concat(
         F.col("rank").cast("string"), F.lit(". #"), F.col("hashtag"), F.lit(" - "), _num("avg_engagement", 2),
         F.lit(" average engagement")))
 
-    time_head = _fixed_lines(facts, 11, [F.lit(""), F.lit("## Posting times (UTC)"), F.lit("### Best hours")])
+    fixed[11] = [F.lit(""), F.lit("## Posting times (UTC)"), F.lit("### Best hours")]
     hours = timing.best_hours(cur)
     hour_lines = _lines(hours, 12, F.col("rank"), F.concat(
         F.lit("- "), F.lpad(F.col("hour").cast("string"), 2, "0"), F.lit(":00 - "), _num("avg_engagement", 1),
         F.lit(" average engagement ("), _int("posts"), F.lit(" posts)")))
-    day_head = _fixed_lines(facts, 13, [F.lit("### Best weekdays")])
+    fixed[13] = [F.lit("### Best weekdays")]
     days = timing.best_weekdays(cur)
     day_lines = _lines(days, 14, F.col("rank"), F.concat(
         F.lit("- "), F.col("day_of_week"), F.lit(": "), _num("avg_engagement", 1), F.lit(" average engagement")))
 
-    comment_head = _fixed_lines(facts, 15, [
+    fixed[15] = [
         F.lit(""), F.lit("## Comments"),
         F.concat(F.lit("- Comments: "), _int("total_comments"), F.lit("; posts with comments: "),
                  _int("posts_with_comments"), F.lit(" ("), _num("comment_rate", 2), F.lit("%)")),
         F.concat(F.lit("- Audience questions: "), _int("total_questions")),
         F.lit("### Sample questions"),
-    ])
+    ]
     sample = comments.sample_questions(cur)
     sample_lines = _lines(sample, 16, F.col("rank"), F.concat(F.col("rank").cast("string"), F.lit(". "), F.col("text")))
 
-    headline = _fixed_lines(facts, 17, [
+    fixed[17] = [
         F.lit(""), F.lit("## Headline figures"),
         F.concat(F.lit("- Engagement rate: "), _num("engagement_rate", 2), F.lit("%")),
         F.concat(F.lit("- Recommended posting window: "),
@@ -165,11 +198,10 @@ def account_reports(cur: DataFrame, accounts: DataFrame, posts: DataFrame, gener
                                      F.lpad(F.col("end_hour").cast("string"), 2, "0"), F.lit(":00 UTC")), F.lit("n/a"))),
         F.concat(F.lit("- Most used hashtag: "), F.coalesce(F.concat(F.lit("#"), F.col("top_tag")), F.lit("none"))),
         F.concat(F.lit("- Posts per week: "), _num("posts_per_week", 2)),
-    ])
+    ]
 
-    parts = [head, top_lines, content_head, mix_lines, carousel_lines, lang_lines, bucket_lines, tag_head,
-             used_lines, perf_head, perf_lines, time_head, hour_lines, day_head, day_lines, comment_head,
-             sample_lines, headline]
+    parts = [_fixed_lines(facts, fixed), top_lines, mix_lines, lang_lines, bucket_lines,
+             used_lines, perf_lines, hour_lines, day_lines, sample_lines]
     lines = parts[0]
     for p in parts[1:]:
         lines = lines.unionByName(p)
