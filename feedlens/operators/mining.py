@@ -211,3 +211,24 @@ TEXT_CHUNKS_SQL = """
 SELECT result_id, CAST(p AS INTEGER) AS part, substring(text, (p - 1) * 10000 + 1, 10000) AS chunk
 FROM search_results, range(1, CAST(ceil(length(text) / 10000) AS BIGINT) + 1) r(p)
 WHERE length(text) > 0"""
+
+# RE2 spelling of Java's Unicode whitespace class (RE2's own \s is ASCII only).
+_WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+INFLUENCERS_SQL_EXPR = (
+    r"list_sort(list_distinct(regexp_extract_all(text, '(?i)(?:блогер|blogger|influencer|амбассадор)"
+    + _WS + r"+([А-Яа-я" + _WS[1:-1] + r"]+)', 1)))"
+)
+
+INFLUENCER_MENTIONS_SQL = _HITS + f"\nSELECT result_id, brand, {INFLUENCERS_SQL_EXPR} AS influencers FROM hits"
+
+SOURCE_PROFILES_SQL = _HITS + f"""
+SELECT brand,
+       row_number() OVER (PARTITION BY brand ORDER BY fetched_at, query_id, pos) AS source_no,
+       result_id, url, substring(text, 1, 300) || '...' AS snippet,
+       coalesce(regexp_extract(text, '(?i)(?:@|instagram\\.com/)([A-Za-z0-9_.]+)', 1), '') AS instagram,
+       coalesce(regexp_extract(text, '(?i)(?:t\\.me/|@)([A-Za-z0-9_]+)', 1), '') AS telegram,
+       {FOLLOWER_COUNT_SQL_EXPR} AS followers,
+       {INFLUENCERS_SQL_EXPR} AS influencers,
+       {CONTENT_LABELS_SQL} AS content_types, {THEME_LABELS_SQL} AS key_themes,
+       ({UGC_FLAG_SQL}) AS ugc_mentions, {PROMO_LABELS_SQL} AS promo_mechanics
+FROM hits"""
