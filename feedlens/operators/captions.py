@@ -55,8 +55,11 @@ def length_bucket_engagement(cur: DataFrame) -> DataFrame:
 def caption_tag_engagement_lift(cur: DataFrame, rules=CAPTION_TOPIC_RULES) -> DataFrame:
     """Per account and caption topic: posts carrying it, mean engagement with
     and without it, and the difference. One aggregation for all topics."""
-    caption = F.coalesce(F.col("caption"), F.lit(""))
-    flagged = cur.select("account", "engagement", *[contains_any(caption, kws).alias(f"_t{i}") for i, (_, kws) in enumerate(rules)])
+    # Lower-case each caption once, in its own projection, for all keyword tests.
+    lowered = cur.select("account", "engagement", F.lower(F.coalesce(F.col("caption"), F.lit(""))).alias("_low"))
+    flagged = lowered.select(
+        "account", "engagement", *[contains_any("_low", kws, lowered=True).alias(f"_t{i}") for i, (_, kws) in enumerate(rules)]
+    )
     aggs = []
     for i, _ in enumerate(rules):
         has = F.col(f"_t{i}")

@@ -8,7 +8,8 @@ order on the executors.
 Brand reports grow with the number of search hits, so they are produced as
 numbered parts: part 0 is the header, each following part holds up to
 `blocks_per_part` hit blocks in source order, and the last part holds the
-roll-ups. Concatenating the parts in order gives the whole report.
+roll-ups, followed by parts listing the brand's handles. Concatenating the
+parts in order gives the whole report.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from feedlens.functions import round_half_even, utc_date
 from feedlens.operators import captions, comments, engagement, hashtags, mining, timing
 from feedlens.operators.accounts import account_identity
 from feedlens.operators.engagement import DEFAULT_FOLLOWERS
+from feedlens.operators.ranking import number_rows
 from feedlens.operators.timing import elapsed_days
 
 BLOCKS_PER_PART = 50
+HANDLES_PER_PART = 200
 PREVIEW_CHARS = 100
 
 
@@ -212,7 +215,7 @@ def account_reports(cur: DataFrame, accounts: DataFrame, posts: DataFrame, gener
 
 
 def brand_report_parts(hits: DataFrame, brands: DataFrame, generated_at: str,
-                       blocks_per_part: int = BLOCKS_PER_PART) -> DataFrame:
+                       blocks_per_part: int = BLOCKS_PER_PART, handles_per_part: int = HANDLES_PER_PART) -> DataFrame:
     """(brand, part, report) in part order; see the module docstring."""
     profiles = mining.source_profiles(hits)
     block = F.concat_ws(
@@ -257,31 +260,45 @@ def brand_report_parts(hits: DataFrame, brands: DataFrame, generated_at: str,
         ).alias("report"),
     )
 
-    def listing(df: DataFrame, col: str, title: str) -> DataFrame:
+    # Content types and themes have a handful of labels per brand; handles
+    # grow with the hits, so they are numbered per brand (distributed) and
+    # listed in parts of `handles_per_part` after the summary part.
+    def labels(df: DataFrame, col: str, title: str) -> DataFrame:
         return df.groupBy("brand").agg(
             F.concat(F.lit(title), F.array_join(F.array_sort(F.collect_set(col)), ", ")).alias(f"{col}_line")
         )
 
-    handles = mining.brand_handles(hits).withColumn("h", F.concat(F.col("platform"), F.lit(": @"), F.col("handle")))
+    summary_part = F.ceil(F.col("hits") / blocks_per_part).cast("int") + 1
     rollup = (
         info.select("brand", "hits", "ugc")
-        .join(listing(handles, "h", "- Handles: "), "brand", "left")
-        .join(listing(mining.brand_content_types(hits), "content_type", "- Content types: "), "brand", "left")
-        .join(listing(mining.brand_themes(hits), "theme", "- Themes: "), "brand", "left")
+        .join(labels(mining.brand_content_types(hits), "content_type", "- Content types: "), "brand", "left")
+        .join(labels(mining.brand_themes(hits), "theme", "- Themes: "), "brand", "left")
     )
     last = rollup.select(
         "brand",
-        (F.ceil(F.col("hits") / blocks_per_part).cast("int") + 1).alias("part"),
+        summary_part.alias("part"),
         F.concat_ws(
             "\n",
             F.lit("## Summary"),
-            F.coalesce(F.col("h_line"), F.lit("- Handles: none found")),
             F.coalesce(F.col("content_type_line"), F.lit("- Content types: none found")),
             F.coalesce(F.col("theme_line"), F.lit("- Themes: none found")),
             F.when(F.col("ugc") > 0, F.concat(F.lit("- Sources mentioning user-generated content: "), F.col("ugc").cast("string"))),
+            F.lit("- Handles:"),
         ).alias("report"),
     )
-    return header.unionByName(block_parts).unionByName(last)
+    handles = number_rows(
+        mining.brand_handles(hits), ["brand"], [F.col("platform").asc(), F.col("handle").asc()], "handle_no"
+    )
+    handle_part = F.floor((F.col("handle_no") - 1) / handles_per_part).cast("int") + 1
+    handle_lines = (
+        handles.join(info.select("brand", summary_part.alias("base")), "brand")
+        .select("brand", (F.col("base") + handle_part).alias("part"), "handle_no",
+                F.concat(F.lit("  - "), F.col("platform"), F.lit(": @"), F.col("handle")).alias("line"))
+        .groupBy("brand", "part")
+        .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("handle_no", "line"))), lambda x: x["line"]), "\n")
+             .alias("report"))
+    )
+    return header.unionByName(block_parts).unionByName(last).unionByName(handle_lines)
 
 
 def report_pieces(reports: DataFrame, key: str, size: int = mining.CHUNK_CHARS) -> DataFrame:
