@@ -54,3 +54,38 @@ def number_rows(
         out_col, F.col("_offset") + F.row_number().over(local)
     )
     return numbered.drop("_part", "_offset")
+
+
+def previous_row(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out_col: str = "previous",
+    partitions: int | None = None,
+) -> DataFrame:
+    """`value` of the previous row inside each key group under the ascending
+    `order` columns (NULL for a group's first row), like `lag`, without
+    sorting a whole group in one task: rows are range-partitioned on
+    (keys, order); inside a partition `lag` is used, and a partition's first
+    row of a key takes the last row of that key in the nearest earlier
+    partition holding it."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(c).asc() for c in [*keys, *order]]
+    laid_out = (
+        df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols).withColumn("_part", F.spark_partition_id())
+    ).checkpoint(eager=True)
+    ordering = F.struct(*[F.col(c) for c in order])
+    tails = laid_out.groupBy("_part", *keys).agg(F.max_by(F.col(value), ordering).alias("_tail"))
+    before = Window.partitionBy(*keys).orderBy("_part")
+    carried = tails.withColumn("_carry", F.lag("_tail").over(before)).drop("_tail")
+    local = Window.partitionBy("_part", *keys).orderBy(*[F.col(c) for c in order])
+    with_lag = laid_out.withColumn("_lag", F.lag(value).over(local)).withColumn(
+        "_first", F.row_number().over(local) == 1
+    )
+    joined = with_lag.join(carried, on=["_part", *keys], how="inner")
+    return joined.withColumn(out_col, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag"))).drop(
+        "_part", "_lag", "_first", "_carry"
+    )

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from feedlens.operators import mining
+from feedlens.operators import mining, trends
 from feedlens.operators.current import unique_hits
-from feedlens.sources import read_search_results
+from feedlens.sources import read_brands, read_search_results
 
 
 def _hits(spark, tables_dir):
@@ -76,3 +76,7 @@ def brand_mention_timeline(spark, tables_dir):
 def text_chunks(spark, tables_dir):
     """Every stored search result's text in 10,000-character pieces."""
     return mining.text_chunks(read_search_results(spark, tables_dir).select("result_id", F.col("text")))
+
+
+def brand_share_of_voice(spark, tables_dir):
+    return trends.brand_share_of_voice(_hits(spark, tables_dir), read_brands(spark, tables_dir))

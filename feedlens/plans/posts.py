@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import accounts as acc
-from feedlens.operators import captions, comments, engagement, hashtags, posts, quality, timing
+from feedlens.operators import captions, comments, engagement, hashtags, posts, quality, timing, trends
 from feedlens.operators.current import current_post_measures
 from feedlens.sources import read_accounts, read_posts
 
@@ -212,3 +212,12 @@ def cross_account_scorecard(spark, tables_dir):
 
 def validate_post_records(spark, tables_dir):
     return quality.validate_post_records(read_posts(spark, tables_dir))
+
+
+# Trends
+def hashtag_trend(spark, tables_dir):
+    return trends.hashtag_trend(_cur(spark, tables_dir))
+
+
+def posting_gaps(spark, tables_dir):
+    return trends.posting_gaps(_cur(spark, tables_dir))

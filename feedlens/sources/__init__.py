@@ -1,5 +1,13 @@
 """Readers for the input tables."""
 
+from feedlens.sources.exports import (
+    parse_export_records,
+    quarantined_files,
+    read_export_json_files,
+    read_post_json_lines,
+    read_post_records,
+    split_export_files,
+)
 from feedlens.sources.tables import (
     POST_SCHEMA,
     read_accounts,
@@ -12,6 +20,12 @@ from feedlens.sources.tables import (
 )
 
 __all__ = [
+    "parse_export_records",
+    "quarantined_files",
+    "read_export_json_files",
+    "read_post_json_lines",
+    "read_post_records",
+    "split_export_files",
     "POST_SCHEMA",
     "read_accounts",
     "read_brands",

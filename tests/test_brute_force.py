@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.operators.ranking import number_rows
+from feedlens.operators.ranking import number_rows, previous_row
 from feedlens.plans import mining as mining_jobs
 from feedlens.plans import posts as post_jobs
 from feedlens.plans import records as record_jobs
@@ -71,6 +71,21 @@ def test_number_rows_splits_a_hot_key(spark):
     assert {(r["key"], r["v"]): r["n"] for r in got} == expected
 
 
+def test_previous_row_across_partitions(spark):
+    # A hot key spread over many range partitions, with repeated order values.
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 5 < 4, F.lit("hot")).otherwise(F.lit("cold")).alias("key"),
+        ((F.col("id") * 37) % 1000).alias("t"),
+        F.col("id").alias("tie"),
+    )
+    got = previous_row(df, ["key"], ["t", "tie"], "tie", "prev", partitions=7).collect()
+    expected = {}
+    for key in ("hot", "cold"):
+        rows = sorted((r["t"], r["tie"]) for r in got if r["key"] == key)
+        expected.update({(key, tie): (rows[i - 1][1] if i else None) for i, (_, tie) in enumerate(rows)})
+    assert {(r["key"], r["tie"]): r["prev"] for r in got} == expected
+
+
 def test_approx_unique_hashtags_within_bounds(spark, data_dir):
     rows = table(data_dir, "sf0.01", "posts")
     exact = {}
