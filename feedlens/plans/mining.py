@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import mining, trends
 from feedlens.operators.current import unique_hits
 from feedlens.sources import read_brands, read_search_results
+from feedlens.session import job
 
 
 def _hits(spark, tables_dir):
@@ -17,66 +18,82 @@ def _facts(spark, tables_dir):
     return mining.hit_facts(_hits(spark, tables_dir))
 
 
+@job
 def instagram_handles(spark, tables_dir):
     return _facts(spark, tables_dir).select("result_id", "brand", "instagram")
 
 
+@job
 def telegram_handles(spark, tables_dir):
     return _facts(spark, tables_dir).select("result_id", "brand", "telegram")
 
 
+@job
 def follower_counts(spark, tables_dir):
     return _facts(spark, tables_dir).select("result_id", "brand", "followers")
 
 
+@job
 def influencer_mentions(spark, tables_dir):
     return _facts(spark, tables_dir).select("result_id", "brand", "influencers")
 
 
+@job
 def content_format_tags(spark, tables_dir):
     return _facts(spark, tables_dir).select("result_id", "brand", "content_types")
 
 
+@job
 def theme_tags(spark, tables_dir):
     return _facts(spark, tables_dir).select("result_id", "brand", "key_themes")
 
 
+@job
 def ugc_flags(spark, tables_dir):
     return _facts(spark, tables_dir).select("result_id", "brand", "ugc_mentions")
 
 
+@job
 def promo_tags(spark, tables_dir):
     return _facts(spark, tables_dir).select("result_id", "brand", "promo_mechanics")
 
 
+@job
 def source_profiles(spark, tables_dir):
     return mining.source_profiles(_hits(spark, tables_dir))
 
 
+@job
 def brand_handles(spark, tables_dir):
     return mining.brand_handles(_hits(spark, tables_dir))
 
 
+@job
 def brand_content_types(spark, tables_dir):
     return mining.brand_content_types(_hits(spark, tables_dir))
 
 
+@job
 def brand_themes(spark, tables_dir):
     return mining.brand_themes(_hits(spark, tables_dir))
 
 
+@job
 def brand_ugc_count(spark, tables_dir):
     return mining.brand_ugc_count(_hits(spark, tables_dir))
 
 
+@job
 def brand_mention_timeline(spark, tables_dir):
     return mining.brand_mention_timeline(_hits(spark, tables_dir))
 
 
+@job
 def text_chunks(spark, tables_dir):
     """Every stored search result's text in 10,000-character pieces."""
     return mining.text_chunks(read_search_results(spark, tables_dir).select("result_id", F.col("text")))
 
 
+@job
 def brand_share_of_voice(spark, tables_dir):
     return trends.brand_share_of_voice(_hits(spark, tables_dir), read_brands(spark, tables_dir))

@@ -9,6 +9,7 @@ from feedlens.operators import accounts as acc
 from feedlens.operators import captions, comments, engagement, hashtags, posts, quality, timing, trends
 from feedlens.operators.current import current_post_measures
 from feedlens.sources import read_accounts, read_posts
+from feedlens.session import job
 
 
 def _cur(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,208 +17,258 @@ def _cur(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Per-post tables
+@job
 def posts_table(spark, tables_dir):
     return posts.posts_table(_cur(spark, tables_dir))
 
 
+@job
 def flat_post_metrics(spark, tables_dir):
     return posts.flat_post_metrics(_cur(spark, tables_dir))
 
 
+@job
 def enriched_posts(spark, tables_dir):
     return posts.enriched_posts(_cur(spark, tables_dir))
 
 
+@job
 def hashtag_occurrences(spark, tables_dir):
     return posts.hashtag_occurrences(_cur(spark, tables_dir))
 
 
+@job
 def comment_rows(spark, tables_dir):
     return posts.comment_rows(_cur(spark, tables_dir))
 
 
+@job
 def question_comments(spark, tables_dir):
     return posts.question_comments(_cur(spark, tables_dir))
 
 
+@job
 def post_time_features(spark, tables_dir):
     return posts.post_time_features(_cur(spark, tables_dir))
 
 
+@job
 def caption_language(spark, tables_dir):
     return posts.caption_language_labels(_cur(spark, tables_dir))
 
 
+@job
 def caption_length_bucket(spark, tables_dir):
     return posts.caption_length_buckets(_cur(spark, tables_dir))
 
 
+@job
 def post_preview(spark, tables_dir):
     return posts.post_preview(_cur(spark, tables_dir))
 
 
+@job
 def post_feature_summary(spark, tables_dir):
     return posts.post_feature_summary(_cur(spark, tables_dir))
 
 
 # Engagement and content mix
+@job
 def engagement_summary(spark, tables_dir):
     return engagement.engagement_summary(_cur(spark, tables_dir))
 
 
+@job
 def engagement_rate(spark, tables_dir):
     return engagement.engagement_rate(_cur(spark, tables_dir), read_accounts(spark, tables_dir))
 
 
+@job
 def content_type_mix(spark, tables_dir):
     return engagement.content_type_mix(_cur(spark, tables_dir))
 
 
+@job
 def carousel_summary(spark, tables_dir):
     return engagement.carousel_summary(_cur(spark, tables_dir))
 
 
+@job
 def type_engagement(spark, tables_dir):
     return engagement.type_engagement(_cur(spark, tables_dir))
 
 
+@job
 def comment_coverage(spark, tables_dir):
     return engagement.comment_coverage(_cur(spark, tables_dir))
 
 
+@job
 def top_posts(spark, tables_dir):
     return engagement.top_posts(_cur(spark, tables_dir))
 
 
+@job
 def worst_posts(spark, tables_dir):
     return engagement.worst_posts(_cur(spark, tables_dir))
 
 
+@job
 def post_leaderboard(spark, tables_dir):
     return engagement.post_leaderboard(_cur(spark, tables_dir))
 
 
+@job
 def approx_engagement_quantiles(spark, tables_dir):
     return engagement.engagement_quantiles(_cur(spark, tables_dir))
 
 
 # Captions
+@job
 def caption_length_stats(spark, tables_dir):
     return captions.caption_length_stats(_cur(spark, tables_dir))
 
 
+@job
 def language_mix(spark, tables_dir):
     return captions.language_mix(_cur(spark, tables_dir))
 
 
+@job
 def length_bucket_engagement(spark, tables_dir):
     return captions.length_bucket_engagement(_cur(spark, tables_dir))
 
 
+@job
 def caption_tag_engagement_lift(spark, tables_dir):
     return captions.caption_tag_engagement_lift(_cur(spark, tables_dir))
 
 
 # Hashtags
+@job
 def hashtag_stats(spark, tables_dir):
     return hashtags.hashtag_stats(_cur(spark, tables_dir))
 
 
+@job
 def unique_hashtag_count(spark, tables_dir):
     return hashtags.unique_hashtag_count(_cur(spark, tables_dir))
 
 
+@job
 def approx_unique_hashtags(spark, tables_dir):
     return hashtags.approx_unique_hashtags(read_posts(spark, tables_dir))
 
 
+@job
 def hashtag_performance(spark, tables_dir):
     return hashtags.hashtag_performance(_cur(spark, tables_dir))
 
 
+@job
 def top_used_hashtags(spark, tables_dir):
     return hashtags.top_used_hashtags(_cur(spark, tables_dir))
 
 
+@job
 def top_performing_hashtags(spark, tables_dir):
     return hashtags.top_performing_hashtags(_cur(spark, tables_dir))
 
 
+@job
 def hashtag_leaderboard(spark, tables_dir):
     return hashtags.hashtag_leaderboard(_cur(spark, tables_dir))
 
 
 # Timing
+@job
 def hourly_engagement(spark, tables_dir):
     return timing.hourly_engagement(_cur(spark, tables_dir))
 
 
+@job
 def weekday_engagement(spark, tables_dir):
     return timing.weekday_engagement(_cur(spark, tables_dir))
 
 
+@job
 def posts_by_month(spark, tables_dir):
     return timing.posts_by_month(_cur(spark, tables_dir))
 
 
+@job
 def posting_cadence(spark, tables_dir):
     return timing.posting_cadence(_cur(spark, tables_dir))
 
 
+@job
 def best_hours(spark, tables_dir):
     return timing.best_hours(_cur(spark, tables_dir))
 
 
+@job
 def best_weekdays(spark, tables_dir):
     return timing.best_weekdays(_cur(spark, tables_dir))
 
 
+@job
 def peak_posting_window(spark, tables_dir):
     return timing.peak_posting_window(_cur(spark, tables_dir))
 
 
+@job
 def hour_leaderboard(spark, tables_dir):
     return timing.hour_leaderboard(_cur(spark, tables_dir))
 
 
+@job
 def daily_post_performance(spark, tables_dir):
     return timing.daily_post_performance(_cur(spark, tables_dir))
 
 
 # Comments
+@job
 def question_count(spark, tables_dir):
     return comments.question_count(_cur(spark, tables_dir))
 
 
+@job
 def sample_questions(spark, tables_dir):
     return comments.sample_questions(_cur(spark, tables_dir))
 
 
+@job
 def comment_history(spark, tables_dir):
     return comments.comment_history(read_posts(spark, tables_dir))
 
 
 # Accounts and record quality
+@job
 def account_identity(spark, tables_dir):
     return acc.account_identity(read_posts(spark, tables_dir))
 
 
+@job
 def posts_without_profile(spark, tables_dir):
     return acc.posts_without_profile(read_posts(spark, tables_dir), read_accounts(spark, tables_dir))
 
 
+@job
 def cross_account_scorecard(spark, tables_dir):
     return acc.cross_account_scorecard(_cur(spark, tables_dir), read_accounts(spark, tables_dir))
 
 
+@job
 def validate_post_records(spark, tables_dir):
     return quality.validate_post_records(read_posts(spark, tables_dir))
 
 
 # Trends
+@job
 def hashtag_trend(spark, tables_dir):
     return trends.hashtag_trend(_cur(spark, tables_dir))
 
 
+@job
 def posting_gaps(spark, tables_dir):
     return trends.posting_gaps(_cur(spark, tables_dir))

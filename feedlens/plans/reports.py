@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators.current import current_post_measures, unique_hits
 from feedlens.operators.reports import account_reports, brand_report_parts, report_posts
-from feedlens.session import ensure_checkpoint_dir, fresh_output_dir
+from feedlens.session import ensure_checkpoint_dir, fresh_output_dir, job
 from feedlens.sinks.reports import write_reports as write_report_files
 from feedlens.sources import read_accounts, read_brands, read_posts, read_search_results
 
@@ -18,6 +18,7 @@ def _now() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M UTC")
 
 
+@job
 def account_analysis_report(spark: SparkSession, tables_dir: str, generated_at: str | None = None) -> DataFrame:
     """(account, report). The current posts are checkpointed once to the
     shared checkpoint folder and every section reads that copy."""
@@ -27,12 +28,14 @@ def account_analysis_report(spark: SparkSession, tables_dir: str, generated_at:
     return account_reports(cur, read_accounts(spark, tables_dir), posts, generated_at or _now())
 
 
+@job
 def brand_competitor_report(spark: SparkSession, tables_dir: str, generated_at: str | None = None) -> DataFrame:
     """(brand, part, report); the parts in order form each brand's report."""
     hits = unique_hits(read_search_results(spark, tables_dir))
     return brand_report_parts(hits, read_brands(spark, tables_dir), generated_at or _now())
 
 
+@job
 def write_reports(spark: SparkSession, tables_dir: str, folder: str | None = None,
                   generated_at: str | None = None) -> DataFrame:
     folder = folder or fresh_output_dir(spark, "reports")

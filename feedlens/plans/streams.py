@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.session import fresh_output_dir
+from feedlens.session import fresh_output_dir, job
 from feedlens.sources.tables import table_path
 from feedlens.streaming import posts as post_streams
 from feedlens.streaming.common import read_table_stream
@@ -17,26 +17,31 @@ def _posts(spark: SparkSession, tables_dir: str, max_files: int | None) -> DataF
     return read_table_stream(spark, table_path(tables_dir, "posts"), max_files)
 
 
+@job
 def stream_caption_enrichment(spark, tables_dir, folder=None, max_files_per_trigger=None):
     folder = folder or fresh_output_dir(spark, "stream_caption_enrichment")
     return post_streams.enrich_stream(_posts(spark, tables_dir, max_files_per_trigger), folder)
 
 
+@job
 def stream_post_state(spark, tables_dir, folder=None, max_files_per_trigger=None):
     folder = folder or fresh_output_dir(spark, "stream_post_state")
     return post_streams.post_state_stream(_posts(spark, tables_dir, max_files_per_trigger), folder)
 
 
+@job
 def stream_hashtag_counts(spark, tables_dir, folder=None, max_files_per_trigger=None):
     folder = folder or fresh_output_dir(spark, "stream_hashtag_counts")
     return post_streams.hashtag_count_stream(_posts(spark, tables_dir, max_files_per_trigger), folder)
 
 
+@job
 def stream_daily_performance(spark, tables_dir, folder=None, max_files_per_trigger=None):
     folder = folder or fresh_output_dir(spark, "stream_daily_performance")
     return post_streams.daily_performance_stream(_posts(spark, tables_dir, max_files_per_trigger), folder)
 
 
+@job
 def stream_source_mining(spark, tables_dir, folder=None, max_files_per_trigger=None):
     folder = folder or fresh_output_dir(spark, "stream_source_mining")
     stream = read_table_stream(spark, table_path(tables_dir, "search_results"), max_files_per_trigger)

@@ -3,7 +3,11 @@ shared output / checkpoint locations jobs write to."""
 
 from __future__ import annotations
 
+import functools
+import os
+import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +31,31 @@ def build_session(master: str | None = None, app_name: str = "feedlens", **conf:
     return builder.getOrCreate()
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Settings every job relies on. Reported hours, days and dates are UTC,
+    so the session zone is UTC. A local session without a checkpoint folder
+    gets a scratch one of its own; on a cluster the folder must come from
+    spark.checkpoint.dir (shared storage), and jobs that need it say so."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        return
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="feedlens-ckpt-", dir=os.environ.get("TMPDIR")))
+
+
+def job(fn: Callable) -> Callable:
+    """Mark a function of (spark, tables_dir, ...) as a job: the session is
+    prepared before the job plans its DataFrame."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, tables_dir: str, *args, **kwargs):
+        prepare_session(spark)
+        return fn(spark, tables_dir, *args, **kwargs)
+
+    return run
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir (or set on the context).
     Jobs that cut lineage or write intermediate tables use it."""
