@@ -27,6 +27,22 @@ def hourly_engagement(cur: DataFrame) -> DataFrame:
     )
 
 
+def engagement_by_format_and_hour(cur: DataFrame) -> DataFrame:
+    """Per account, UTC posting hour and content type: posts and unrounded
+    mean engagement, with `format_rank` ordering the types of each hour by
+    mean engagement (1 = the format that did best in that slot; ties go to
+    the type name). Posts without a time or a type are left out. The rank
+    window runs over the aggregated rows: a handful of types per hour."""
+    slots = (
+        _timed(cur)
+        .filter(F.col("type").isNotNull())
+        .groupBy("account", utc_hour("post_time").alias("hour"), "type")
+        .agg(F.count(F.lit(1)).alias("posts"), F.avg("engagement").alias("avg_engagement"))
+    )
+    w = Window.partitionBy("account", "hour").orderBy(F.col("avg_engagement").desc_nulls_last(), F.col("type").asc())
+    return slots.withColumn("format_rank", F.row_number().over(w).cast("int"))
+
+
 def weekday_engagement(cur: DataFrame) -> DataFrame:
     return (
         _timed(cur)
@@ -106,6 +122,13 @@ HOURLY_ENGAGEMENT_SQL = _WITH + """
 SELECT account, hour, avg(engagement) AS avg_engagement, count(*) AS posts
 FROM cpt WHERE post_time IS NOT NULL GROUP BY account, hour"""
 
+ENGAGEMENT_BY_FORMAT_AND_HOUR_SQL = _WITH + """,
+s AS (SELECT account, hour, type, count(*) AS posts, avg(engagement) AS avg_engagement
+      FROM cpt WHERE post_time IS NOT NULL AND type IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY account, hour ORDER BY avg_engagement DESC NULLS LAST, type) AS INTEGER)
+       AS format_rank
+FROM s"""
+
 WEEKDAY_ENGAGEMENT_SQL = _WITH + """
 SELECT account, dayname(date) AS day_of_week, avg(engagement) AS avg_engagement
 FROM cpt WHERE post_time IS NOT NULL GROUP BY ALL"""

@@ -1,5 +1,7 @@
 """Trend views built on the core analytics: hashtag use by month, brand
-share of voice per market, and long gaps between an account's posts."""
+share of voice per market, long gaps between an account's posts, audience
+figures stated about competitors over time, and how a post's counters grow
+between the scrapes that see it."""
 
 from __future__ import annotations
 
@@ -59,6 +61,58 @@ def brand_share_of_voice(hits: DataFrame, brands: DataFrame) -> DataFrame:
     )
 
 
+def competitor_audience_trend(hits: DataFrame) -> DataFrame:
+    """Per brand and UTC month of fetch: hits, hits stating an audience
+    figure, the largest figure stated and the latest one (from the most
+    recently fetched hit stating a figure; a later search, then the higher
+    rank, wins ties). Months without any figure keep NULL figures. The
+    latest figure is a `max_by`, so the aggregation stays partial however
+    many hits a brand has."""
+    month = F.trunc(utc_date("fetched_at"), "month")
+    matched = hits.select("brand", "fetched_at", "query_id", "pos", follower_match("text").alias("_fm"))
+    staged = matched.withColumn("_f", followers_from_match("_fm"))
+    stated = F.col("_f") > 0
+    recency = F.when(stated, F.struct("fetched_at", "query_id", F.negative("pos").alias("_rank")))
+    return staged.groupBy("brand", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count_if(stated).alias("hits_with_figure"),
+        F.max(F.when(stated, F.col("_f"))).alias("max_followers"),
+        F.max_by("_f", recency).alias("latest_followers"),
+    )
+
+
+def counter_growth(posts: DataFrame) -> DataFrame:
+    """Per account, over posts seen by more than one export: how many there
+    are and the mean gain in likes, comments and engagement from the first
+    scrape to the latest, with the mean whole-and-fractional days between
+    those scrapes. A post belongs to the account of its latest record.
+    Copies of a record (same export) do not make a post re-scraped. Two
+    partial aggregations: by post id, then by account."""
+    order_first = F.struct("scraped_at", "export_id", "pos")
+    order_last = F.struct("scraped_at", "export_id", F.negative("pos").alias("_p"))
+    counters = F.struct(
+        F.col("likesCount").alias("likes"),
+        F.col("commentsCount").alias("comments"),
+        F.col("scraped_at").alias("at"),
+    )
+    per_post = posts.groupBy("id").agg(
+        F.max_by("ownerUsername", order_last).alias("account"),
+        F.min_by(counters, order_first).alias("first"),
+        F.max_by(counters, order_last).alias("last"),
+        (F.min("export_id") != F.max("export_id")).alias("_rescraped"),
+    ).filter(F.col("_rescraped"))
+    likes_gain = F.col("last.likes") - F.col("first.likes")
+    comments_gain = F.col("last.comments") - F.col("first.comments")
+    days = (F.unix_micros("last.at") - F.unix_micros("first.at")) / F.lit(MICROS_PER_DAY)
+    return per_post.groupBy("account").agg(
+        F.count(F.lit(1)).alias("rescraped_posts"),
+        F.avg(likes_gain).alias("avg_likes_gain"),
+        F.avg(comments_gain).alias("avg_comments_gain"),
+        F.avg(likes_gain + comments_gain).alias("avg_engagement_gain"),
+        F.avg(days).alias("avg_days_between_scrapes"),
+    )
+
+
 def posting_gaps(cur: DataFrame, min_days: float = GAP_DAYS) -> DataFrame:
     """Per account, every silence between consecutive posts (by post time,
     then id) longer than `min_days`: its start and end and its length in
@@ -100,3 +154,33 @@ g AS (SELECT account, lag(post_time) OVER (PARTITION BY account ORDER BY post_ti
       FROM cp WHERE post_time IS NOT NULL)
 SELECT account, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 86400000000 AS gap_days
 FROM g WHERE (epoch_us(gap_end) - epoch_us(gap_start)) / 86400000000 > 14"""
+
+COMPETITOR_AUDIENCE_TREND_SQL = "WITH " + UNIQUE_HITS_SQL + f""",
+f AS (SELECT brand, fetched_at, query_id, pos,
+             CAST(date_trunc('month', DATE '1970-01-01' + CAST(epoch_us(fetched_at) // 86400000000 AS INTEGER)) AS DATE) AS month,
+             {FOLLOWER_COUNT_SQL_EXPR} AS followers
+      FROM hits),
+latest AS (SELECT brand, month, followers FROM f WHERE followers > 0
+           QUALIFY row_number() OVER (PARTITION BY brand, month ORDER BY fetched_at DESC, query_id DESC, pos ASC) = 1)
+SELECT f.brand, f.month, count(*) AS hits, count(*) FILTER (WHERE f.followers > 0) AS hits_with_figure,
+       max(f.followers) FILTER (WHERE f.followers > 0) AS max_followers, any_value(l.followers) AS latest_followers
+FROM f LEFT JOIN latest l ON l.brand = f.brand AND l.month = f.month
+GROUP BY f.brand, f.month"""
+
+COUNTER_GROWTH_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY scraped_at, export_id, pos) AS first_no,
+            row_number() OVER (PARTITION BY id ORDER BY scraped_at DESC, export_id DESC, pos ASC) AS last_no,
+            min(export_id) OVER (PARTITION BY id) <> max(export_id) OVER (PARTITION BY id) AS rescraped
+  FROM posts
+),
+p AS (
+  SELECT l.ownerUsername AS account, l.likesCount - f.likesCount AS likes_gain,
+         l.commentsCount - f.commentsCount AS comments_gain,
+         (epoch_us(l.scraped_at) - epoch_us(f.scraped_at)) / 86400000000 AS days
+  FROM ranked l JOIN ranked f ON f.id = l.id AND f.first_no = 1
+  WHERE l.last_no = 1 AND l.rescraped
+)
+SELECT account, count(*) AS rescraped_posts, avg(likes_gain) AS avg_likes_gain, avg(comments_gain) AS avg_comments_gain,
+       avg(likes_gain + comments_gain) AS avg_engagement_gain, avg(days) AS avg_days_between_scrapes
+FROM p GROUP BY account"""

@@ -97,3 +97,8 @@ def text_chunks(spark, tables_dir):
 @job
 def brand_share_of_voice(spark, tables_dir):
     return trends.brand_share_of_voice(_hits(spark, tables_dir), read_brands(spark, tables_dir))
+
+
+@job
+def competitor_audience_trend(spark, tables_dir):
+    return trends.competitor_audience_trend(_hits(spark, tables_dir))

@@ -186,6 +186,11 @@ def hourly_engagement(spark, tables_dir):
     return timing.hourly_engagement(_cur(spark, tables_dir))
 
 
+@job
+def engagement_by_format_and_hour(spark, tables_dir):
+    return timing.engagement_by_format_and_hour(_cur(spark, tables_dir))
+
+
 @job
 def weekday_engagement(spark, tables_dir):
     return timing.weekday_engagement(_cur(spark, tables_dir))
@@ -272,3 +277,9 @@ def hashtag_trend(spark, tables_dir):
 @job
 def posting_gaps(spark, tables_dir):
     return trends.posting_gaps(_cur(spark, tables_dir))
+
+
+@job
+def counter_growth(spark, tables_dir):
+    """Reads every stored record: growth compares a post's scrapes."""
+    return trends.counter_growth(read_posts(spark, tables_dir))
