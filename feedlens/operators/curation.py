@@ -4,9 +4,10 @@ table current by upserting later batches on id.
 State is two keyed parts:
   records    the latest record of every post id (raw fields)
   sightings  one row per (id, export_id) with its first and last scrape
-Merging a batch unions it with the state and keeps the latest record per id
-and the distinct sightings, so merging the same or older records again
-changes nothing. The curated view joins the two.
+A batch is reduced to the same two parts on its own (`reduce_batch`), so an
+upsert only writes what the batch brings. Merging parts (`merge_parts`)
+keeps the latest record per id and the distinct sightings, so merging the
+same or older records again changes nothing. The curated view joins the two.
 """
 
 from __future__ import annotations
@@ -24,18 +25,20 @@ def sightings(posts: DataFrame) -> DataFrame:
     )
 
 
-def merge_state(records: DataFrame | None, seen: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New (records, sightings) after merging a batch of post records."""
-    batch_records = batch.select(*(records.columns if records is not None else batch.columns))
-    all_records = batch_records if records is None else records.unionByName(batch_records)
-    new_records = current_posts(all_records)
-    batch_seen = sightings(batch)
-    if seen is None:
-        return new_records, batch_seen
-    merged = seen.unionByName(batch_seen).groupBy("id", "export_id").agg(
+def reduce_batch(batch: DataFrame, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(records, sightings) of one batch of post records."""
+    records = batch.select(*(columns or batch.columns))
+    return current_posts(records), sightings(batch)
+
+
+def merge_parts(records: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge stacked (records, sightings) parts of several batches. Both are
+    keyed reductions with map-side partial work, so a post in many parts
+    costs the shuffle one row per map task."""
+    merged_seen = seen.groupBy("id", "export_id").agg(
         F.min("first_scraped_at").alias("first_scraped_at"), F.max("last_scraped_at").alias("last_scraped_at")
     )
-    return new_records, merged
+    return current_posts(records), merged_seen
 
 
 def curated_view(records: DataFrame, seen: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ def curated_view(records: DataFrame, seen: DataFrame) -> DataFrame:
 
 def curate_posts(posts: DataFrame) -> DataFrame:
     """One-shot curation of a whole record table."""
-    records, seen = merge_state(None, None, posts)
+    records, seen = reduce_batch(posts)
     return curated_view(records, seen)
 
 

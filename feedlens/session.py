@@ -24,6 +24,10 @@ def build_session(master: str | None = None, app_name: str = "feedlens", **conf:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # Streaming state (post versions, dedup keys) grows with the number of
+        # posts; RocksDB keeps it on local disk instead of the executor heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     defaults.update(conf)
     for key, value in defaults.items():

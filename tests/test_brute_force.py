@@ -139,7 +139,7 @@ def test_ingest_matches_python_json(spark, data_dir, tmp_path):
     got_df = record_jobs.ingest_export_files(spark, spark.read.parquet(f"{data_dir}/sf0.01/export_files.parquet"), folder)
     got = {(r["file_id"], r["pos"]): (r["id"], r["likesCount"], r["bad"]) for r in got_df.collect()}
     assert {k: v[:2] for k, v in got.items()} == {k: v[:2] for k, v in expected.items()}
-    # Every object flagged by the reference parse is flagged here too.
+    # Every object flagged by the plain Python parse is flagged here too.
     assert all(got[k][2] for k, v in expected.items() if v[2])
     q = {r["file_id"] for r in spark.read.parquet(f"{folder}/quarantine").collect()}
     assert q == quarantined

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import curation
 from feedlens.plans import records as record_jobs
+from feedlens.sinks import versioned
 from feedlens.streaming import posts as post_streams
 from feedlens.streaming import search as search_streams
 from feedlens.streaming.common import read_table_stream
@@ -85,3 +86,26 @@ def test_curation_upserts_are_idempotent(spark, data_dir, tmp_path):
     assert stats["version"] == 2 and stats["unparsed_timestamps"] >= 0
     cols, expected = posts_oracle(data_dir, "odd", curation.CURATE_POSTS_SQL)
     assert as_multiset(again) == as_multiset(expected)
+
+
+def test_curation_deltas_and_compaction(spark, data_dir, tmp_path):
+    posts = spark.read.parquet(f"{data_dir}/odd/posts.parquet")
+    folder = str(tmp_path / "curated_deltas")
+    exports = sorted(r[0] for r in posts.select("export_id").distinct().collect())
+    slices = [exports[i::4] for i in range(4)]
+    kinds = []
+    for part in slices:
+        batch = posts.filter(F.col("export_id").isin(part))
+        stats = record_jobs.upsert_curated_posts(spark, batch, folder, max_deltas=2)
+        kinds.append(stats["compacted"])
+        # A delta holds only the batch's own posts.
+        written = spark.read.parquet(f"{folder}/v={stats['version']}/records").count()
+        assert written == batch.select("id").distinct().count()
+    assert kinds == [False, False, True, False]
+    base, deltas = versioned.live_versions(spark, folder)
+    assert base == 3 and deltas == [4]
+    cols, expected = posts_oracle(data_dir, "odd", curation.CURATE_POSTS_SQL)
+    assert as_multiset(record_jobs.read_curated_posts(spark, folder).collect()) == as_multiset(expected)
+    record_jobs.compact_curated_posts(spark, folder)
+    assert versioned.live_versions(spark, folder) == (5, [])
+    assert as_multiset(record_jobs.read_curated_posts(spark, folder).collect()) == as_multiset(expected)
