@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
@@ -47,3 +50,66 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
         return spark.read.parquet(folder)
     except AnalysisException:
         return spark.createDataFrame([], f"{schema}, batch int")
+
+
+# Stored micro-batches are folded into a snapshot once this many have piled
+# up since the last one, so readers scan one snapshot and a few recent batches.
+COMPACT_EVERY = 32
+
+
+def _snapshots(path: str) -> str:
+    return f"{path}_compacted"
+
+
+def compacted_upto(spark: SparkSession, path: str) -> int | None:
+    """Last batch folded into the newest committed snapshot of `path`."""
+    try:
+        markers = spark.read.json(f"{_snapshots(path)}/_commits")
+    except AnalysisException:
+        return None
+    if "upto" not in markers.columns:
+        return None
+    return markers.agg(F.max("upto")).first()[0]
+
+
+def read_live_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest snapshot (its rows stand for every batch up to it) and the
+    batches stored after it. The batch filter is on the partition column,
+    so older batch folders are not read."""
+    batches = read_batches(spark, path, schema)
+    upto = compacted_upto(spark, path)
+    if upto is None:
+        return batches
+    snapshot = spark.read.parquet(f"{_snapshots(path)}/data/upto={upto}")
+    return batches.filter(F.col("batch") > upto).unionByName(snapshot.select(*batches.columns))
+
+
+def compact_batches(spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Fold the live batches into a new snapshot with `fold` (which must give
+    the same answer on its own output, like a sum or a latest-per-key), then
+    commit it. Run it between triggers of the stream that writes `path`.
+    Returns the last batch folded in."""
+    live = read_live_batches(spark, path, schema)
+    upto = live.agg(F.max("batch")).first()[0]
+    if upto is None:
+        return None
+    folded = fold(live)
+    if "batch" not in folded.columns:
+        folded = folded.withColumn("batch", F.lit(upto).cast("int"))
+    folded.write.mode("overwrite").parquet(f"{_snapshots(path)}/data/upto={upto}")
+    spark.range(1).select(F.lit(upto).alias("folded")).write.mode("overwrite").json(
+        f"{_snapshots(path)}/_commits/upto={upto}"
+    )
+    return upto
+
+
+def compact_if_due(spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame],
+                   every: int = COMPACT_EVERY) -> int | None:
+    """Compact when at least `every` batches were stored since the last snapshot."""
+    upto = compacted_upto(spark, path)
+    batches = read_batches(spark, path, schema)
+    if upto is not None:
+        batches = batches.filter(F.col("batch") > upto)
+    if batches.select("batch").distinct().count() < every:
+        return None
+    return compact_batches(spark, path, schema, fold)

@@ -8,7 +8,9 @@ hashtag_count_stream, daily_performance_stream
                    +/- deltas when a newer scrape replaces it; deltas are stored
                    per micro-batch and summed when the table is read.
 
-All jobs checkpoint to `<folder>/_checkpoint` and resume from it.
+All jobs checkpoint to `<folder>/_checkpoint` and resume from it. The jobs
+that store per-batch folders fold them into a snapshot every
+`compact_every` batches (see `streaming.common`), so reads stay short.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from feedlens.functions import caption_language, caption_length, engagement, len
 from feedlens.operators.current import CURRENT_POSTS_SQL as _CURRENT
 from feedlens.operators.current import latest_per_key
 from feedlens.operators.posts import LENGTH_BUCKET_CASE_SQL as _BUCKETS
-from feedlens.streaming.common import batch_folder_writer, read_batches, run_to_completion
+from feedlens.streaming.common import COMPACT_EVERY, batch_folder_writer, compact_if_due, read_live_batches, run_to_completion
 
 
 def _version_key(df: DataFrame) -> DataFrame:
@@ -109,7 +111,7 @@ def post_state_updates(stream: DataFrame) -> DataFrame:
     )
 
 
-def post_state_stream(stream: DataFrame, folder: str) -> DataFrame:
+def post_state_stream(stream: DataFrame, folder: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
     query = (
         post_state_updates(stream)
         .writeStream.foreachBatch(batch_folder_writer(f"{folder}/changes"))
@@ -119,13 +121,19 @@ def post_state_stream(stream: DataFrame, folder: str) -> DataFrame:
         .start()
     )
     run_to_completion(query)
-    return read_post_state(stream.sparkSession, folder)
+    spark = stream.sparkSession
+    compact_if_due(spark, f"{folder}/changes", POST_STATE_SCHEMA, _latest_change, compact_every)
+    return read_post_state(spark, folder)
+
+
+def _latest_change(changes: DataFrame) -> DataFrame:
+    return latest_per_key(changes, ["id"], [F.col("batch").desc()])
 
 
 def read_post_state(spark: SparkSession, folder: str) -> DataFrame:
     """The state table: for every id the row of its latest batch."""
-    changes = read_batches(spark, f"{folder}/changes", POST_STATE_SCHEMA)
-    return latest_per_key(changes, ["id"], [F.col("batch").desc()]).drop("batch")
+    changes = read_live_batches(spark, f"{folder}/changes", POST_STATE_SCHEMA)
+    return _latest_change(changes).drop("batch")
 
 
 # Hashtag counts ---------------------------------------------------------------
@@ -164,7 +172,7 @@ def hashtag_deltas(stream: DataFrame) -> DataFrame:
     )
 
 
-def hashtag_count_stream(stream: DataFrame, folder: str) -> DataFrame:
+def hashtag_count_stream(stream: DataFrame, folder: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
     query = (
         hashtag_deltas(stream)
         .writeStream.foreachBatch(batch_folder_writer(f"{folder}/deltas"))
@@ -174,13 +182,21 @@ def hashtag_count_stream(stream: DataFrame, folder: str) -> DataFrame:
         .start()
     )
     run_to_completion(query)
-    return read_hashtag_counts(stream.sparkSession, folder)
+    spark = stream.sparkSession
+    compact_if_due(spark, f"{folder}/deltas", TAG_DELTA_SCHEMA, _summed_tag_deltas, compact_every)
+    return read_hashtag_counts(spark, folder)
+
+
+def _summed_tag_deltas(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("account", "hashtag").agg(F.sum("d_uses").alias("d_uses"), F.sum("d_posts").alias("d_posts"))
 
 
 def read_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
-    deltas = read_batches(spark, f"{folder}/deltas", TAG_DELTA_SCHEMA)
-    totals = deltas.groupBy("account", "hashtag").agg(F.sum("d_uses").alias("uses"), F.sum("d_posts").alias("posts"))
-    return totals.filter(F.col("posts") > 0)
+    deltas = read_live_batches(spark, f"{folder}/deltas", TAG_DELTA_SCHEMA)
+    totals = _summed_tag_deltas(deltas)
+    return totals.select("account", "hashtag", F.col("d_uses").alias("uses"), F.col("d_posts").alias("posts")).filter(
+        F.col("posts") > 0
+    )
 
 
 # Daily performance ------------------------------------------------------------
@@ -235,7 +251,7 @@ def daily_deltas(stream: DataFrame) -> DataFrame:
     )
 
 
-def daily_performance_stream(stream: DataFrame, folder: str) -> DataFrame:
+def daily_performance_stream(stream: DataFrame, folder: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
     query = (
         daily_deltas(stream)
         .writeStream.foreachBatch(batch_folder_writer(f"{folder}/deltas"))
@@ -245,14 +261,20 @@ def daily_performance_stream(stream: DataFrame, folder: str) -> DataFrame:
         .start()
     )
     run_to_completion(query)
-    return read_daily_performance(stream.sparkSession, folder)
+    spark = stream.sparkSession
+    compact_if_due(spark, f"{folder}/deltas", DAY_DELTA_SCHEMA, _summed_day_deltas, compact_every)
+    return read_daily_performance(spark, folder)
+
+
+_DAY_SUMS = ["d_posts", "d_likes", "d_likes_n", "d_comments", "d_comments_n", "d_eng", "d_eng_n"]
+
+
+def _summed_day_deltas(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("account", "day").agg(*[F.sum(c).alias(c) for c in _DAY_SUMS])
 
 
 def read_daily_performance(spark: SparkSession, folder: str) -> DataFrame:
-    deltas = read_batches(spark, f"{folder}/deltas", DAY_DELTA_SCHEMA)
-    sums = deltas.groupBy("account", "day").agg(
-        *[F.sum(c).alias(c) for c in ["d_posts", "d_likes", "d_likes_n", "d_comments", "d_comments_n", "d_eng", "d_eng_n"]]
-    )
+    sums = _summed_day_deltas(read_live_batches(spark, f"{folder}/deltas", DAY_DELTA_SCHEMA))
 
     def mean(total: str, n: str) -> F.Column:
         return F.when(F.col(n) > 0, F.col(total) / F.col(n))

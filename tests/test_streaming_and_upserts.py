@@ -13,7 +13,7 @@ from feedlens.plans import records as record_jobs
 from feedlens.sinks import versioned
 from feedlens.streaming import posts as post_streams
 from feedlens.streaming import search as search_streams
-from feedlens.streaming.common import read_table_stream
+from feedlens.streaming.common import compacted_upto, read_table_stream
 from tests.conftest import as_multiset
 
 SLICES = 4
@@ -109,3 +109,27 @@ def test_curation_deltas_and_compaction(spark, data_dir, tmp_path):
     record_jobs.compact_curated_posts(spark, folder)
     assert versioned.live_versions(spark, folder) == (5, [])
     assert as_multiset(record_jobs.read_curated_posts(spark, folder).collect()) == as_multiset(expected)
+
+
+COMPACTED = {
+    "post_state": (post_streams.post_state_stream, post_streams.POST_STATE_SQL, "changes"),
+    "hashtag_counts": (post_streams.hashtag_count_stream, post_streams.HASHTAG_COUNTS_SQL, "deltas"),
+    "daily_performance": (post_streams.daily_performance_stream, post_streams.DAILY_PERFORMANCE_SQL, "deltas"),
+}
+
+
+@pytest.mark.parametrize("name", sorted(COMPACTED))
+def test_stream_batches_are_compacted(spark, data_dir, tmp_path, name):
+    job, sql, part = COMPACTED[name]
+    posts = spark.read.parquet(f"{data_dir}/odd/posts.parquet")
+    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    write_slices(spark, posts, inbox, F.col("scraped_at").desc(), 0, 2)
+    job(read_table_stream(spark, inbox, max_files_per_trigger=1), out, compact_every=2)
+    first = compacted_upto(spark, f"{out}/{part}")
+    assert first is not None
+    write_slices(spark, posts, inbox, F.col("scraped_at").desc(), 2, SLICES)
+    final = job(read_table_stream(spark, inbox, max_files_per_trigger=1), out, compact_every=2)
+    assert compacted_upto(spark, f"{out}/{part}") > first
+    cols, expected = posts_oracle(data_dir, "odd", sql)
+    assert final.columns == cols
+    assert as_multiset(final.collect()) == as_multiset(expected)
