@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions import caption_language, length_bucket, round_half_even
+from feedlens.functions import caption_language, length_bucket, round_half_even, utc_date
 from feedlens.functions.metrics import LENGTH_BUCKETS
 from feedlens.functions.text import contains_any
 from feedlens.operators.current import CURRENT_POSTS_SQL
@@ -84,6 +84,29 @@ def caption_tag_engagement_lift(cur: DataFrame, rules=CAPTION_TOPIC_RULES) -> Da
     return wide.select("account", F.inline(rows))
 
 
+def caption_topic_trend(cur: DataFrame, rules=CAPTION_TOPIC_RULES) -> DataFrame:
+    """Per account, UTC month of posting and caption topic: posts of the
+    month, posts whose caption carries the topic and their share in percent.
+    Posts without a time are left out. One aggregation for all topics."""
+    timed = cur.filter(F.col("post_time").isNotNull())
+    lowered = timed.select(
+        "account", F.trunc(utc_date("post_time"), "month").alias("month"),
+        F.lower(F.coalesce(F.col("caption"), F.lit(""))).alias("_low"),
+    )
+    flagged = lowered.select(
+        "account", "month", *[contains_any("_low", kws, lowered=True).alias(f"_t{i}") for i, (_, kws) in enumerate(rules)]
+    )
+    wide = flagged.groupBy("account", "month").agg(
+        F.count(F.lit(1)).alias("posts"), *[F.count_if(F.col(f"_t{i}")).alias(f"n{i}") for i, _ in enumerate(rules)]
+    )
+    rows = F.array(*[
+        F.struct(F.lit(label).alias("topic"), F.col(f"n{i}").alias("posts_with")) for i, (label, _) in enumerate(rules)
+    ])
+    return wide.select("account", "month", F.inline(rows), "posts").withColumn(
+        "share_pct", F.col("posts_with") / F.col("posts") * 100
+    )
+
+
 _WITH = "WITH " + CURRENT_POSTS_SQL
 
 CAPTION_LENGTH_STATS_SQL = _WITH + """
@@ -133,3 +156,14 @@ f AS (SELECT account, engagement,
 {_TOPIC_CASES}
   FROM cp)
 {_TOPIC_ROWS}"""
+
+CAPTION_TOPIC_TREND_SQL = _WITH + """,
+f AS (SELECT account, CAST(date_trunc('month', date) AS DATE) AS month,
+""" + _TOPIC_CASES + """
+  FROM cpt WHERE post_time IS NOT NULL)
+""" + "\nUNION ALL\n".join(
+    f"""SELECT account, month, '{label}' AS topic, count(*) FILTER (WHERE t_{label}) AS posts_with, count(*) AS posts,
+       count(*) FILTER (WHERE t_{label}) / count(*) * 100 AS share_pct
+FROM f GROUP BY account, month"""
+    for label, _ in CAPTION_TOPIC_RULES
+)

@@ -128,6 +128,33 @@ def brand_mention_timeline(hits: DataFrame) -> DataFrame:
     )
 
 
+# Host of a link: after the scheme and any user part, up to the first '/', ':', '?' or '#'.
+URL_HOST_PATTERN = r"^[a-z][a-z0-9+.-]*://(?:[^@/?#]*@)?([^/:?#]+)"
+
+
+def url_domain(url: F.Column | str) -> F.Column:
+    """Lower-cased host of a link without a leading 'www.'; '' when there is none."""
+    host = F.regexp_extract(F.lower(F.coalesce(F.col(url) if isinstance(url, str) else url, F.lit(""))), URL_HOST_PATTERN, 1)
+    return F.regexp_replace(host, r"^www\.", "")
+
+
+def brand_source_domains(hits: DataFrame) -> DataFrame:
+    """Per brand and web domain of its hits' links: hits, searches listing
+    the domain, and the first and last fetch. Hits without a link are left
+    out. Searches are counted by a second partial aggregation over
+    (brand, domain, query) instead of a grouped distinct."""
+    linked = hits.select("brand", url_domain("url").alias("domain"), "query_id", "fetched_at").filter(F.col("domain") != "")
+    per_search = linked.groupBy("brand", "domain", "query_id").agg(
+        F.count(F.lit(1)).alias("_hits"), F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last")
+    )
+    return per_search.groupBy("brand", "domain").agg(
+        F.sum("_hits").alias("hits"),
+        F.count(F.lit(1)).alias("searches"),
+        F.min("_first").alias("first_fetched_at"),
+        F.max("_last").alias("last_fetched_at"),
+    )
+
+
 def text_chunks(df: DataFrame, text_col: str = "text", size: int = CHUNK_CHARS, key: str = "result_id") -> DataFrame:
     """Fixed-width, non-overlapping pieces of `size` code points numbered
     from 1; NULL or empty text gives no piece."""
@@ -232,3 +259,11 @@ SELECT brand,
        {CONTENT_LABELS_SQL} AS content_types, {THEME_LABELS_SQL} AS key_themes,
        ({UGC_FLAG_SQL}) AS ugc_mentions, {PROMO_LABELS_SQL} AS promo_mechanics
 FROM hits"""
+
+BRAND_SOURCE_DOMAINS_SQL = _HITS + r""",
+d AS (SELECT brand, query_id, fetched_at,
+             regexp_replace(regexp_extract(lower(url), '^[a-z][a-z0-9+.-]*://(?:[^@/?#]*@)?([^/:?#]+)', 1), '^www\.', '') AS domain
+      FROM hits)
+SELECT brand, domain, count(*) AS hits, count(DISTINCT query_id) AS searches,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM d WHERE domain <> '' GROUP BY brand, domain"""

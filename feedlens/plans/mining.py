@@ -102,3 +102,8 @@ def brand_share_of_voice(spark, tables_dir):
 @job
 def competitor_audience_trend(spark, tables_dir):
     return trends.competitor_audience_trend(_hits(spark, tables_dir))
+
+
+@job
+def brand_source_domains(spark, tables_dir):
+    return mining.brand_source_domains(_hits(spark, tables_dir))

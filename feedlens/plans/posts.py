@@ -145,6 +145,11 @@ def caption_tag_engagement_lift(spark, tables_dir):
 
 
 # Hashtags
+@job
+def caption_topic_trend(spark, tables_dir):
+    return captions.caption_topic_trend(_cur(spark, tables_dir))
+
+
 @job
 def hashtag_stats(spark, tables_dir):
     return hashtags.hashtag_stats(_cur(spark, tables_dir))

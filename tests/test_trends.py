@@ -1,5 +1,6 @@
 """Trend views on small built tables: counter growth between scrapes, the
-competitor audience trend and the best format per posting hour."""
+competitor audience trend, the best format per posting hour, link domains
+per brand and caption topics per month."""
 
 from __future__ import annotations
 
@@ -7,7 +8,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from feedlens.operators import timing, trends
+from feedlens.operators import captions, mining, timing, trends
 from feedlens.operators.current import current_post_measures, unique_hits
 from tests.helpers import BASE_TIME, hits_df, post, posts_df
 
@@ -82,3 +83,39 @@ def test_format_rank_per_hour(spark):
     got = timing.engagement_by_format_and_hour(current_post_measures(posts_df(spark, rows))).collect()
     ranked = sorted((r["hour"], r["format_rank"], r["type"], r["posts"]) for r in got)
     assert ranked == [(7, 1, "Sidecar", 1), (7, 2, "Image", 1), (7, 3, "Video", 1), (8, 1, "Image", 1)]
+
+
+def test_url_domains(spark):
+    # Made-up links covering scheme case, user part, port, query and missing host.
+    urls = ["https://WWW.Shop.example/a", "http://user:pw@blog.example:8080/x", "https://news.example?q=1",
+            "ftp://files.example#top", "not a link", "", None, "https://www.example"]
+    df = spark.createDataFrame([(u,) for u in urls], "url string")
+    got = [r[0] for r in df.select(mining.url_domain("url")).collect()]
+    assert got == ["shop.example", "blog.example", "news.example", "files.example", "", "", "", "example"]
+
+
+def test_brand_source_domains_counts_searches_once(spark):
+    hits = hits_df(spark, ["a", "b", "c"]).withColumn(
+        "url", F.when(F.col("pos") == 2, F.lit(None)).otherwise(F.lit("https://www.shop.example/p"))
+    )
+    second = hits_df(spark, ["d"]).withColumns({"result_id": F.lit(10).cast("long"), "query_id": F.lit(2).cast("long"),
+                                                "url": F.lit("https://shop.example/q")})
+    got = mining.brand_source_domains(unique_hits(hits.unionByName(second))).collect()
+    assert [(r["domain"], r["hits"], r["searches"]) for r in got] == [("shop.example", 3, 2)]
+
+
+def test_caption_topic_trend_shares(spark):
+    rows = [
+        post(1, caption="Новый РЕЦЕПТ каши"),
+        post(2, caption=None),
+        post(3, caption="video recipe"),
+        post(4, caption="recipe", timestamp=None),
+        post(5, caption="photo", timestamp="2024-02-01T00:00:00Z"),
+    ]
+    got = {(str(r["month"]), r["topic"]): (r["posts_with"], r["posts"], r["share_pct"])
+           for r in captions.caption_topic_trend(current_post_measures(posts_df(spark, rows))).collect()}
+    assert got[("2024-01-01", "recipes")] == (2, 3, 2 / 3 * 100)
+    assert got[("2024-01-01", "video")] == (1, 3, 1 / 3 * 100)
+    assert got[("2024-02-01", "photo")] == (1, 1, 100.0)
+    assert got[("2024-02-01", "promo")] == (0, 1, 0.0)
+    assert len(got) == 10
