@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Caption script classes: Russian Cyrillic letters (with ё/Ё) and basic Latin letters.
-# Other letters such as Uzbek ў or қ count in neither class.
-CYRILLIC_CLASS = "[а-яА-ЯёЁ]"
-LATIN_CLASS = "[a-zA-Z]"
+# Caption script classes: Russian Cyrillic letters (А-Я, а-я, with Ё and ё) and
+# basic Latin letters (A-Z, a-z). Other letters such as Uzbek ў or қ count in
+# neither class.
+CYRILLIC_LETTERS = "".join(chr(c) for c in range(ord("А"), ord("я") + 1)) + "Ёё"
+LATIN_LETTERS = string.ascii_uppercase + string.ascii_lowercase
 
 # Caption language labels.
 LANGUAGE_UNKNOWN = "unknown"
@@ -44,12 +47,19 @@ def is_carousel(child_posts: Column | str = "childPosts") -> Column:
     return F.coalesce(F.size(_col(child_posts)) > 0, F.lit(False))
 
 
+def _letters_in(caption: Column, letters: str) -> Column:
+    """How many characters of `caption` are in `letters`: the drop in length
+    when they are deleted. `translate` is one pass over the text with a
+    character map, where a regex count would materialise every match."""
+    return F.coalesce(F.length(caption) - F.length(F.translate(caption, letters, "")), F.lit(0)).cast("int")
+
+
 def cyrillic_letters(caption: Column | str = "caption") -> Column:
-    return F.coalesce(F.regexp_count(_col(caption), F.lit(CYRILLIC_CLASS)), F.lit(0)).cast("int")
+    return _letters_in(_col(caption), CYRILLIC_LETTERS)
 
 
 def latin_letters(caption: Column | str = "caption") -> Column:
-    return F.coalesce(F.regexp_count(_col(caption), F.lit(LATIN_CLASS)), F.lit(0)).cast("int")
+    return _letters_in(_col(caption), LATIN_LETTERS)
 
 
 def caption_language(caption: Column | str = "caption") -> Column:
