@@ -10,6 +10,7 @@ from feedlens.operators.current import CURRENT_POSTS_SQL
 from feedlens.operators.ranking import top_k
 
 SAMPLE_QUESTIONS = 5
+TOP_COMMENTERS = 10
 
 
 def _is_question(c: F.Column) -> F.Column:
@@ -71,6 +72,21 @@ def comment_history(posts: DataFrame) -> DataFrame:
     )
 
 
+def comment_responders(posts: DataFrame, k: int = TOP_COMMENTERS) -> DataFrame:
+    """Per account, the `k` commenters found on the most distinct posts over
+    all scrapes (a comment seen by several scrapes counts once per post);
+    ties go to the name. The account's own replies and comments without an
+    author are left out. Two partial aggregations, then a per-account top-k
+    that is cut map-side."""
+    authors = posts.select(
+        F.col("ownerUsername").alias("account"), "id", F.explode("latestComments.ownerUsername").alias("commenter")
+    ).filter(F.col("commenter").isNotNull() & (F.col("commenter") != "") & (F.col("commenter") != F.col("account")))
+    per_post = authors.distinct()
+    counts = per_post.groupBy("account", "commenter").agg(F.count(F.lit(1)).alias("posts"))
+    ranked = top_k(counts, ["account"], [F.col("posts").desc(), F.col("commenter").asc()], k)
+    return ranked.select("account", F.col("rank").cast("int").alias("rank"), "commenter", "posts")
+
+
 _WITH = "WITH " + CURRENT_POSTS_SQL
 
 QUESTION_COUNT_SQL = _WITH + """
@@ -100,3 +116,14 @@ ranked AS (
 SELECT id AS post_id, cm.id AS comment_id, cm.text AS text, cm.ownerUsername AS username, cm.likesCount AS likes,
        first_seen, seen
 FROM ranked WHERE rn = 1"""
+
+COMMENT_RESPONDERS_SQL = """
+WITH a AS (
+  SELECT DISTINCT p.ownerUsername AS account, p.id, c.ownerUsername AS commenter
+  FROM posts p, unnest(p.latestComments) t(c)
+  WHERE c.ownerUsername IS NOT NULL AND c.ownerUsername <> '' AND c.ownerUsername <> p.ownerUsername
+),
+n AS (SELECT account, commenter, count(*) AS posts FROM a GROUP BY ALL)
+SELECT account, CAST(r AS INTEGER) AS rank, commenter, posts FROM (
+  SELECT *, row_number() OVER (PARTITION BY account ORDER BY posts DESC, commenter) AS r FROM n
+) WHERE r <= 10"""

@@ -19,6 +19,12 @@ TOP_USED = 15
 TOP_PERFORMING = 10
 LEADERBOARD_TAGS = 20
 
+# Audience size bands by follower count, lower bound inclusive, upper bound
+# exclusive (None: no upper bound). Accounts without a profile or without a
+# positive count fall in 'unknown'.
+AUDIENCE_BANDS = [("nano", 1, 10_000), ("micro", 10_000, 100_000), ("mid", 100_000, 1_000_000), ("macro", 1_000_000, None)]
+UNKNOWN_BAND = "unknown"
+
 
 def _occurrences(cur: DataFrame) -> DataFrame:
     """(account, id, post_time, engagement, tag_index, hashtag) per non-null tag element."""
@@ -106,6 +112,33 @@ def hashtag_performance(cur: DataFrame) -> DataFrame:
     )
 
 
+def audience_band(followers: F.Column | str) -> F.Column:
+    f = F.col(followers) if isinstance(followers, str) else followers
+    band = None
+    for label, low, high in AUDIENCE_BANDS:
+        cond = f >= low if high is None else (f >= low) & (f < high)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    return band.otherwise(F.lit(UNKNOWN_BAND))
+
+
+def hashtag_reach_by_account_size(cur: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per hashtag and audience band of the accounts using it: accounts,
+    uses (repeats count) and the unrounded mean engagement of those uses.
+    Tags are first reduced per (account, hashtag), so the join to the
+    profiles sees one row per account and tag, not one per use."""
+    per_account = _occurrences(cur).groupBy("account", "hashtag").agg(
+        F.count(F.lit(1)).alias("uses"),
+        F.sum("engagement").alias("_eng"),
+        F.count("engagement").alias("_eng_n"),
+    )
+    sized = per_account.join(accounts.select(F.col("username").alias("account"), "followers"), "account", "left")
+    return sized.groupBy("hashtag", audience_band("followers").alias("audience_band")).agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.sum("uses").alias("uses"),
+        (F.sum("_eng") / F.sum("_eng_n")).alias("avg_engagement"),
+    )
+
+
 def hashtag_leaderboard(cur: DataFrame, k: int = LEADERBOARD_TAGS) -> DataFrame:
     perf = hashtag_performance(cur).filter(F.col("avg_engagement").isNotNull())
     ranked = top_k(perf, ["account"], [F.col("avg_engagement").desc(), F.col("hashtag").asc()], k)
@@ -157,3 +190,13 @@ SELECT account, CAST(rank AS INTEGER) AS rank, hashtag, usage_count, avg_engagem
   SELECT *, row_number() OVER (PARTITION BY account ORDER BY avg_engagement DESC, hashtag ASC) AS rank
   FROM (""" + HASHTAG_PERFORMANCE_SQL + """) perf WHERE avg_engagement IS NOT NULL
 ) WHERE rank <= 20"""
+
+HASHTAG_REACH_BY_ACCOUNT_SIZE_SQL = _WITH + _OCC_SQL + """,
+sized AS (
+  SELECT o.*, CASE WHEN a.followers >= 1000000 THEN 'macro' WHEN a.followers >= 100000 THEN 'mid'
+                   WHEN a.followers >= 10000 THEN 'micro' WHEN a.followers >= 1 THEN 'nano' ELSE 'unknown' END AS band
+  FROM occ o LEFT JOIN accounts a ON a.username = o.account
+)
+SELECT hashtag, band AS audience_band, count(DISTINCT account) AS accounts, count(*) AS uses,
+       avg(engagement) AS avg_engagement
+FROM sized GROUP BY hashtag, band"""

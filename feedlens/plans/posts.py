@@ -150,6 +150,11 @@ def caption_topic_trend(spark, tables_dir):
     return captions.caption_topic_trend(_cur(spark, tables_dir))
 
 
+@job
+def hashtag_reach_by_account_size(spark, tables_dir):
+    return hashtags.hashtag_reach_by_account_size(_cur(spark, tables_dir), read_accounts(spark, tables_dir))
+
+
 @job
 def hashtag_stats(spark, tables_dir):
     return hashtags.hashtag_stats(_cur(spark, tables_dir))
@@ -288,3 +293,9 @@ def posting_gaps(spark, tables_dir):
 def counter_growth(spark, tables_dir):
     """Reads every stored record: growth compares a post's scrapes."""
     return trends.counter_growth(read_posts(spark, tables_dir))
+
+
+@job
+def comment_responders(spark, tables_dir):
+    """Reads every stored record: commenters are gathered over all scrapes."""
+    return comments.comment_responders(read_posts(spark, tables_dir))

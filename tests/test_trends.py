@@ -1,6 +1,7 @@
 """Trend views on small built tables: counter growth between scrapes, the
 competitor audience trend, the best format per posting hour, link domains
-per brand and caption topics per month."""
+per brand, caption topics per month, hashtags by audience band and the
+most frequent commenters."""
 
 from __future__ import annotations
 
@@ -8,9 +9,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from feedlens.operators import captions, mining, timing, trends
+from feedlens.operators import captions, comments, hashtags, mining, timing, trends
 from feedlens.operators.current import current_post_measures, unique_hits
-from tests.helpers import BASE_TIME, hits_df, post, posts_df
+from tests.helpers import BASE_TIME, comment, hits_df, post, posts_df
 
 
 def test_counter_growth_first_to_latest_scrape(spark):
@@ -119,3 +120,30 @@ def test_caption_topic_trend_shares(spark):
     assert got[("2024-02-01", "photo")] == (1, 1, 100.0)
     assert got[("2024-02-01", "promo")] == (0, 1, 0.0)
     assert len(got) == 10
+
+
+def test_audience_band_boundaries(spark):
+    df = spark.createDataFrame([(v,) for v in [None, 0, -5, 1, 9999, 10000, 99999, 100000, 999999, 1000000]], "f long")
+    got = [r[0] for r in df.select(hashtags.audience_band("f")).collect()]
+    assert got == ["unknown", "unknown", "unknown", "nano", "nano", "micro", "micro", "mid", "mid", "macro"]
+
+
+def test_hashtag_reach_by_band_without_profile(spark):
+    rows = [post(1, hashtags=["a", "a"], likesCount=10), post(2, hashtags=["a"], likesCount=40, ownerUsername="big")]
+    profiles = spark.createDataFrame([("big", 2_000_000)], "username string, followers long")
+    got = {(r["hashtag"], r["audience_band"]): (r["accounts"], r["uses"], r["avg_engagement"])
+           for r in hashtags.hashtag_reach_by_account_size(current_post_measures(posts_df(spark, rows)), profiles).collect()}
+    assert got == {("a", "unknown"): (1, 2, 10.0), ("a", "macro"): (1, 1, 40.0)}
+
+
+def test_comment_responders_count_posts_once(spark):
+    later = BASE_TIME + dt.timedelta(days=1)
+    rows = [
+        post(1, latestComments=[comment("c1", "hi", owner="fan"), comment("c2", "thanks", owner="acme")]),
+        # The same comment seen again by a later scrape of the same post.
+        post(1, export_id=2, scraped_at=later, latestComments=[comment("c1", "hi", owner="fan")]),
+        post(2, latestComments=[comment("c3", "wow", owner="fan"), comment("c4", "ok", owner=""),
+                                comment("c5", "?", owner=None), comment("c6", "a", owner="other")]),
+    ]
+    got = [(r["rank"], r["commenter"], r["posts"]) for r in comments.comment_responders(posts_df(spark, rows)).orderBy("rank").collect()]
+    assert got == [(1, "fan", 2), (2, "other", 1)]
