@@ -107,6 +107,37 @@ def caption_topic_trend(cur: DataFrame, rules=CAPTION_TOPIC_RULES) -> DataFrame:
     )
 
 
+def caption_key(caption: F.Column | str = "caption") -> F.Column:
+    """A caption compared loosely: lower-cased, every whitespace run made one
+    space, no leading or trailing space."""
+    c = F.col(caption) if isinstance(caption, str) else caption
+    return F.trim(F.regexp_replace(F.lower(c), r"\s+", " "))
+
+
+def repost_detection(cur: DataFrame) -> DataFrame:
+    """Captions posted by more than one account, compared by `caption_key`
+    (empty captions left out): accounts and posts carrying it, and the first
+    post (earliest post time, posts without a time last, then id) with its
+    account. Posts are first reduced per (caption, account), so a caption
+    shared by a huge number of posts is combined map-side."""
+    first = F.struct(
+        F.col("post_time").isNull().alias("no_time"), F.col("post_time").alias("t"),
+        F.col("id").alias("id"), F.col("account").alias("account"),
+    )
+    keyed = cur.select("account", "id", "post_time", caption_key("caption").alias("caption_key")).filter(
+        F.col("caption_key") != ""
+    )
+    per_account = keyed.groupBy("caption_key", "account").agg(F.count(F.lit(1)).alias("posts"), F.min(first).alias("first"))
+    shared = per_account.groupBy("caption_key").agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("posts").alias("posts"), F.min("first").alias("first")
+    ).filter(F.col("accounts") > 1)
+    return shared.select(
+        "caption_key", "accounts", "posts",
+        F.col("first.account").alias("first_account"), F.col("first.id").alias("first_post_id"),
+        F.col("first.t").alias("first_post_time"),
+    )
+
+
 _WITH = "WITH " + CURRENT_POSTS_SQL
 
 CAPTION_LENGTH_STATS_SQL = _WITH + """
@@ -167,3 +198,14 @@ f AS (SELECT account, CAST(date_trunc('month', date) AS DATE) AS month,
 FROM f GROUP BY account, month"""
     for label, _ in CAPTION_TOPIC_RULES
 )
+
+REPOST_DETECTION_SQL = _WITH + r""",
+k AS (SELECT account, id, post_time, trim(regexp_replace(lower(caption), '\s+', ' ', 'g')) AS caption_key FROM cp),
+f AS (SELECT * FROM k WHERE caption_key <> ''
+      QUALIFY row_number() OVER (PARTITION BY caption_key ORDER BY post_time IS NULL, post_time, id, account) = 1)
+SELECT k.caption_key, count(DISTINCT k.account) AS accounts, count(*) AS posts,
+       any_value(f.account) AS first_account, any_value(f.id) AS first_post_id, any_value(f.post_time) AS first_post_time
+FROM k JOIN f USING (caption_key)
+WHERE k.caption_key <> ''
+GROUP BY k.caption_key
+HAVING count(DISTINCT k.account) > 1"""

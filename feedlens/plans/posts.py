@@ -155,6 +155,11 @@ def hashtag_reach_by_account_size(spark, tables_dir):
     return hashtags.hashtag_reach_by_account_size(_cur(spark, tables_dir), read_accounts(spark, tables_dir))
 
 
+@job
+def repost_detection(spark, tables_dir):
+    return captions.repost_detection(_cur(spark, tables_dir))
+
+
 @job
 def hashtag_stats(spark, tables_dir):
     return hashtags.hashtag_stats(_cur(spark, tables_dir))

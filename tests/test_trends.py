@@ -1,7 +1,7 @@
 """Trend views on small built tables: counter growth between scrapes, the
 competitor audience trend, the best format per posting hour, link domains
-per brand, caption topics per month, hashtags by audience band and the
-most frequent commenters."""
+per brand, caption topics per month, hashtags by audience band, the most
+frequent commenters and reused captions."""
 
 from __future__ import annotations
 
@@ -147,3 +147,20 @@ def test_comment_responders_count_posts_once(spark):
     ]
     got = [(r["rank"], r["commenter"], r["posts"]) for r in comments.comment_responders(posts_df(spark, rows)).orderBy("rank").collect()]
     assert got == [(1, "fan", 2), (2, "other", 1)]
+
+
+def test_repost_detection_folds_case_and_whitespace(spark):
+    rows = [
+        post(1, caption="  Big\tSale\n today ", ownerUsername="a", timestamp="2024-01-05T09:00:00Z"),
+        post(2, caption="big sale today", ownerUsername="b", timestamp="2024-01-04T09:00:00Z"),
+        post(3, caption="BIG SALE TODAY", ownerUsername="b", timestamp=None),
+        post(4, caption="only mine", ownerUsername="a"),
+        post(5, caption="only mine", ownerUsername="a"),
+        post(6, caption=" \n", ownerUsername="a"),
+        post(7, caption=" \n", ownerUsername="c"),
+        post(8, caption=None, ownerUsername="c"),
+    ]
+    got = [r.asDict() for r in captions.repost_detection(current_post_measures(posts_df(spark, rows))).collect()]
+    assert len(got) == 1
+    assert got[0]["caption_key"] == "big sale today"
+    assert (got[0]["accounts"], got[0]["posts"], got[0]["first_account"], got[0]["first_post_id"]) == (2, 3, "b", "p2")
