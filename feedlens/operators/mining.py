@@ -58,31 +58,47 @@ def hit_facts(hits: DataFrame) -> DataFrame:
     ).drop("_low", "_fm")
 
 
-def source_profiles(hits: DataFrame) -> DataFrame:
-    """One numbered profile per hit. Numbering per brand (by fetch time,
-    search and rank) is distributed, so a dominant brand is not gathered
-    into one task."""
-    facts = hit_facts(hits).withColumn(
-        "snippet", F.concat(F.substring("text", 1, SNIPPET_CHARS), F.lit("..."))
-    )
+PROFILE_COLUMNS = [
+    "brand", "result_id", "query_id", "pos", "fetched_at", "url", "snippet", "instagram", "telegram", "followers",
+    "influencers", "content_types", "key_themes", "ugc_mentions", "promo_mechanics",
+]
+
+
+def profile_facts(hits: DataFrame) -> DataFrame:
+    """Every mined fact of each hit and its snippet, without the long text:
+    the narrow table that profiles and brand roll-ups can all be built from."""
+    facts = hit_facts(hits).withColumn("snippet", F.concat(F.substring("text", 1, SNIPPET_CHARS), F.lit("...")))
+    return facts.select(*PROFILE_COLUMNS)
+
+
+def number_profiles(facts: DataFrame) -> DataFrame:
+    """Number the hits of each brand from 1 (by fetch time, search and rank).
+    The numbering is distributed, so a dominant brand is not gathered into
+    one task."""
     numbered = number_rows(
         facts, ["brand"], [F.col("fetched_at").asc(), F.col("query_id").asc(), F.col("pos").asc()], "source_no"
     )
     return numbered.select(
+        "brand", "source_no", "result_id", "url", "snippet", "instagram", "telegram", "followers", "influencers",
+        "content_types", "key_themes", "ugc_mentions", "promo_mechanics",
+    )
+
+
+def source_profiles(hits: DataFrame) -> DataFrame:
+    """One numbered profile per hit."""
+    return number_profiles(profile_facts(hits))
+
+
+def handles_of(facts: DataFrame) -> DataFrame:
+    """Distinct non-empty (brand, platform, handle) from mined facts."""
+    handles = facts.select(
         "brand",
-        "source_no",
-        "result_id",
-        "url",
-        "snippet",
-        "instagram",
-        "telegram",
-        "followers",
-        "influencers",
-        "content_types",
-        "key_themes",
-        "ugc_mentions",
-        "promo_mechanics",
+        F.inline(F.array(
+            F.struct(F.lit("instagram").alias("platform"), F.col("instagram").alias("handle")),
+            F.struct(F.lit("telegram").alias("platform"), F.col("telegram").alias("handle")),
+        )),
     )
+    return handles.filter(F.col("handle") != "").distinct()
 
 
 def brand_handles(hits: DataFrame) -> DataFrame:
@@ -107,10 +123,6 @@ def brand_themes(hits: DataFrame) -> DataFrame:
     return hits.select("brand", F.explode(theme_tags("text")).alias("theme")).distinct()
 
 
-def ugc_flag_col() -> F.Column:
-    return ugc_flag("text")
-
-
 def brand_ugc_count(hits: DataFrame) -> DataFrame:
     return hits.groupBy("brand").agg(F.count_if(ugc_flag("text")).alias("ugc_sources"))
 

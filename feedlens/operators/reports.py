@@ -216,8 +216,13 @@ def account_reports(cur: DataFrame, accounts: DataFrame, posts: DataFrame, gener
 
 def brand_report_parts(hits: DataFrame, brands: DataFrame, generated_at: str,
                        blocks_per_part: int = BLOCKS_PER_PART, handles_per_part: int = HANDLES_PER_PART) -> DataFrame:
-    """(brand, part, report) in part order; see the module docstring."""
-    profiles = mining.source_profiles(hits)
+    """(brand, part, report) in part order; see the module docstring.
+
+    The long hit texts are mined once: the narrow per-hit facts are
+    checkpointed and the source blocks, roll-ups and handle lists are all
+    built from that copy."""
+    facts = mining.profile_facts(hits).checkpoint(eager=True)
+    profiles = mining.number_profiles(facts)
     block = F.concat_ws(
         "\n",
         F.concat(F.lit("### Source "), F.col("source_no").cast("string")),
@@ -241,7 +246,7 @@ def brand_report_parts(hits: DataFrame, brands: DataFrame, generated_at: str,
         .alias("report")
     )
 
-    counts = hits.groupBy("brand").agg(F.count(F.lit(1)).alias("hits"), F.count_if(mining.ugc_flag_col()).alias("ugc"))
+    counts = facts.groupBy("brand").agg(F.count(F.lit(1)).alias("hits"), F.count_if("ugc_mentions").alias("ugc"))
     info = counts.join(brands.select("brand", "parent_company", "country", "category", "instagram_handle"), "brand", "left")
     header = info.select(
         "brand",
@@ -271,8 +276,10 @@ def brand_report_parts(hits: DataFrame, brands: DataFrame, generated_at: str,
     summary_part = F.ceil(F.col("hits") / blocks_per_part).cast("int") + 1
     rollup = (
         info.select("brand", "hits", "ugc")
-        .join(labels(mining.brand_content_types(hits), "content_type", "- Content types: "), "brand", "left")
-        .join(labels(mining.brand_themes(hits), "theme", "- Themes: "), "brand", "left")
+        .join(labels(facts.select("brand", F.explode("content_types").alias("content_type")).distinct(),
+                     "content_type", "- Content types: "), "brand", "left")
+        .join(labels(facts.select("brand", F.explode("key_themes").alias("theme")).distinct(),
+                     "theme", "- Themes: "), "brand", "left")
     )
     last = rollup.select(
         "brand",
@@ -287,7 +294,7 @@ def brand_report_parts(hits: DataFrame, brands: DataFrame, generated_at: str,
         ).alias("report"),
     )
     handles = number_rows(
-        mining.brand_handles(hits), ["brand"], [F.col("platform").asc(), F.col("handle").asc()], "handle_no"
+        mining.handles_of(facts), ["brand"], [F.col("platform").asc(), F.col("handle").asc()], "handle_no"
     )
     handle_part = F.floor((F.col("handle_no") - 1) / handles_per_part).cast("int") + 1
     handle_lines = (

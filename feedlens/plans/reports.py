@@ -30,7 +30,10 @@ def account_analysis_report(spark: SparkSession, tables_dir: str, generated_at:
 
 @job
 def brand_competitor_report(spark: SparkSession, tables_dir: str, generated_at: str | None = None) -> DataFrame:
-    """(brand, part, report); the parts in order form each brand's report."""
+    """(brand, part, report); the parts in order form each brand's report.
+    The mined facts of the hits are checkpointed to the shared checkpoint
+    folder once and every part reads that copy."""
+    ensure_checkpoint_dir(spark)
     hits = unique_hits(read_search_results(spark, tables_dir))
     return brand_report_parts(hits, read_brands(spark, tables_dir), generated_at or _now())
 
