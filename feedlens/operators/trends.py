@@ -1,7 +1,8 @@
 """Trend views built on the core analytics: hashtag use by month, brand
 share of voice per market, long gaps between an account's posts, audience
-figures stated about competitors over time, and how a post's counters grow
-between the scrapes that see it."""
+figures stated about competitors over time, how a post's counters grow
+between the scrapes that see it, and the content gap between what is said
+about competitors and what the tracked accounts post."""
 
 from __future__ import annotations
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import utc_date
-from feedlens.functions.text import follower_match, followers_from_match
+from feedlens.functions.text import CONTENT_FORMAT_RULES, THEME_RULES, contains_any, follower_match, followers_from_match
 from feedlens.functions.time import MICROS_PER_DAY
 from feedlens.operators.current import CURRENT_POSTS_SQL, UNIQUE_HITS_SQL
 from feedlens.operators.mining import FOLLOWER_COUNT_SQL_EXPR
@@ -113,6 +114,50 @@ def counter_growth(posts: DataFrame) -> DataFrame:
     )
 
 
+# The labels compared by the content gap: content formats, then themes.
+GAP_RULES = [("content_type", label, kws) for label, kws in CONTENT_FORMAT_RULES] + [
+    ("theme", label, kws) for label, kws in THEME_RULES
+]
+
+
+def _label_flags(low: str) -> list[F.Column]:
+    return [contains_any(low, kws, lowered=True).alias(f"_g{i}") for i, (_, _, kws) in enumerate(GAP_RULES)]
+
+
+def _label_rows(count_col: str) -> F.Column:
+    return F.array(*[
+        F.struct(F.lit(kind).alias("label_kind"), F.lit(label).alias("label"), F.col(f"n{i}").alias(count_col))
+        for i, (kind, label, _) in enumerate(GAP_RULES)
+    ])
+
+
+def competitor_content_gap(hits: DataFrame, cur: DataFrame) -> DataFrame:
+    """Per brand and content-format or theme label: the brand's hits, how
+    many mention the label and their share in percent, beside the share of
+    all current posts whose caption carries the same label; `gap_pct` is the
+    difference (positive: discussed around the competitor more than posted
+    by the tracked accounts). Each side is one aggregation with a column per
+    label; the post side is a single row, so the join is one row per label."""
+    hit_low = hits.select("brand", F.lower("text").alias("_low"))
+    per_brand = hit_low.select("brand", *_label_flags("_low")).groupBy("brand").agg(
+        F.count(F.lit(1)).alias("brand_hits"), *[F.count_if(f"_g{i}").alias(f"n{i}") for i in range(len(GAP_RULES))]
+    )
+    brand_rows = per_brand.select("brand", "brand_hits", F.inline(_label_rows("hits_with_label")))
+    post_low = cur.select(F.lower(F.coalesce(F.col("caption"), F.lit(""))).alias("_low"))
+    overall = post_low.select(*_label_flags("_low")).agg(
+        F.count(F.lit(1)).alias("posts"), *[F.count_if(f"_g{i}").alias(f"n{i}") for i in range(len(GAP_RULES))]
+    )
+    post_rows = overall.select("posts", F.inline(_label_rows("posts_with_label")))
+    post_share = F.when(F.col("posts") > 0, F.col("posts_with_label") / F.col("posts") * 100)
+    joined = brand_rows.join(post_rows.select("label_kind", "label", post_share.alias("post_share_pct")),
+                             ["label_kind", "label"], "left")
+    brand_share = F.col("hits_with_label") / F.col("brand_hits") * 100
+    return joined.select(
+        "brand", "label_kind", "label", "brand_hits", "hits_with_label", brand_share.alias("brand_share_pct"),
+        "post_share_pct", (brand_share - F.col("post_share_pct")).alias("gap_pct"),
+    )
+
+
 def posting_gaps(cur: DataFrame, min_days: float = GAP_DAYS) -> DataFrame:
     """Per account, every silence between consecutive posts (by post time,
     then id) longer than `min_days`: its start and end and its length in
@@ -184,3 +229,30 @@ p AS (
 SELECT account, count(*) AS rescraped_posts, avg(likes_gain) AS avg_likes_gain, avg(comments_gain) AS avg_comments_gain,
        avg(likes_gain + comments_gain) AS avg_engagement_gain, avg(days) AS avg_days_between_scrapes
 FROM p GROUP BY account"""
+
+_GAP_CASES = ",\n".join(
+    "  ({has}) AS g{i}".format(i=i, has=" OR ".join(f"contains(low, '{kw.lower()}')" for kw in kws))
+    for i, (_, _, kws) in enumerate(GAP_RULES)
+)
+_GAP_LABELS = " UNION ALL ".join(f"SELECT {i} AS i, '{kind}' AS label_kind, '{label}' AS label"
+                                 for i, (kind, label, _) in enumerate(GAP_RULES))
+_GAP_PICK = " ".join(f"WHEN {i} THEN g{i}" for i in range(len(GAP_RULES)))
+COMPETITOR_CONTENT_GAP_SQL = "WITH " + UNIQUE_HITS_SQL + ", " + CURRENT_POSTS_SQL + f""",
+h AS (SELECT brand,
+{_GAP_CASES}
+      FROM (SELECT brand, lower(text) AS low FROM hits)),
+p AS (SELECT
+{_GAP_CASES}
+      FROM (SELECT lower(coalesce(caption, '')) AS low FROM cp)),
+labels AS ({_GAP_LABELS}),
+b AS (SELECT h.brand, l.label_kind, l.label, count(*) AS brand_hits,
+             count(*) FILTER (WHERE CASE l.i {_GAP_PICK} END) AS hits_with_label
+      FROM h, labels l GROUP BY ALL),
+ps AS (SELECT l.label_kind, l.label,
+              CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE CASE l.i {_GAP_PICK} END) / count(*) * 100 END
+                AS post_share_pct
+       FROM p, labels l GROUP BY ALL)
+SELECT b.brand, b.label_kind, b.label, b.brand_hits, b.hits_with_label,
+       b.hits_with_label / b.brand_hits * 100 AS brand_share_pct, ps.post_share_pct,
+       b.hits_with_label / b.brand_hits * 100 - ps.post_share_pct AS gap_pct
+FROM b LEFT JOIN ps USING (label_kind, label)"""

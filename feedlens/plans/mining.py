@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from feedlens.operators import mining, trends
-from feedlens.operators.current import unique_hits
-from feedlens.sources import read_brands, read_search_results
+from feedlens.operators.current import current_post_measures, unique_hits
+from feedlens.sources import read_brands, read_posts, read_search_results
 from feedlens.session import job
 
 
@@ -107,3 +107,9 @@ def competitor_audience_trend(spark, tables_dir):
 @job
 def brand_source_domains(spark, tables_dir):
     return mining.brand_source_domains(_hits(spark, tables_dir))
+
+
+@job
+def competitor_content_gap(spark, tables_dir):
+    """Search hits about each brand against the current posts of all tracked accounts."""
+    return trends.competitor_content_gap(_hits(spark, tables_dir), current_post_measures(read_posts(spark, tables_dir)))

@@ -1,7 +1,7 @@
 """Trend views on small built tables: counter growth between scrapes, the
 competitor audience trend, the best format per posting hour, link domains
 per brand, caption topics per month, hashtags by audience band, the most
-frequent commenters and reused captions."""
+frequent commenters, reused captions and the competitor content gap."""
 
 from __future__ import annotations
 
@@ -164,3 +164,24 @@ def test_repost_detection_folds_case_and_whitespace(spark):
     assert len(got) == 1
     assert got[0]["caption_key"] == "big sale today"
     assert (got[0]["accounts"], got[0]["posts"], got[0]["first_account"], got[0]["first_post_id"]) == (2, 3, "b", "p2")
+
+
+def test_competitor_content_gap(spark):
+    # Made-up snippets: two hits for one brand, one mentions video and a recipe.
+    hits = unique_hits(hits_df(spark, ["Новое ВИДЕО с рецептом", "nothing"]))
+    posts = current_post_measures(posts_df(spark, [post(1, caption="my reel"), post(2, caption=None),
+                                                  post(3, caption="x"), post(4, caption="cook")]))
+    got = {r["label"]: r.asDict() for r in trends.competitor_content_gap(hits, posts).collect()}
+    assert len(got) == 6
+    video = got["Видео контент"]
+    assert (video["brand_hits"], video["hits_with_label"], video["brand_share_pct"], video["post_share_pct"]) == (2, 1, 50.0, 25.0)
+    assert video["gap_pct"] == 25.0
+    assert got["Рецепты"]["gap_pct"] == 25.0
+    assert got["Инфографика"]["hits_with_label"] == 0 and got["Инфографика"]["gap_pct"] == 0.0
+
+
+def test_competitor_content_gap_without_posts(spark):
+    hits = unique_hits(hits_df(spark, ["video"]))
+    empty = current_post_measures(posts_df(spark, []))
+    got = trends.competitor_content_gap(hits, empty).collect()
+    assert all(r["post_share_pct"] is None and r["gap_pct"] is None for r in got) and len(got) == 6
