@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.current import CURRENT_POSTS_SQL
+from feedlens.operators.hashtags import audience_band
 from feedlens.operators.ranking import number_rows
 from feedlens.operators.timing import elapsed_days
 
@@ -43,6 +44,30 @@ def posts_without_profile(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     return counts.join(profiles, on="account", how="left_anti").select("account", "posts", "records")
 
 
+def account_benchmark_peers(cur: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account with a profile and a positive audience: its engagement
+    rate (mean engagement per post as a percentage of followers, unrounded)
+    beside the mean rate of its peers, the accounts of the same audience band
+    and category (a missing category is its own group), and the difference.
+    Peer means are a grouped aggregate joined back on (band, category), so a
+    large peer group is never gathered into one task."""
+    per_account = cur.groupBy("account").agg(F.avg("engagement").alias("_eng"))
+    profiles = accounts.filter(F.col("followers") > 0).select(
+        F.col("username").alias("account"), "followers", F.coalesce(F.col("category"), F.lit("unknown")).alias("category")
+    )
+    rated = per_account.join(profiles, "account").select(
+        "account", audience_band("followers").alias("audience_band"), "category",
+        (F.col("_eng") / F.col("followers") * 100).alias("engagement_rate"),
+    )
+    peers = rated.groupBy("audience_band", "category").agg(
+        F.count(F.lit(1)).alias("peer_accounts"), F.avg("engagement_rate").alias("peer_avg_rate")
+    )
+    return rated.join(peers, ["audience_band", "category"]).select(
+        "account", "audience_band", "category", "engagement_rate", "peer_accounts", "peer_avg_rate",
+        (F.col("engagement_rate") - F.col("peer_avg_rate")).alias("rate_vs_peers"),
+    )
+
+
 def cross_account_scorecard(cur: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accounts with a known positive audience ranked by engagement rate,
     beside posting cadence and comment coverage (all unrounded)."""
@@ -94,3 +119,20 @@ j AS (
          CASE WHEN coalesce(days, 0) = 0 THEN 0.0 ELSE timed / (days / 7) END AS posts_per_week, s.comment_rate
   FROM s JOIN accounts a ON a.username = s.account WHERE a.followers > 0)
 SELECT *, CAST(row_number() OVER (ORDER BY engagement_rate DESC NULLS LAST, account ASC) AS INTEGER) AS rank FROM j"""
+
+ACCOUNT_BENCHMARK_PEERS_SQL = "WITH " + CURRENT_POSTS_SQL + """,
+r AS (
+  SELECT c.account,
+         CASE WHEN a.followers >= 1000000 THEN 'macro' WHEN a.followers >= 100000 THEN 'mid'
+              WHEN a.followers >= 10000 THEN 'micro' WHEN a.followers >= 1 THEN 'nano' ELSE 'unknown' END AS audience_band,
+         coalesce(a.category, 'unknown') AS category,
+         avg(c.engagement) / a.followers * 100 AS engagement_rate
+  FROM cp c JOIN accounts a ON a.username = c.account
+  WHERE a.followers > 0
+  GROUP BY c.account, a.followers, a.category
+)
+SELECT account, audience_band, category, engagement_rate,
+       count(*) OVER (PARTITION BY audience_band, category) AS peer_accounts,
+       avg(engagement_rate) OVER (PARTITION BY audience_band, category) AS peer_avg_rate,
+       engagement_rate - avg(engagement_rate) OVER (PARTITION BY audience_band, category) AS rate_vs_peers
+FROM r"""

@@ -158,6 +158,19 @@ def competitor_content_gap(hits: DataFrame, cur: DataFrame) -> DataFrame:
     )
 
 
+def format_mix_trend(cur: DataFrame) -> DataFrame:
+    """Per account, UTC month of posting and content type: posts and their
+    share in percent of the month's posts (posts without a type count in the
+    month's total but get no row). The share window runs over the
+    aggregated rows: a handful of types per account and month."""
+    month = F.trunc(utc_date("post_time"), "month")
+    per_type = cur.filter(F.col("post_time").isNotNull()).groupBy("account", month.alias("month"), "type").agg(
+        F.count(F.lit(1)).alias("posts")
+    )
+    total = F.sum("posts").over(Window.partitionBy("account", "month"))
+    return per_type.withColumn("share_pct", F.col("posts") / total * 100).filter(F.col("type").isNotNull())
+
+
 def posting_gaps(cur: DataFrame, min_days: float = GAP_DAYS) -> DataFrame:
     """Per account, every silence between consecutive posts (by post time,
     then id) longer than `min_days`: its start and end and its length in
@@ -256,3 +269,9 @@ SELECT b.brand, b.label_kind, b.label, b.brand_hits, b.hits_with_label,
        b.hits_with_label / b.brand_hits * 100 AS brand_share_pct, ps.post_share_pct,
        b.hits_with_label / b.brand_hits * 100 - ps.post_share_pct AS gap_pct
 FROM b LEFT JOIN ps USING (label_kind, label)"""
+
+FORMAT_MIX_TREND_SQL = "WITH " + CURRENT_POSTS_SQL + """,
+t AS (SELECT account, CAST(date_trunc('month', date) AS DATE) AS month, type, count(*) AS posts
+      FROM cpt WHERE post_time IS NOT NULL GROUP BY ALL)
+SELECT account, month, type, posts, posts / sum(posts) OVER (PARTITION BY account, month) * 100 AS share_pct
+FROM t QUALIFY type IS NOT NULL"""

@@ -304,3 +304,13 @@ def counter_growth(spark, tables_dir):
 def comment_responders(spark, tables_dir):
     """Reads every stored record: commenters are gathered over all scrapes."""
     return comments.comment_responders(read_posts(spark, tables_dir))
+
+
+@job
+def format_mix_trend(spark, tables_dir):
+    return trends.format_mix_trend(_cur(spark, tables_dir))
+
+
+@job
+def account_benchmark_peers(spark, tables_dir):
+    return acc.account_benchmark_peers(_cur(spark, tables_dir), read_accounts(spark, tables_dir))

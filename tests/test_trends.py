@@ -1,7 +1,8 @@
 """Trend views on small built tables: counter growth between scrapes, the
 competitor audience trend, the best format per posting hour, link domains
 per brand, caption topics per month, hashtags by audience band, the most
-frequent commenters, reused captions and the competitor content gap."""
+frequent commenters, reused captions, the competitor content gap, the
+format mix by month and peer benchmarks."""
 
 from __future__ import annotations
 
@@ -9,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from feedlens.operators import captions, comments, hashtags, mining, timing, trends
+from feedlens.operators import accounts, captions, comments, hashtags, mining, timing, trends
 from feedlens.operators.current import current_post_measures, unique_hits
 from tests.helpers import BASE_TIME, comment, hits_df, post, posts_df
 
@@ -185,3 +186,27 @@ def test_competitor_content_gap_without_posts(spark):
     empty = current_post_measures(posts_df(spark, []))
     got = trends.competitor_content_gap(hits, empty).collect()
     assert all(r["post_share_pct"] is None and r["gap_pct"] is None for r in got) and len(got) == 6
+
+
+def test_format_mix_trend_counts_untyped_posts_in_total(spark):
+    rows = [post(1, type="Video"), post(2, type=None), post(3, type="Video"), post(4, type="Image"),
+            post(5, type="Image", timestamp="2024-02-02T00:00:00Z"), post(6, type="Video", timestamp="")]
+    got = {(str(r["month"]), r["type"]): (r["posts"], r["share_pct"])
+           for r in trends.format_mix_trend(current_post_measures(posts_df(spark, rows))).collect()}
+    assert got == {("2024-01-01", "Video"): (2, 50.0), ("2024-01-01", "Image"): (1, 25.0), ("2024-02-01", "Image"): (1, 100.0)}
+
+
+def test_account_benchmark_peers(spark):
+    rows = [post(1, ownerUsername="a", likesCount=100), post(2, ownerUsername="b", likesCount=300),
+            post(3, ownerUsername="c", likesCount=50), post(4, ownerUsername="d", likesCount=5),
+            post(5, ownerUsername="e", likesCount=7)]
+    profiles = spark.createDataFrame(
+        [("a", 1000, "food"), ("b", 2000, "food"), ("c", 50_000, "food"), ("d", 0, "food"), ("e", 100, None)],
+        "username string, followers long, category string")
+    got = {r["account"]: r.asDict() for r in
+           accounts.account_benchmark_peers(current_post_measures(posts_df(spark, rows)), profiles).collect()}
+    assert set(got) == {"a", "b", "c", "e"}
+    assert (got["a"]["engagement_rate"], got["a"]["peer_accounts"], got["a"]["peer_avg_rate"]) == (10.0, 2, 12.5)
+    assert got["b"]["rate_vs_peers"] == 2.5
+    assert (got["c"]["audience_band"], got["c"]["peer_accounts"], got["c"]["rate_vs_peers"]) == ("micro", 1, 0.0)
+    assert (got["e"]["category"], got["e"]["peer_accounts"]) == ("unknown", 1)
