@@ -115,6 +115,26 @@ def brand_handles(hits: DataFrame) -> DataFrame:
     return handles.filter(F.col("handle") != "").distinct()
 
 
+def brand_handle_overlap(hits: DataFrame) -> DataFrame:
+    """Handles (per platform, case kept) found in the hits of more than one
+    brand: how many brands and hits mention them, and the brands in name
+    order. Hits are first reduced per (platform, handle, brand), so the
+    brand list of a handle holds at most one entry per listed brand."""
+    found = hits.select(
+        "brand",
+        F.inline(F.array(
+            F.struct(F.lit("instagram").alias("platform"), instagram_handle("text").alias("handle")),
+            F.struct(F.lit("telegram").alias("platform"), telegram_handle("text").alias("handle")),
+        )),
+    ).filter(F.col("handle") != "")
+    per_brand = found.groupBy("platform", "handle", "brand").agg(F.count(F.lit(1)).alias("_hits"))
+    return per_brand.groupBy("platform", "handle").agg(
+        F.count(F.lit(1)).alias("brands"),
+        F.sum("_hits").alias("hits"),
+        F.array_join(F.array_sort(F.collect_list("brand")), ", ").alias("brand_list"),
+    ).filter(F.col("brands") > 1)
+
+
 def brand_content_types(hits: DataFrame) -> DataFrame:
     return hits.select("brand", F.explode(content_format_tags("text")).alias("content_type")).distinct()
 
@@ -279,3 +299,14 @@ d AS (SELECT brand, query_id, fetched_at,
 SELECT brand, domain, count(*) AS hits, count(DISTINCT query_id) AS searches,
        min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
 FROM d WHERE domain <> '' GROUP BY brand, domain"""
+
+BRAND_HANDLE_OVERLAP_SQL = _HITS + r""",
+f AS (
+  SELECT brand, 'instagram' AS platform, coalesce(regexp_extract(text, '(?i)(?:@|instagram\.com/)([A-Za-z0-9_.]+)', 1), '') AS handle
+  FROM hits
+  UNION ALL
+  SELECT brand, 'telegram', coalesce(regexp_extract(text, '(?i)(?:t\.me/|@)([A-Za-z0-9_]+)', 1), '') FROM hits
+),
+b AS (SELECT platform, handle, brand, count(*) AS n FROM f WHERE handle <> '' GROUP BY ALL)
+SELECT platform, handle, count(*) AS brands, sum(n) AS hits, string_agg(brand, ', ' ORDER BY brand) AS brand_list
+FROM b GROUP BY platform, handle HAVING count(*) > 1"""

@@ -113,3 +113,8 @@ def brand_source_domains(spark, tables_dir):
 def competitor_content_gap(spark, tables_dir):
     """Search hits about each brand against the current posts of all tracked accounts."""
     return trends.competitor_content_gap(_hits(spark, tables_dir), current_post_measures(read_posts(spark, tables_dir)))
+
+
+@job
+def brand_handle_overlap(spark, tables_dir):
+    return mining.brand_handle_overlap(_hits(spark, tables_dir))

@@ -2,7 +2,7 @@
 competitor audience trend, the best format per posting hour, link domains
 per brand, caption topics per month, hashtags by audience band, the most
 frequent commenters, reused captions, the competitor content gap, the
-format mix by month and peer benchmarks."""
+format mix by month, peer benchmarks and handles shared between brands."""
 
 from __future__ import annotations
 
@@ -210,3 +210,15 @@ def test_account_benchmark_peers(spark):
     assert got["b"]["rate_vs_peers"] == 2.5
     assert (got["c"]["audience_band"], got["c"]["peer_accounts"], got["c"]["rate_vs_peers"]) == ("micro", 1, 0.0)
     assert (got["e"]["category"], got["e"]["peer_accounts"]) == ("unknown", 1)
+
+
+def test_brand_handle_overlap(spark):
+    # Made-up snippets: one handle shared by two brands, one used by a single brand.
+    a = hits_df(spark, ["see @shared_fan", "@shared_fan again", "@own_a"], brand="BrandA")
+    b = hits_df(spark, ["t.me/shared_fan", "@Shared_Fan"], brand="BrandB").withColumns(
+        {"query_id": F.lit(2).cast("long"), "result_id": F.col("result_id") + 100})
+    got = {(r["platform"], r["handle"]): (r["brands"], r["hits"], r["brand_list"])
+           for r in mining.brand_handle_overlap(unique_hits(a.unionByName(b))).collect()}
+    # Handles keep their case, so BrandB's @Shared_Fan is another Instagram handle;
+    # the Telegram handle shared_fan is found by both brands ("@name" counts for both platforms).
+    assert got == {("telegram", "shared_fan"): (2, 3, "BrandA, BrandB")}
