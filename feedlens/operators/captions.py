@@ -107,6 +107,21 @@ def caption_topic_trend(cur: DataFrame, rules=CAPTION_TOPIC_RULES) -> DataFrame:
     )
 
 
+def caption_length_trend(cur: DataFrame) -> DataFrame:
+    """Per account and UTC month of posting: posts with a caption, their mean
+    length in code points (unrounded) and the share in percent of those
+    posts in each length bucket (captions of length 0 or over the last bucket
+    count in the total but in no bucket). One aggregation."""
+    timed = cur.filter(F.col("post_time").isNotNull() & F.col("caption_length").isNotNull())
+    bucket = length_bucket("caption_length")
+    n = F.count(F.lit(1))
+    shares = [(F.count_if(bucket == label) / n * 100).alias(f"{label.lower().replace(' ', '_')}_pct")
+              for label, _, _ in LENGTH_BUCKETS]
+    return timed.groupBy("account", F.trunc(utc_date("post_time"), "month").alias("month")).agg(
+        n.alias("posts"), F.avg("caption_length").alias("avg_length"), *shares
+    )
+
+
 def caption_key(caption: F.Column | str = "caption") -> F.Column:
     """A caption compared loosely: lower-cased, every whitespace run made one
     space, no leading or trailing space."""
@@ -209,3 +224,14 @@ FROM k JOIN f USING (caption_key)
 WHERE k.caption_key <> ''
 GROUP BY k.caption_key
 HAVING count(DISTINCT k.account) > 1"""
+
+CAPTION_LENGTH_TREND_SQL = _WITH + f""",
+b AS (SELECT account, CAST(date_trunc('month', date) AS DATE) AS month, caption_length,
+             {LENGTH_BUCKET_CASE_SQL} AS bucket
+      FROM cpt WHERE post_time IS NOT NULL AND caption_length IS NOT NULL)
+SELECT account, month, count(*) AS posts, avg(caption_length) AS avg_length,
+       count(*) FILTER (WHERE bucket = 'Short') / count(*) * 100 AS short_pct,
+       count(*) FILTER (WHERE bucket = 'Medium') / count(*) * 100 AS medium_pct,
+       count(*) FILTER (WHERE bucket = 'Long') / count(*) * 100 AS long_pct,
+       count(*) FILTER (WHERE bucket = 'Very Long') / count(*) * 100 AS very_long_pct
+FROM b GROUP BY account, month"""

@@ -314,3 +314,8 @@ def format_mix_trend(spark, tables_dir):
 @job
 def account_benchmark_peers(spark, tables_dir):
     return acc.account_benchmark_peers(_cur(spark, tables_dir), read_accounts(spark, tables_dir))
+
+
+@job
+def caption_length_trend(spark, tables_dir):
+    return captions.caption_length_trend(_cur(spark, tables_dir))

@@ -2,7 +2,8 @@
 competitor audience trend, the best format per posting hour, link domains
 per brand, caption topics per month, hashtags by audience band, the most
 frequent commenters, reused captions, the competitor content gap, the
-format mix by month, peer benchmarks and handles shared between brands."""
+format mix by month, peer benchmarks, handles shared between brands and
+caption length by month."""
 
 from __future__ import annotations
 
@@ -222,3 +223,13 @@ def test_brand_handle_overlap(spark):
     # Handles keep their case, so BrandB's @Shared_Fan is another Instagram handle;
     # the Telegram handle shared_fan is found by both brands ("@name" counts for both platforms).
     assert got == {("telegram", "shared_fan"): (2, 3, "BrandA, BrandB")}
+
+
+def test_caption_length_trend_buckets(spark):
+    rows = [post(1, caption="a" * 10), post(2, caption="b" * 600), post(3, caption=""), post(4, caption=None),
+            post(5, caption="c" * 6000), post(6, caption="d" * 50, timestamp=None)]
+    got = [r.asDict() for r in captions.caption_length_trend(current_post_measures(posts_df(spark, rows))).collect()]
+    assert len(got) == 1
+    r = got[0]
+    assert (r["posts"], r["avg_length"]) == (4, (10 + 600 + 0 + 6000) / 4)
+    assert (r["short_pct"], r["medium_pct"], r["long_pct"], r["very_long_pct"]) == (25.0, 25.0, 0.0, 0.0)
