@@ -38,6 +38,25 @@ def hashtag_trend(cur: DataFrame) -> DataFrame:
     return monthly.withColumn("change_in_uses", F.col("uses") - prev_uses)
 
 
+def hashtag_lifecycle(cur: DataFrame) -> DataFrame:
+    """Per account and hashtag: the first and last UTC month of use, the
+    months it was used, the months the span covers, and uses. A tag used
+    in most months of its span is a standing tag; one used in a single
+    burst is a campaign tag. Two partial aggregations: per month, then per
+    tag."""
+    month = F.trunc(utc_date("post_time"), "month")
+    occ = cur.filter(F.col("post_time").isNotNull()).select(
+        "account", month.alias("month"), F.explode("hashtags").alias("hashtag")
+    ).filter(F.col("hashtag").isNotNull())
+    monthly = occ.groupBy("account", "hashtag", "month").agg(F.count(F.lit(1)).alias("uses"))
+    tags = monthly.groupBy("account", "hashtag").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+        F.count(F.lit(1)).alias("months_used"), F.sum("uses").alias("uses"),
+    )
+    span = (F.months_between("last_month", "first_month").cast("int") + 1).alias("span_months")
+    return tags.select("account", "hashtag", "first_month", "last_month", "months_used", span, "uses")
+
+
 def brand_share_of_voice(hits: DataFrame, brands: DataFrame) -> DataFrame:
     """Per market (brand country; NULL when the brand is not listed), UTC
     month of fetch and brand: hits and the share of the market-month's hits
@@ -275,3 +294,11 @@ t AS (SELECT account, CAST(date_trunc('month', date) AS DATE) AS month, type, co
       FROM cpt WHERE post_time IS NOT NULL GROUP BY ALL)
 SELECT account, month, type, posts, posts / sum(posts) OVER (PARTITION BY account, month) * 100 AS share_pct
 FROM t QUALIFY type IS NOT NULL"""
+
+HASHTAG_LIFECYCLE_SQL = "WITH " + CURRENT_POSTS_SQL + """,
+occ AS (SELECT account, CAST(date_trunc('month', date) AS DATE) AS month, hashtags[i] AS hashtag
+        FROM cpt, range(1, coalesce(len(hashtags), 0) + 1) r(i)
+        WHERE post_time IS NOT NULL AND hashtags[i] IS NOT NULL)
+SELECT account, hashtag, min(month) AS first_month, max(month) AS last_month, count(DISTINCT month) AS months_used,
+       CAST(datediff('month', min(month), max(month)) + 1 AS INTEGER) AS span_months, count(*) AS uses
+FROM occ GROUP BY account, hashtag"""

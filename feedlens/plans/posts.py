@@ -319,3 +319,8 @@ def account_benchmark_peers(spark, tables_dir):
 @job
 def caption_length_trend(spark, tables_dir):
     return captions.caption_length_trend(_cur(spark, tables_dir))
+
+
+@job
+def hashtag_lifecycle(spark, tables_dir):
+    return trends.hashtag_lifecycle(_cur(spark, tables_dir))

@@ -2,8 +2,8 @@
 competitor audience trend, the best format per posting hour, link domains
 per brand, caption topics per month, hashtags by audience band, the most
 frequent commenters, reused captions, the competitor content gap, the
-format mix by month, peer benchmarks, handles shared between brands and
-caption length by month."""
+format mix by month, peer benchmarks, handles shared between brands,
+caption length by month and hashtag lifecycles."""
 
 from __future__ import annotations
 
@@ -233,3 +233,13 @@ def test_caption_length_trend_buckets(spark):
     r = got[0]
     assert (r["posts"], r["avg_length"]) == (4, (10 + 600 + 0 + 6000) / 4)
     assert (r["short_pct"], r["medium_pct"], r["long_pct"], r["very_long_pct"]) == (25.0, 25.0, 0.0, 0.0)
+
+
+def test_hashtag_lifecycle_span_and_months(spark):
+    rows = [post(1, hashtags=["run", "run"], timestamp="2024-01-31T23:00:00Z"),
+            post(2, hashtags=["run", None], timestamp="2024-04-01T00:00:00Z"),
+            post(3, hashtags=["once"], timestamp="2024-04-02T00:00:00+05:00"),
+            post(4, hashtags=["run"], timestamp=None)]
+    got = {r["hashtag"]: (str(r["first_month"]), str(r["last_month"]), r["months_used"], r["span_months"], r["uses"])
+           for r in trends.hashtag_lifecycle(current_post_measures(posts_df(spark, rows))).collect()}
+    assert got == {"run": ("2024-01-01", "2024-04-01", 2, 4, 3), "once": ("2024-04-01", "2024-04-01", 1, 1, 1)}
