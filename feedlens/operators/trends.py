@@ -101,6 +101,20 @@ def competitor_audience_trend(hits: DataFrame) -> DataFrame:
     )
 
 
+def brand_follower_rank(hits: DataFrame, brands: DataFrame) -> DataFrame:
+    """Per market (brand country; NULL when the brand is not listed) and
+    UTC month of fetch: the brands with an audience figure that month,
+    ranked by the largest figure stated (ties go to the brand name). Built
+    on the monthly audience trend, so the rank window sees one row per
+    brand, not one per hit."""
+    trend = competitor_audience_trend(hits).filter(F.col("max_followers").isNotNull())
+    with_market = trend.join(brands.select("brand", F.col("country").alias("market")), "brand", "left")
+    w = Window.partitionBy("market", "month").orderBy(F.col("max_followers").desc(), F.col("brand").asc())
+    return with_market.select(
+        "market", "month", F.row_number().over(w).cast("int").alias("rank"), "brand", "max_followers", "latest_followers"
+    )
+
+
 def counter_growth(posts: DataFrame) -> DataFrame:
     """Per account, over posts seen by more than one export: how many there
     are and the mean gain in likes, comments and engagement from the first
@@ -302,3 +316,10 @@ occ AS (SELECT account, CAST(date_trunc('month', date) AS DATE) AS month, hashta
 SELECT account, hashtag, min(month) AS first_month, max(month) AS last_month, count(DISTINCT month) AS months_used,
        CAST(datediff('month', min(month), max(month)) + 1 AS INTEGER) AS span_months, count(*) AS uses
 FROM occ GROUP BY account, hashtag"""
+
+BRAND_FOLLOWER_RANK_SQL = "WITH t AS (" + COMPETITOR_AUDIENCE_TREND_SQL + """)
+SELECT b.country AS market, t.month,
+       CAST(row_number() OVER (PARTITION BY b.country, t.month ORDER BY t.max_followers DESC, t.brand) AS INTEGER) AS rank,
+       t.brand, t.max_followers, t.latest_followers
+FROM t LEFT JOIN brands b ON b.brand = t.brand
+WHERE t.max_followers IS NOT NULL"""

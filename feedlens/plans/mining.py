@@ -118,3 +118,8 @@ def competitor_content_gap(spark, tables_dir):
 @job
 def brand_handle_overlap(spark, tables_dir):
     return mining.brand_handle_overlap(_hits(spark, tables_dir))
+
+
+@job
+def brand_follower_rank(spark, tables_dir):
+    return trends.brand_follower_rank(_hits(spark, tables_dir), read_brands(spark, tables_dir))

@@ -3,7 +3,7 @@ competitor audience trend, the best format per posting hour, link domains
 per brand, caption topics per month, hashtags by audience band, the most
 frequent commenters, reused captions, the competitor content gap, the
 format mix by month, peer benchmarks, handles shared between brands,
-caption length by month and hashtag lifecycles."""
+caption length by month, hashtag lifecycles and brand rank by audience."""
 
 from __future__ import annotations
 
@@ -243,3 +243,16 @@ def test_hashtag_lifecycle_span_and_months(spark):
     got = {r["hashtag"]: (str(r["first_month"]), str(r["last_month"]), r["months_used"], r["span_months"], r["uses"])
            for r in trends.hashtag_lifecycle(current_post_measures(posts_df(spark, rows))).collect()}
     assert got == {"run": ("2024-01-01", "2024-04-01", 2, 4, 3), "once": ("2024-04-01", "2024-04-01", 1, 1, 1)}
+
+
+def test_brand_follower_rank_per_market(spark):
+    # Made-up snippets: three brands in one market, one without any figure, one unlisted brand.
+    a = hits_df(spark, ["500 followers", "2K followers"], brand="A")
+    b = hits_df(spark, ["2K followers"], brand="B").withColumns({"query_id": F.lit(2).cast("long"), "result_id": F.lit(20).cast("long")})
+    c = hits_df(spark, ["nothing"], brand="C").withColumns({"query_id": F.lit(3).cast("long"), "result_id": F.lit(30).cast("long")})
+    d = hits_df(spark, ["9 followers"], brand="D").withColumns({"query_id": F.lit(4).cast("long"), "result_id": F.lit(40).cast("long")})
+    brands = spark.createDataFrame([("A", "UZ"), ("B", "UZ"), ("C", "UZ")], "brand string, country string")
+    hits = unique_hits(a.unionByName(b).unionByName(c).unionByName(d))
+    got = sorted((r["market"] or "", r["rank"], r["brand"], r["max_followers"])
+                 for r in trends.brand_follower_rank(hits, brands).collect())
+    assert got == [("", 1, "D", 9), ("UZ", 1, "A", 2000), ("UZ", 2, "B", 2000)]
