@@ -18,6 +18,10 @@ from feedlens.operators.ranking import previous_row
 
 # A silence longer than this many days is reported as a posting gap.
 GAP_DAYS = 14
+# A campaign is a run of at least this many consecutive UTC days on which the
+# account used the tag, holding at least this share of all its posts with it.
+CAMPAIGN_MIN_DAYS = 2
+CAMPAIGN_MIN_SHARE = 0.75
 
 
 def hashtag_trend(cur: DataFrame) -> DataFrame:
@@ -57,6 +61,55 @@ def hashtag_lifecycle(cur: DataFrame) -> DataFrame:
     return tags.select("account", "hashtag", "first_month", "last_month", "months_used", span, "uses")
 
 
+def campaign_detection(
+    cur: DataFrame, min_days: int = CAMPAIGN_MIN_DAYS, min_share: float = CAMPAIGN_MIN_SHARE
+) -> DataFrame:
+    """Per account and hashtag, each run of at least `min_days` consecutive
+    UTC days with a post carrying the tag, when the run holds at least
+    `min_share` of the account's posts with that tag (a tag it rarely uses
+    otherwise): start and end day, days, posts in the run and outside it,
+    the run's share, its mean engagement and the account's mean engagement
+    over all its timed posts, and their ratio.
+
+    Runs are gaps and islands over one row per (account, tag, day): days
+    minus their rank within the tag are equal inside a run. The window and
+    the run grouping share the (account, hashtag) partitioning, so the only
+    shuffles are the daily partial aggregate, the window and the join with
+    the per-account baseline; a hot account is spread over its tags and
+    each tag holds at most one row per day."""
+    timed = cur.filter(F.col("post_time").isNotNull()).select(
+        "account", "id", "engagement", "hashtags", utc_date("post_time").alias("date")
+    )
+    occ = timed.select(
+        "account", "date", "engagement", F.explode(F.array_distinct("hashtags")).alias("hashtag")
+    ).filter(F.col("hashtag").isNotNull())
+    daily = occ.groupBy("account", "hashtag", "date").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum("engagement").alias("eng_sum"),
+        F.count("engagement").alias("eng_n"),
+    )
+    w = Window.partitionBy("account", "hashtag")
+    keyed = daily.withColumns({
+        "run_key": F.date_sub("date", F.row_number().over(w.orderBy("date"))),
+        "tag_posts": F.sum("posts").over(w),
+    })
+    runs = keyed.groupBy("account", "hashtag", "run_key").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"),
+        F.count(F.lit(1)).alias("days"), F.sum("posts").alias("posts"),
+        F.max("tag_posts").alias("tag_posts"), F.sum("eng_sum").alias("eng_sum"),
+        F.sum("eng_n").alias("eng_n"),
+    )
+    share = F.col("posts") / F.col("tag_posts")
+    campaigns = runs.filter((F.col("days") >= min_days) & (share >= min_share)).select(
+        "account", "hashtag", "start_date", "end_date", "days", "posts",
+        (F.col("tag_posts") - F.col("posts")).alias("other_posts"),
+        (share * 100).alias("run_share_pct"),
+        F.when(F.col("eng_n") > 0, F.col("eng_sum") / F.col("eng_n")).alias("avg_engagement"),
+    )
+    baseline = timed.groupBy("account").agg(F.avg("engagement").alias("account_avg_engagement"))
+    lift = F.when(F.col("account_avg_engagement") > 0, F.col("avg_engagement") / F.col("account_avg_engagement"))
+    return campaigns.join(baseline, "account", "left").withColumn("engagement_lift", lift)
+
+
 def brand_share_of_voice(hits: DataFrame, brands: DataFrame) -> DataFrame:
     """Per market (brand country; NULL when the brand is not listed), UTC
     month of fetch and brand: hits and the share of the market-month's hits
@@ -323,3 +376,23 @@ SELECT b.country AS market, t.month,
        t.brand, t.max_followers, t.latest_followers
 FROM t LEFT JOIN brands b ON b.brand = t.brand
 WHERE t.max_followers IS NOT NULL"""
+
+CAMPAIGN_DETECTION_SQL = "WITH " + CURRENT_POSTS_SQL + f""",
+occ AS (SELECT DISTINCT id, account, date, engagement, hashtags[i] AS hashtag
+        FROM cpt, range(1, coalesce(len(hashtags), 0) + 1) r(i)
+        WHERE post_time IS NOT NULL AND hashtags[i] IS NOT NULL),
+d AS (SELECT account, hashtag, date, count(*) AS posts, sum(engagement) AS eng_sum, count(engagement) AS eng_n
+      FROM occ GROUP BY ALL),
+k AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY account, hashtag ORDER BY date) AS INTEGER) AS run_key,
+             sum(posts) OVER (PARTITION BY account, hashtag) AS tag_posts
+      FROM d),
+r AS (SELECT account, hashtag, min(date) AS start_date, max(date) AS end_date, count(*) AS days,
+             sum(posts) AS posts, max(tag_posts) AS tag_posts,
+             CASE WHEN sum(eng_n) > 0 THEN sum(eng_sum) / sum(eng_n) END AS avg_engagement
+      FROM k GROUP BY account, hashtag, run_key),
+b AS (SELECT account, avg(engagement) AS account_avg_engagement FROM cpt WHERE post_time IS NOT NULL GROUP BY account)
+SELECT r.account, r.hashtag, r.start_date, r.end_date, r.days, r.posts, r.tag_posts - r.posts AS other_posts,
+       r.posts / r.tag_posts * 100 AS run_share_pct, r.avg_engagement, b.account_avg_engagement,
+       CASE WHEN b.account_avg_engagement > 0 THEN r.avg_engagement / b.account_avg_engagement END AS engagement_lift
+FROM r LEFT JOIN b USING (account)
+WHERE r.days >= {CAMPAIGN_MIN_DAYS} AND r.posts / r.tag_posts >= {CAMPAIGN_MIN_SHARE}"""

@@ -324,3 +324,8 @@ def caption_length_trend(spark, tables_dir):
 @job
 def hashtag_lifecycle(spark, tables_dir):
     return trends.hashtag_lifecycle(_cur(spark, tables_dir))
+
+
+@job
+def campaign_detection(spark, tables_dir):
+    return trends.campaign_detection(_cur(spark, tables_dir))

@@ -3,7 +3,8 @@ competitor audience trend, the best format per posting hour, link domains
 per brand, caption topics per month, hashtags by audience band, the most
 frequent commenters, reused captions, the competitor content gap, the
 format mix by month, peer benchmarks, handles shared between brands,
-caption length by month, hashtag lifecycles and brand rank by audience."""
+caption length by month, hashtag lifecycles, brand rank by audience and
+hashtag campaigns."""
 
 from __future__ import annotations
 
@@ -256,3 +257,36 @@ def test_brand_follower_rank_per_market(spark):
     got = sorted((r["market"] or "", r["rank"], r["brand"], r["max_followers"])
                  for r in trends.brand_follower_rank(hits, brands).collect())
     assert got == [("", 1, "D", 9), ("UZ", 1, "A", 2000), ("UZ", 2, "B", 2000)]
+
+
+def test_campaign_detection_runs_share_and_lift(spark):
+    rows = [
+        # "sale": three consecutive UTC days (one post given in +05:00), then one post much later.
+        post(1, hashtags=["sale", "sale"], timestamp="2024-03-01T23:30:00Z", likesCount=30),
+        post(2, hashtags=["sale", None], timestamp="2024-03-03T02:00:00+05:00", commentsCount=None),
+        post(3, hashtags=["sale"], timestamp="2024-03-03T10:00:00Z"),
+        post(3, hashtags=["sale"], timestamp="2024-03-03T10:00:00Z"),
+        post(4, hashtags=["sale"], timestamp="2024-05-10T00:00:00Z", likesCount=0),
+        post(9, hashtags=["sale"], timestamp=None),
+        # "daily": a two-day run holding only half of the tag's posts.
+        post(5, hashtags=["daily"], timestamp="2024-03-01T00:00:00Z"),
+        post(6, hashtags=["daily"], timestamp="2024-03-02T00:00:00Z"),
+        post(7, hashtags=["daily"], timestamp="2024-04-01T00:00:00Z"),
+        post(8, hashtags=["daily"], timestamp="2024-04-05T00:00:00Z"),
+        # "solo": two posts on one day is not a run of days.
+        post(10, hashtags=["solo"], timestamp="2024-06-01T08:00:00Z"),
+        post(11, hashtags=["solo"], timestamp="2024-06-01T09:00:00Z"),
+        # Another account whose posts have no engagement at all.
+        post(13, ownerUsername="other", hashtags=["sale"], timestamp="2024-03-05T00:00:00Z", likesCount=0),
+        post(14, ownerUsername="other", hashtags=["sale"], timestamp="2024-03-06T00:00:00Z", likesCount=0),
+    ]
+    got = sorted(
+        (r["account"], r["hashtag"], str(r["start_date"]), str(r["end_date"]), r["days"], r["posts"],
+         r["other_posts"], r["run_share_pct"], r["avg_engagement"], round(r["account_avg_engagement"], 9),
+         None if r["engagement_lift"] is None else round(r["engagement_lift"], 9))
+        for r in trends.campaign_detection(current_post_measures(posts_df(spark, rows))).collect()
+    )
+    assert got == [
+        ("acme", "sale", "2024-03-01", "2024-03-03", 3, 3, 1, 75.0, 20.0, round(100 / 9, 9), 1.8),
+        ("other", "sale", "2024-03-05", "2024-03-06", 2, 2, 0, 100.0, 0.0, 0.0, None),
+    ]
