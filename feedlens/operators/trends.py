@@ -72,23 +72,23 @@ def campaign_detection(
     over all its timed posts, and their ratio.
 
     Runs are gaps and islands over one row per (account, tag, day): days
-    minus their rank within the tag are equal inside a run. The window and
-    the run grouping share the (account, hashtag) partitioning, so the only
-    shuffles are the daily partial aggregate, the window and the join with
-    the per-account baseline; a hot account is spread over its tags and
-    each tag holds at most one row per day."""
-    timed = cur.filter(F.col("post_time").isNotNull()).select(
-        "account", "id", "engagement", "hashtags", utc_date("post_time").alias("date")
+    minus their rank within the tag are equal inside a run. Every post also
+    yields one row with a NULL tag, so the daily aggregate carries the
+    account baseline too and the current posts are deduplicated and
+    shuffled once. The window and the run grouping share the (account,
+    hashtag) partitioning; a hot account is spread over its tags and each
+    tag holds at most one row per day."""
+    tags = F.array_distinct(F.filter(F.coalesce("hashtags", F.array()), lambda t: t.isNotNull()))
+    occ = cur.filter(F.col("post_time").isNotNull()).select(
+        "account", utc_date("post_time").alias("date"), "engagement",
+        F.explode(F.concat(F.array(F.lit(None).cast("string")), tags)).alias("hashtag"),
     )
-    occ = timed.select(
-        "account", "date", "engagement", F.explode(F.array_distinct("hashtags")).alias("hashtag")
-    ).filter(F.col("hashtag").isNotNull())
     daily = occ.groupBy("account", "hashtag", "date").agg(
         F.count(F.lit(1)).alias("posts"), F.sum("engagement").alias("eng_sum"),
         F.count("engagement").alias("eng_n"),
     )
     w = Window.partitionBy("account", "hashtag")
-    keyed = daily.withColumns({
+    keyed = daily.filter(F.col("hashtag").isNotNull()).withColumns({
         "run_key": F.date_sub("date", F.row_number().over(w.orderBy("date"))),
         "tag_posts": F.sum("posts").over(w),
     })
@@ -105,7 +105,9 @@ def campaign_detection(
         (share * 100).alias("run_share_pct"),
         F.when(F.col("eng_n") > 0, F.col("eng_sum") / F.col("eng_n")).alias("avg_engagement"),
     )
-    baseline = timed.groupBy("account").agg(F.avg("engagement").alias("account_avg_engagement"))
+    baseline = daily.filter(F.col("hashtag").isNull()).groupBy("account").agg(
+        F.when(F.sum("eng_n") > 0, F.sum("eng_sum") / F.sum("eng_n")).alias("account_avg_engagement")
+    )
     lift = F.when(F.col("account_avg_engagement") > 0, F.col("avg_engagement") / F.col("account_avg_engagement"))
     return campaigns.join(baseline, "account", "left").withColumn("engagement_lift", lift)
 
