@@ -28,6 +28,32 @@ def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, r
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
+def global_index(df: DataFrame, order: Sequence[Column], out_col: str = "row_index") -> tuple[DataFrame, int]:
+    """`df` with a gapless 0-based row index under `order`, and the number of
+    rows. Rows are range-partitioned, sorted and checkpointed once; each
+    partition's rows keep their position and add the count of the partitions
+    before it, one number per partition."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    part = F.shiftright("_pos", 33)
+    sizes = laid_out.groupBy(part.alias("_part")).count().collect()  # one row per partition
+    before, total = {}, 0
+    for row in sorted(sizes, key=lambda r: r["_part"]):
+        before[row["_part"]] = total
+        total += row["count"]
+    offsets = F.array(*[F.lit(before.get(i, 0)).cast("bigint") for i in range(max(before, default=0) + 1)])
+    position = F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1))
+    indexed = laid_out.withColumn(out_col, position + F.get(offsets, part.cast("int")))
+    return indexed.drop("_pos"), total
+
+
 def number_rows(
     df: DataFrame,
     keys: Sequence[str],
