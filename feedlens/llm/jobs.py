@@ -32,7 +32,7 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 def bounded_batches(spark: SparkSession) -> None:
     """Python tasks get texts in batches of few bytes, however long they are."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(2 << 20))
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:

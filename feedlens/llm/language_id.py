@@ -28,12 +28,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.piece_vocabulary import NORMAL, model_bytes, parse_model
+from feedlens.llm.staging import text_runs
 
 WORD = re.compile(r"[^\W\d_]{1,32}")
 START = "▁"
 UNDETERMINED = "und"
 FLOOR = 1e-7  # probability of a letter or piece never seen in a language
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 MAX_PIECE = 12
 
 
@@ -124,7 +125,7 @@ class Lattice:
         return counts
 
 
-def _by_length(words: Sequence[str], at_once: int = 50_000) -> Iterator[np.ndarray]:
+def _by_length(words: Sequence[str], at_once: int = 5_000) -> Iterator[np.ndarray]:
     """Positions of words of equal length, in bounded runs."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     order = np.argsort(lengths, kind="stable")
@@ -194,9 +195,9 @@ class Detector:
     def __init__(self, model: LanguageModel):
         self.model = model
         self.table = PieceTable(model.pieces)
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.scores = np.zeros((0, len(self.model.languages)))
 
@@ -204,7 +205,7 @@ class Detector:
         """The language and score of each text."""
         cut = [WORD.findall((t or "").lower()) for t in texts]
         if len(self.known) > KNOWN_WORDS:
-            self._forget()
+            self.forget()
         if new := sorted({w for words in cut for w in words if w not in self.known}):
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.scores = np.concatenate([self.scores, self.model.word_scores(new, self.table)])
@@ -226,7 +227,7 @@ def language_column(text: Column, model: LanguageModel) -> Column:
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         detector = Detector(model)
         for texts in batches:
-            found = detector.detect(texts.to_pylist())
+            found = [x for run in text_runs(texts) for x in detector.detect(run)]
             langs, scores = zip(*found) if found else ((), ())
             yield pa.StructArray.from_arrays(
                 [pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"]

@@ -16,8 +16,12 @@ holds the marker character itself comes back with a space in its place.
 
 from __future__ import annotations
 
+import os
 import re
+from array import array
+from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +31,13 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 from feedlens.llm.piece_vocabulary import BPE, BYTE, CONTROL, UNKNOWN, PieceModel, model_bytes, parse_model
+from feedlens.llm.staging import text_runs
 
 MARK = "▁"
 UNIT = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-KNOWN_UNITS = 600_000
-CHARS_AT_ONCE = 4_000_000
+KNOWN_UNITS = 150_000
+UNITS_AT_ONCE = 2_000
+THREADS = 2  # of each Python process; a host runs one process per task
 
 
 def _merges(model: PieceModel) -> list[tuple[str, str]]:
@@ -84,12 +90,13 @@ class PieceCodec:
         self.plain = not self.model.character_map and not self.model.trim_spaces
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=data)
         self.corrected = 0
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Frees the units met so far."""
         self.units: dict[str, int] = {}
-        self.ids = np.zeros(0, np.int32)
-        self.ends = np.zeros(1, np.int64)
+        self.ids = array("i")
+        self.ends = array("q", [0])
 
     def _learn(self, units: list[str]) -> None:
         """Encodes new units in one multithreaded batch and checks them."""
@@ -101,8 +108,8 @@ class PieceCodec:
                 coded[i] = ids
                 self.corrected += 1
         self.units.update(zip(units, range(len(self.units), len(self.units) + len(units))))
-        self.ids = np.concatenate([self.ids, *(np.array(c, np.int32) for c in coded)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(c) for c in coded])])
+        self.ids.extend(chain.from_iterable(coded))
+        self.ends.extend(accumulate(map(len, coded), initial=self.ends.pop()))
 
     def _cut(self, text: str) -> list[str]:
         if self.plain and self.model.dummy_prefix and text and MARK not in text and "  " not in text and text[-1] != " ":
@@ -113,16 +120,17 @@ class PieceCodec:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         if len(self.units) > KNOWN_UNITS:
-            self._forget()
+            self.forget()
         cut = list(map(self._cut, texts))
-        if new := {u for units in cut for u in units if u not in self.units}:
-            self._learn(sorted(new))
-        out = []
+        new = sorted({u for units in cut for u in units if u not in self.units})
+        for i in range(0, len(new), UNITS_AT_ONCE):
+            self._learn(new[i : i + UNITS_AT_ONCE])
+        known, ends, out = np.array(self.ids, np.int32), np.array(self.ends), []
         for units in cut:
             at = np.fromiter(map(self.units.__getitem__, units), np.int64, len(units))
-            sizes = self.ends[at + 1] - self.ends[at]
+            sizes = ends[at + 1] - ends[at]
             starts = np.cumsum(sizes) - sizes
-            out.append(self.ids[np.arange(sizes.sum()) + np.repeat(self.ends[at] - starts, sizes)])
+            out.append(known[np.arange(sizes.sum()) + np.repeat(ends[at] - starts, sizes)])
         return out
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
@@ -131,29 +139,22 @@ class PieceCodec:
 
 @cache
 def _codec(data: bytes) -> PieceCodec:
+    os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))  # read when the first batch is encoded
     return PieceCodec(data)
 
 
-def _slices(texts: list[str]):
-    """Runs of texts of bounded total length."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= CHARS_AT_ONCE:
-            yield texts[start : i + 1]
-            start, size = i + 1, 0
-    yield texts[start:]
-
-
 def encode_column(text: Column, model_path: str | None = None) -> Column:
     """The token ids of a text column."""
     data = model_bytes(model_path)
 
     @F.arrow_udf("array<int>")
-    def of(texts: pa.Array) -> pa.Array:
-        parts = [ids for part in _slices([t or "" for t in texts.to_pylist()]) for ids in _codec(data).encode(part)]
-        offsets = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *parts])))
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(data)
+        for texts in batches:
+            ids = [coded for run in text_runs(texts) for coded in codec.encode(run)]
+            offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+        codec.forget()  # the worker process may serve other tasks next
 
     return of(text)
 

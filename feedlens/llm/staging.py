@@ -20,6 +20,22 @@ from pyspark.sql import functions as F
 from feedlens.session import fresh_output_dir
 
 
+TEXT_RUN_CHARS = 1_000_000
+
+
+def text_runs(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts of a column in runs of bounded total length, null as empty. A
+    longer text is a run of its own."""
+    run, size = [], 0
+    for text in texts:
+        run.append(text.as_py() or "")
+        size += len(run[-1])
+        if size >= TEXT_RUN_CHARS:
+            yield run
+            run, size = [], 0
+    yield run
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = fresh_output_dir(spark, name)
