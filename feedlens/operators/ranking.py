@@ -54,6 +54,13 @@ def global_index(df: DataFrame, order: Sequence[Column], out_col: str = "row_ind
     return indexed.drop("_pos"), total
 
 
+def _join_null_safe(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`rows` with the other columns of `facts`; a null key matches a null key."""
+    renamed = facts.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return rows.join(renamed, same, "inner").drop(*[f"_of_{k}" for k in keys])
+
+
 def number_rows(
     df: DataFrame,
     keys: Sequence[str],
@@ -76,7 +83,7 @@ def number_rows(
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     local = Window.partitionBy("_part", *keys).orderBy(*order)
-    numbered = laid_out.join(offsets, on=["_part", *keys], how="inner").withColumn(
+    numbered = _join_null_safe(laid_out, offsets, ["_part", *keys]).withColumn(
         out_col, F.col("_offset") + F.row_number().over(local)
     )
     return numbered.drop("_part", "_offset")
@@ -111,7 +118,7 @@ def previous_row(
     with_lag = laid_out.withColumn("_lag", F.lag(value).over(local)).withColumn(
         "_first", F.row_number().over(local) == 1
     )
-    joined = with_lag.join(carried, on=["_part", *keys], how="inner")
+    joined = _join_null_safe(with_lag, carried, ["_part", *keys])
     return joined.withColumn(out_col, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag"))).drop(
         "_part", "_lag", "_first", "_carry"
     )

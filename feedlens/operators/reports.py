@@ -242,7 +242,7 @@ def brand_report_parts(hits: DataFrame, brands: DataFrame, generated_at: str,
     part_no = F.floor((F.col("source_no") - 1) / blocks_per_part).cast("int") + 1
     blocks = profiles.select("brand", part_no.alias("part"), "source_no", block.alias("block"))
     block_parts = blocks.groupBy("brand", "part").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("source_no", "block"))), lambda x: x["block"]), "\n")
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("source_no", "block"))), lambda x: F.concat(x["block"], F.lit("\n"))), "")
         .alias("report")
     )
 
@@ -291,6 +291,7 @@ def brand_report_parts(hits: DataFrame, brands: DataFrame, generated_at: str,
             F.coalesce(F.col("theme_line"), F.lit("- Themes: none found")),
             F.when(F.col("ugc") > 0, F.concat(F.lit("- Sources mentioning user-generated content: "), F.col("ugc").cast("string"))),
             F.lit("- Handles:"),
+            F.lit(""),
         ).alias("report"),
     )
     handles = number_rows(
@@ -302,7 +303,8 @@ def brand_report_parts(hits: DataFrame, brands: DataFrame, generated_at: str,
         .select("brand", (F.col("base") + handle_part).alias("part"), "handle_no",
                 F.concat(F.lit("  - "), F.col("platform"), F.lit(": @"), F.col("handle")).alias("line"))
         .groupBy("brand", "part")
-        .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("handle_no", "line"))), lambda x: x["line"]), "\n")
+        .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("handle_no", "line"))),
+                                      lambda x: F.concat(x["line"], F.lit("\n"))), "")
              .alias("report"))
     )
     return header.unionByName(block_parts).unionByName(last).unionByName(handle_lines)
@@ -318,6 +320,6 @@ def report_pieces(reports: DataFrame, key: str, size: int = mining.CHUNK_CHARS)
     chunks = mining.text_chunks(keyed, "report", size, "_rid")
     return chunks.select(
         F.col("_rid.k").alias(key),
-        F.format_string("%04d-%04d", F.col("_rid.p"), F.col("part")).alias("piece"),
+        F.format_string("%09d-%04d", F.col("_rid.p"), F.col("part")).alias("piece"),
         F.col("chunk").alias("text"),
     )

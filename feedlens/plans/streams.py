@@ -14,7 +14,7 @@ from feedlens.streaming.search import source_mining_stream
 
 
 def _posts(spark: SparkSession, tables_dir: str, max_files: int | None) -> DataFrame:
-    return read_table_stream(spark, table_path(tables_dir, "posts"), max_files)
+    return read_table_stream(spark, table_path(spark, tables_dir, "posts"), max_files)
 
 
 @job
@@ -44,5 +44,5 @@ def stream_daily_performance(spark, tables_dir, folder=None, max_files_per_trigg
 @job
 def stream_source_mining(spark, tables_dir, folder=None, max_files_per_trigger=None):
     folder = folder or fresh_output_dir(spark, "stream_source_mining")
-    stream = read_table_stream(spark, table_path(tables_dir, "search_results"), max_files_per_trigger)
+    stream = read_table_stream(spark, table_path(spark, tables_dir, "search_results"), max_files_per_trigger)
     return source_mining_stream(stream, folder)

@@ -12,6 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str | None = None, app_name: str = "feedlens", **conf: str) -> SparkSession:
     """A session with adaptive execution on and the UI off. Cluster settings
     (shuffle partitions, checkpoint dir, memory) come from spark-submit."""
@@ -24,10 +27,7 @@ def build_session(master: str | None = None, app_name: str = "feedlens", **conf:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
-        # Streaming state (post versions, dedup keys) grows with the number of
-        # posts; RocksDB keeps it on local disk instead of the executor heap.
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
     }
     defaults.update(conf)
     for key, value in defaults.items():
@@ -41,6 +41,8 @@ def prepare_session(spark: SparkSession) -> None:
     gets a scratch one of its own; on a cluster the folder must come from
     spark.checkpoint.dir (shared storage), and jobs that need it say so."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Streaming state grows with the number of posts; RocksDB keeps it off the heap.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     sc = spark.sparkContext
     if sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
         return

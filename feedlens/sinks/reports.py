@@ -18,7 +18,7 @@ def write_reports(reports: dict[str, tuple[DataFrame, str]], folder: str) -> Dat
         p = report_pieces(df, key).select(F.lit(kind).alias("kind"), F.col(key).alias("key"), "piece", "text")
         pieces = p if pieces is None else pieces.unionByName(p)
     pieces.select("text", "kind", "key", "piece").write.partitionBy("kind", "key", "piece").option("lineSep", "\n").text(folder)
-    back = pieces.sparkSession.read.text(folder, wholetext=True)
+    names = "value string, kind string, key string, piece string"  # declared, so the name 007 stays as it is
+    back = pieces.sparkSession.read.schema(names).text(folder, wholetext=True)
     text = F.regexp_replace("value", "\n$", "")
-    return back.select("kind", F.col("key").cast("string").alias("key"), F.col("piece").cast("string").alias("piece"),
-                       F.length(text).alias("chars"))
+    return back.select("kind", "key", "piece", F.length(text).alias("chars"))

@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from feedlens.sources.tables import if_present
 
 COMMITS = "_commits"
 BASE, DELTA = "base", "delta"
@@ -25,9 +26,8 @@ BASE, DELTA = "base", "delta"
 def committed_versions(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
     """(version, kind) of every committed version, oldest first. One marker
     row per version, so this is small."""
-    try:
-        markers = spark.read.json(f"{folder}/{COMMITS}")
-    except AnalysisException:
+    markers = if_present(lambda: spark.read.json(f"{folder}/{COMMITS}"))
+    if markers is None:
         return []
     if "v" not in markers.columns or "kind" not in markers.columns:
         return []

@@ -7,8 +7,9 @@ columns and pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -53,17 +54,31 @@ POST_SCHEMA = T.StructType(
 )
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    """Location of table `name` under `tables_dir`."""
+def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What `read` gives, or None if its path does not exist. Any other
+    failure is raised: an unreadable table is not an empty one."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Location of table `name` under `tables_dir`, as Spark's file system
+    sees it."""
     base = tables_dir.rstrip("/")
     candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+    found = if_present(lambda: spark.read.format("binaryFile").load(candidate))
+    return candidate if found is not None else f"{base}/{name}"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """The table, from `<name>.parquet` or else from the folder `<name>`."""
+    base = tables_dir.rstrip("/")
+    found = if_present(lambda: spark.read.parquet(f"{base}/{name}.parquet"))
+    return found if found is not None else spark.read.parquet(f"{base}/{name}")
 
 
 def read_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

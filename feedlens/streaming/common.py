@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+
+from feedlens.sources.tables import if_present
 
 
 def read_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -20,8 +19,9 @@ def read_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" not in path and os.path.isfile(path):
-        folder, name = os.path.split(path)
+    files = spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
+    if files and files[0]["path"].rstrip("/").endswith(path.split("://")[-1].rstrip("/")):  # the table is this one file
+        folder, _, name = path.rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
@@ -46,10 +46,8 @@ def batch_folder_writer(folder: str):
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All stored micro-batches with their `batch` number, or an empty frame."""
-    try:
-        return spark.read.parquet(folder)
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, batch int")
+    found = if_present(lambda: spark.read.parquet(folder))
+    return spark.createDataFrame([], f"{schema}, batch int") if found is None else found
 
 
 # Stored micro-batches are folded into a snapshot once this many have piled
@@ -63,9 +61,8 @@ def _snapshots(path: str) -> str:
 
 def compacted_upto(spark: SparkSession, path: str) -> int | None:
     """Last batch folded into the newest committed snapshot of `path`."""
-    try:
-        markers = spark.read.json(f"{_snapshots(path)}/_commits")
-    except AnalysisException:
+    markers = if_present(lambda: spark.read.json(f"{_snapshots(path)}/_commits"))
+    if markers is None:
         return None
     if "upto" not in markers.columns:
         return None

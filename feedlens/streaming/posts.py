@@ -95,7 +95,8 @@ POST_STATE_SCHEMA = "id string, account string, likes bigint, comments bigint, l
 
 def post_state_updates(stream: DataFrame) -> DataFrame:
     """Per id: the newest record's fields and the number of distinct exports.
-    Stored copies share (id, export_id) and are dropped before counting."""
+    An export may hold a post twice, so every record competes for the newest
+    and exports are counted apart from that."""
     latest = F.struct(
         F.col("ownerUsername").alias("account"),
         F.col("likesCount").alias("likes"),
@@ -104,9 +105,11 @@ def post_state_updates(stream: DataFrame) -> DataFrame:
     )
     version = F.struct("scraped_at", "export_id", (-F.col("pos")).alias("p"))
     return (
-        stream.dropDuplicates(["id", "export_id"])
-        .groupBy("id")
-        .agg(F.max_by(latest, version).alias("s"), F.count(F.lit(1)).alias("times_seen"))
+        stream.groupBy("id")
+        .agg(
+            F.max_by(latest, version).alias("s"),
+            F.size(F.collect_set("export_id")).cast("bigint").alias("times_seen"),
+        )
         .select("id", "s.account", "s.likes", "s.comments", "s.last_scraped_at", "times_seen")
     )
 
