@@ -4,6 +4,8 @@ projections or explodes over current posts: no shuffle beyond the dedup."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,11 +143,11 @@ def post_preview(cur: DataFrame, chars: int = PREVIEW_CHARS) -> DataFrame:
     return cur.select("id", preview.alias("preview"), label.alias("date_label"))
 
 
-def post_feature_summary(cur: DataFrame) -> DataFrame:
-    """Per-post engagement, caption and timing features."""
+def post_feature_summary(cur: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """Per-post engagement, caption and timing features beside the `keys`."""
     t = F.col("post_time")
     return cur.select(
-        "id",
+        *keys,
         "account",
         "post_time",
         "type",

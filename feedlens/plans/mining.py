@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from feedlens.operators import mining, trends
+from feedlens.operators import mining, trends, web_texts
 from feedlens.operators.current import current_post_measures, unique_hits
-from feedlens.sources import read_brands, read_posts, read_search_results
+from feedlens.sources import read_brands, read_partner_results, read_posts, read_search_results
 from feedlens.session import job
 
 
@@ -14,6 +14,17 @@ def _hits(spark, tables_dir):
     return unique_hits(read_search_results(spark, tables_dir))
 
 
+def _web_hits(spark, tables_dir):
+    """Stored hits about brands and about their partners."""
+    return web_texts.web_hits({
+        "search_results": read_search_results(spark, tables_dir), "partner_results": read_partner_results(spark, tables_dir)
+    })
+
+
+def _brand_hits(spark, tables_dir):
+    return web_texts.web_hits({"search_results": read_search_results(spark, tables_dir)})
+
+
 def _facts(spark, tables_dir):
     return mining.hit_facts(_hits(spark, tables_dir))
 
@@ -123,3 +134,28 @@ def brand_handle_overlap(spark, tables_dir):
 @job
 def brand_follower_rank(spark, tables_dir):
     return trends.brand_follower_rank(_hits(spark, tables_dir), read_brands(spark, tables_dir))
+
+
+@job
+def audience_figures(spark, tables_dir):
+    return web_texts.audience_figures(_web_hits(spark, tables_dir))
+
+
+@job
+def influencer_directory(spark, tables_dir):
+    return web_texts.influencer_directory(_web_hits(spark, tables_dir))
+
+
+@job
+def competitor_presence(spark, tables_dir):
+    return web_texts.competitor_presence(_brand_hits(spark, tables_dir), read_brands(spark, tables_dir))
+
+
+@job
+def formula_promotion_audit(spark, tables_dir):
+    return web_texts.formula_promotion_audit(read_posts(spark, tables_dir), _web_hits(spark, tables_dir))
+
+
+@job
+def brand_key_terms(spark, tables_dir):
+    return web_texts.brand_key_terms(_brand_hits(spark, tables_dir))

@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import accounts as acc
-from feedlens.operators import captions, comments, engagement, hashtags, posts, quality, timing, trends
+from feedlens.operators import audience, captions, comments, engagement, hashtags, posts, quality, timing, trends
 from feedlens.operators.current import current_post_measures
+from feedlens.operators.expected import expected_engagement as predict_engagement
 from feedlens.sources import read_accounts, read_posts
-from feedlens.session import job
+from feedlens.session import ensure_checkpoint_dir, job
 
 
 def _cur(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,3 +330,15 @@ def hashtag_lifecycle(spark, tables_dir):
 @job
 def campaign_detection(spark, tables_dir):
     return trends.campaign_detection(_cur(spark, tables_dir))
+
+
+@job
+def audience_overlap(spark, tables_dir):
+    """Reads every stored record: commenters are gathered over all scrapes."""
+    return audience.audience_overlap(read_posts(spark, tables_dir))
+
+
+@job
+def expected_engagement(spark, tables_dir):
+    ensure_checkpoint_dir(spark)
+    return predict_engagement(_cur(spark, tables_dir))

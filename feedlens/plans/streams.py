@@ -10,6 +10,7 @@ from feedlens.session import fresh_output_dir, job
 from feedlens.sources.tables import table_path
 from feedlens.streaming import posts as post_streams
 from feedlens.streaming.common import read_table_stream
+from feedlens.streaming.exports import export_account_stream
 from feedlens.streaming.search import source_mining_stream
 
 
@@ -46,3 +47,10 @@ def stream_source_mining(spark, tables_dir, folder=None, max_files_per_trigger=N
     folder = folder or fresh_output_dir(spark, "stream_source_mining")
     stream = read_table_stream(spark, table_path(spark, tables_dir, "search_results"), max_files_per_trigger)
     return source_mining_stream(stream, folder)
+
+
+@job
+def stream_export_accounts(spark, tables_dir, folder=None, max_files_per_trigger=None):
+    folder = folder or fresh_output_dir(spark, "stream_export_accounts")
+    stream = read_table_stream(spark, table_path(spark, tables_dir, "export_files"), max_files_per_trigger)
+    return export_account_stream(stream, folder)

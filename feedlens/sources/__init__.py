@@ -13,6 +13,7 @@ from feedlens.sources.tables import (
     read_accounts,
     read_brands,
     read_export_files,
+    read_partner_results,
     read_posts,
     read_search_results,
     read_table,
@@ -30,6 +31,7 @@ __all__ = [
     "read_accounts",
     "read_brands",
     "read_export_files",
+    "read_partner_results",
     "read_posts",
     "read_search_results",
     "read_table",

@@ -94,6 +94,11 @@ def read_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "search_results")
 
 
+def read_partner_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search hits about the brands' influencers and resellers."""
+    return read_table(spark, tables_dir, "partner_results")
+
+
 def read_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "brands")
 

@@ -33,15 +33,22 @@ def run_to_completion(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def batch_folder_writer(folder: str):
-    """foreachBatch sink writing each micro-batch to its own folder. A batch
-    replayed after a failure overwrites its own folder, so every batch is
-    stored exactly once."""
+def follow_stream(stream: DataFrame, folder: str, parts: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+    """Read `stream` to the end of its available input. Of every micro-batch
+    each part stores what its function gives, in `folder`/<part>/batch=<n>. A
+    batch replayed after a failure overwrites its own folders, so every batch
+    is stored exactly once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
-
-    return write
+        for part, reduce in parts.items():
+            reduce(batch).write.mode("overwrite").parquet(f"{folder}/{part}/batch={batch_id}")
+
+    run_to_completion(
+        stream.writeStream.foreachBatch(write)
+        .option("checkpointLocation", f"{folder}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -1,59 +1,32 @@
 """Streaming jobs over post records.
 
 enrich_stream      stateless per-record features, appended once per record
-post_state_stream  latest state of every post (JVM streaming aggregation)
-hashtag_count_stream, daily_performance_stream
-                   running aggregates with retraction: a stateful operator per
-                   post id remembers what the post last contributed and emits
-                   +/- deltas when a newer scrape replaces it; deltas are stored
-                   per micro-batch and summed when the table is read.
-
-All jobs checkpoint to `<folder>/_checkpoint` and resume from it. The jobs
-that store per-batch folders fold them into a snapshot every
-`compact_every` batches (see `streaming.common`), so reads stay short.
+post_state_stream, hashtag_count_stream, daily_performance_stream
+                   tables that follow the latest record of every post
+
+The tables that follow posts store, per micro-batch, only the latest record of
+each post in it, with the few columns they need. Reading a table takes the
+latest record over all batches first, so a newer scrape replaces what the post
+counted for before and a late one changes nothing, in whatever order they came.
+
+All jobs checkpoint to `<folder>/_checkpoint` and resume from it. Stored
+batches are folded into a snapshot every `compact_every` batches (see
+`streaming.common`), so reads stay short.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
 from feedlens.functions import caption_language, caption_length, engagement, length_bucket, parse_post_time, utc_date
 from feedlens.operators.current import CURRENT_POSTS_SQL as _CURRENT
-from feedlens.operators.current import latest_per_key
+from feedlens.operators.current import current_posts, latest_per_key, latest_record_order
 from feedlens.operators.posts import LENGTH_BUCKET_CASE_SQL as _BUCKETS
-from feedlens.streaming.common import COMPACT_EVERY, batch_folder_writer, compact_if_due, read_live_batches, run_to_completion
-
-
-def _version_key(df: DataFrame) -> DataFrame:
-    """Scrape order of a record as three integers: later scrape, later
-    export, earlier position wins."""
-    return df.withColumns(
-        {"_k1": F.unix_micros("scraped_at"), "_k2": F.col("export_id"), "_k3": -F.col("pos")}
-    )
-
-
-def _best_row(pdfs: Iterator[pd.DataFrame]) -> pd.Series | None:
-    best = None
-    for pdf in pdfs:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["_k1", "_k2", "_k3"], ascending=False).iloc[0]
-        if best is None or (top["_k1"], top["_k2"], top["_k3"]) > (best["_k1"], best["_k2"], best["_k3"]):
-            best = top
-    return best
-
-
-def _newer(best: pd.Series, state: GroupState) -> bool:
-    if not state.exists:
-        return True
-    old = state.get
-    return (int(best["_k1"]), int(best["_k2"]), int(best["_k3"])) > (old[0], old[1], old[2])
+from feedlens.streaming.common import COMPACT_EVERY, compact_if_due, follow_stream, read_live_batches, run_to_completion
 
 
 # Caption enrichment ---------------------------------------------------------
@@ -88,207 +61,80 @@ def enrich_stream(stream: DataFrame, folder: str) -> DataFrame:
     return stream.sparkSession.read.parquet(f"{folder}/data")
 
 
-# Post state -------------------------------------------------------------------
-
-POST_STATE_SCHEMA = "id string, account string, likes bigint, comments bigint, last_scraped_at timestamp, times_seen bigint"
-
-
-def post_state_updates(stream: DataFrame) -> DataFrame:
-    """Per id: the newest record's fields and the number of distinct exports.
-    An export may hold a post twice, so every record competes for the newest
-    and exports are counted apart from that."""
-    latest = F.struct(
-        F.col("ownerUsername").alias("account"),
-        F.col("likesCount").alias("likes"),
-        F.col("commentsCount").alias("comments"),
-        F.col("scraped_at").alias("last_scraped_at"),
-    )
-    version = F.struct("scraped_at", "export_id", (-F.col("pos")).alias("p"))
-    return (
-        stream.groupBy("id")
-        .agg(
-            F.max_by(latest, version).alias("s"),
-            F.size(F.collect_set("export_id")).cast("bigint").alias("times_seen"),
-        )
-        .select("id", "s.account", "s.likes", "s.comments", "s.last_scraped_at", "times_seen")
-    )
-
-
-def post_state_stream(stream: DataFrame, folder: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
-    query = (
-        post_state_updates(stream)
-        .writeStream.foreachBatch(batch_folder_writer(f"{folder}/changes"))
-        .option("checkpointLocation", f"{folder}/_checkpoint")
-        .outputMode("update")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_completion(query)
-    spark = stream.sparkSession
-    compact_if_due(spark, f"{folder}/changes", POST_STATE_SCHEMA, _latest_change, compact_every)
-    return read_post_state(spark, folder)
+# Latest records ---------------------------------------------------------------
 
 
-def _latest_change(changes: DataFrame) -> DataFrame:
-    return latest_per_key(changes, ["id"], [F.col("batch").desc()])
+def _versioned(columns: str) -> str:
+    return f"id string, export_id bigint, pos bigint, scraped_at timestamp, {columns}"
 
 
-def read_post_state(spark: SparkSession, folder: str) -> DataFrame:
-    """The state table: for every id the row of its latest batch."""
-    changes = read_live_batches(spark, f"{folder}/changes", POST_STATE_SCHEMA)
-    return _latest_change(changes).drop("batch")
-
+STATE_COLUMNS = _versioned("ownerUsername string, likesCount bigint, commentsCount bigint")
+TAG_COLUMNS = _versioned("ownerUsername string, hashtags array<string>")
+DAY_COLUMNS = _versioned("ownerUsername string, timestamp string, likesCount bigint, commentsCount bigint")
 
-# Hashtag counts ---------------------------------------------------------------
 
-TAG_DELTA_SCHEMA = "account string, hashtag string, d_uses bigint, d_posts bigint"
-TAG_STATE_SCHEMA = "k1 bigint, k2 bigint, k3 bigint, account string, tags string"
+def _latest_sighting(records: DataFrame) -> DataFrame:
+    """An export may hold a post twice; its latest record stays."""
+    return latest_per_key(records, ["id", "export_id"], latest_record_order())
 
 
-def _tag_contribution(account, tags, sign: int) -> list[tuple]:
-    counts: dict[str, int] = {}
-    for t in tags:
-        if t is not None:
-            counts[t] = counts.get(t, 0) + 1
-    return [(account, t, sign * n, sign) for t, n in counts.items()]
+def _follow(stream: DataFrame, folder: str, schema: str, keep: Callable[[DataFrame], DataFrame], compact_every: int) -> None:
+    """Read `stream` to its end, storing of each micro-batch the columns of
+    `schema` and the rows that `keep` leaves."""
+    names = T.StructType.fromDDL(schema).names
+    follow_stream(stream.select(*names), folder, {"records": keep})
+    compact_if_due(stream.sparkSession, f"{folder}/records", schema, keep, compact_every)
 
 
-def _tag_deltas(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = _best_row(pdfs)
-    if best is None or not _newer(best, state):
-        return
-    rows = []
-    if state.exists:
-        old = state.get
-        rows += _tag_contribution(old[3], json.loads(old[4]), -1)
-    tags = [] if best["hashtags"] is None else [str(t) if t is not None else None for t in best["hashtags"]]
-    rows += _tag_contribution(best["ownerUsername"], tags, 1)
-    state.update((int(best["_k1"]), int(best["_k2"]), int(best["_k3"]), best["ownerUsername"], json.dumps(tags)))
-    if rows:
-        yield pd.DataFrame(rows, columns=["account", "hashtag", "d_uses", "d_posts"])
+def post_state_stream(stream: DataFrame, folder: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
+    _follow(stream, folder, STATE_COLUMNS, _latest_sighting, compact_every)
+    return read_post_state(stream.sparkSession, folder)
 
 
-def hashtag_deltas(stream: DataFrame) -> DataFrame:
-    slim = _version_key(stream).select("id", "ownerUsername", "hashtags", "_k1", "_k2", "_k3")
-    return slim.groupBy("id").applyInPandasWithState(
-        _tag_deltas, TAG_DELTA_SCHEMA, TAG_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+def read_post_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest state of every post and the number of exports that saw it."""
+    sightings = _latest_sighting(read_live_batches(spark, f"{folder}/records", STATE_COLUMNS))
+    newest = F.max_by(
+        F.struct("ownerUsername", "likesCount", "commentsCount", "scraped_at"),
+        F.struct("scraped_at", "export_id", (-F.col("pos")).alias("p")),
     )
-
-
-def hashtag_count_stream(stream: DataFrame, folder: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
-    query = (
-        hashtag_deltas(stream)
-        .writeStream.foreachBatch(batch_folder_writer(f"{folder}/deltas"))
-        .option("checkpointLocation", f"{folder}/_checkpoint")
-        .outputMode("update")
-        .trigger(availableNow=True)
-        .start()
+    return sightings.groupBy("id").agg(newest.alias("s"), F.count(F.lit(1)).alias("times_seen")).select(
+        "id",
+        F.col("s.ownerUsername").alias("account"),
+        F.col("s.likesCount").alias("likes"),
+        F.col("s.commentsCount").alias("comments"),
+        F.col("s.scraped_at").alias("last_scraped_at"),
+        "times_seen",
     )
-    run_to_completion(query)
-    spark = stream.sparkSession
-    compact_if_due(spark, f"{folder}/deltas", TAG_DELTA_SCHEMA, _summed_tag_deltas, compact_every)
-    return read_hashtag_counts(spark, folder)
 
 
-def _summed_tag_deltas(deltas: DataFrame) -> DataFrame:
-    return deltas.groupBy("account", "hashtag").agg(F.sum("d_uses").alias("d_uses"), F.sum("d_posts").alias("d_posts"))
+def hashtag_count_stream(stream: DataFrame, folder: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
+    _follow(stream, folder, TAG_COLUMNS, current_posts, compact_every)
+    return read_hashtag_counts(stream.sparkSession, folder)
 
 
 def read_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
-    deltas = read_live_batches(spark, f"{folder}/deltas", TAG_DELTA_SCHEMA)
-    totals = _summed_tag_deltas(deltas)
-    return totals.select("account", "hashtag", F.col("d_uses").alias("uses"), F.col("d_posts").alias("posts")).filter(
-        F.col("posts") > 0
-    )
-
-
-# Daily performance ------------------------------------------------------------
-
-DAY_DELTA_SCHEMA = (
-    "account string, day int, d_posts bigint, d_likes bigint, d_likes_n bigint, "
-    "d_comments bigint, d_comments_n bigint, d_eng bigint, d_eng_n bigint"
-)
-DAY_STATE_SCHEMA = "k1 bigint, k2 bigint, k3 bigint, account string, day int, likes bigint, comments bigint"
-
-
-def _opt_int(v):
-    return None if v is None or pd.isna(v) else int(v)
-
-
-def _day_contribution(account, day, likes, comments, sign: int) -> list[tuple]:
-    if day is None:
-        return []
-    has_l, has_c = likes is not None, comments is not None
-    both = has_l and has_c
-    return [(
-        account, day, sign,
-        sign * (likes or 0), sign * int(has_l),
-        sign * (comments or 0), sign * int(has_c),
-        sign * ((likes or 0) + (comments or 0)) if both else 0, sign * int(both),
-    )]
-
-
-def _day_deltas(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = _best_row(pdfs)
-    if best is None or not _newer(best, state):
-        return
-    rows = []
-    if state.exists:
-        old = state.get
-        rows += _day_contribution(old[3], old[4], old[5], old[6], -1)
-    day, likes, comments = _opt_int(best["day"]), _opt_int(best["likesCount"]), _opt_int(best["commentsCount"])
-    rows += _day_contribution(best["ownerUsername"], day, likes, comments, 1)
-    state.update((int(best["_k1"]), int(best["_k2"]), int(best["_k3"]), best["ownerUsername"], day, likes, comments))
-    if rows:
-        cols = ["account", "day", "d_posts", "d_likes", "d_likes_n", "d_comments", "d_comments_n", "d_eng", "d_eng_n"]
-        yield pd.DataFrame(rows, columns=cols)
-
-
-def daily_deltas(stream: DataFrame) -> DataFrame:
-    day = F.unix_date(utc_date(parse_post_time("timestamp")))
-    slim = _version_key(stream).select(
-        "id", "ownerUsername", day.alias("day"), "likesCount", "commentsCount", "_k1", "_k2", "_k3"
-    )
-    return slim.groupBy("id").applyInPandasWithState(
-        _day_deltas, DAY_DELTA_SCHEMA, DAY_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    """Uses and posts per account and tag; each post counts with its latest tags."""
+    posts = current_posts(read_live_batches(spark, f"{folder}/records", TAG_COLUMNS))
+    tags = posts.select(F.col("ownerUsername").alias("account"), F.explode(F.array_compact("hashtags")).alias("hashtag"), "id")
+    per_post = tags.groupBy("account", "hashtag", "id").agg(F.count(F.lit(1)).alias("_uses"))
+    return per_post.groupBy("account", "hashtag").agg(F.sum("_uses").alias("uses"), F.count(F.lit(1)).alias("posts"))
 
 
 def daily_performance_stream(stream: DataFrame, folder: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
-    query = (
-        daily_deltas(stream)
-        .writeStream.foreachBatch(batch_folder_writer(f"{folder}/deltas"))
-        .option("checkpointLocation", f"{folder}/_checkpoint")
-        .outputMode("update")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_completion(query)
-    spark = stream.sparkSession
-    compact_if_due(spark, f"{folder}/deltas", DAY_DELTA_SCHEMA, _summed_day_deltas, compact_every)
-    return read_daily_performance(spark, folder)
-
-
-_DAY_SUMS = ["d_posts", "d_likes", "d_likes_n", "d_comments", "d_comments_n", "d_eng", "d_eng_n"]
-
-
-def _summed_day_deltas(deltas: DataFrame) -> DataFrame:
-    return deltas.groupBy("account", "day").agg(*[F.sum(c).alias(c) for c in _DAY_SUMS])
+    _follow(stream, folder, DAY_COLUMNS, current_posts, compact_every)
+    return read_daily_performance(stream.sparkSession, folder)
 
 
 def read_daily_performance(spark: SparkSession, folder: str) -> DataFrame:
-    sums = _summed_day_deltas(read_live_batches(spark, f"{folder}/deltas", DAY_DELTA_SCHEMA))
-
-    def mean(total: str, n: str) -> F.Column:
-        return F.when(F.col(n) > 0, F.col(total) / F.col(n))
-
-    return sums.filter(F.col("d_posts") > 0).select(
-        "account",
-        F.date_from_unix_date("day").alias("date"),
-        F.col("d_posts").alias("posts"),
-        mean("d_likes", "d_likes_n").alias("avg_likes"),
-        mean("d_comments", "d_comments_n").alias("avg_comments"),
-        mean("d_eng", "d_eng_n").alias("avg_engagement"),
+    """Posts and mean counters per account and UTC day of posting."""
+    posts = current_posts(read_live_batches(spark, f"{folder}/records", DAY_COLUMNS))
+    dated = posts.withColumn("date", utc_date(parse_post_time("timestamp"))).filter(F.col("date").isNotNull())
+    return dated.groupBy(F.col("ownerUsername").alias("account"), "date").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.avg("likesCount").alias("avg_likes"),
+        F.avg("commentsCount").alias("avg_comments"),
+        F.avg(engagement()).alias("avg_engagement"),
     )
 
 

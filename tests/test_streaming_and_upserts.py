@@ -111,25 +111,21 @@ def test_curation_deltas_and_compaction(spark, data_dir, tmp_path):
     assert as_multiset(record_jobs.read_curated_posts(spark, folder).collect()) == as_multiset(expected)
 
 
-COMPACTED = {
-    "post_state": (post_streams.post_state_stream, post_streams.POST_STATE_SQL, "changes"),
-    "hashtag_counts": (post_streams.hashtag_count_stream, post_streams.HASHTAG_COUNTS_SQL, "deltas"),
-    "daily_performance": (post_streams.daily_performance_stream, post_streams.DAILY_PERFORMANCE_SQL, "deltas"),
-}
+COMPACTED = ["post_state", "hashtag_counts", "daily_performance"]
 
 
-@pytest.mark.parametrize("name", sorted(COMPACTED))
+@pytest.mark.parametrize("name", COMPACTED)
 def test_stream_batches_are_compacted(spark, data_dir, tmp_path, name):
-    job, sql, part = COMPACTED[name]
+    job, sql = STREAMS[name]
     posts = spark.read.parquet(f"{data_dir}/odd/posts.parquet")
     inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
     write_slices(spark, posts, inbox, F.col("scraped_at").desc(), 0, 2)
     job(read_table_stream(spark, inbox, max_files_per_trigger=1), out, compact_every=2)
-    first = compacted_upto(spark, f"{out}/{part}")
+    first = compacted_upto(spark, f"{out}/records")
     assert first is not None
     write_slices(spark, posts, inbox, F.col("scraped_at").desc(), 2, SLICES)
     final = job(read_table_stream(spark, inbox, max_files_per_trigger=1), out, compact_every=2)
-    assert compacted_upto(spark, f"{out}/{part}") > first
+    assert compacted_upto(spark, f"{out}/records") > first
     cols, expected = posts_oracle(data_dir, "odd", sql)
     assert final.columns == cols
     assert as_multiset(final.collect()) == as_multiset(expected)
