@@ -8,9 +8,9 @@ no more shuffle than a small one.
 `number_rows` gives every row a dense 1..n position inside its key group (or
 over the whole table) without gathering a group into one task. The rows are
 range-partitioned on (keys, order), which splits even a hot key across
-partitions; each partition numbers its own rows and adds the count of the
-same key's rows in earlier partitions. The partitioned data is checkpointed
-first so the count pass and the numbering pass see the same partitions.
+partitions; a row's number is its place among its partition's rows of the key
+plus the count of the key's rows in earlier partitions. The partitioned data is
+checkpointed first so both passes see the same partitions.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.session import ensure_checkpoint_dir
+from feedlens.session import ensure_checkpoint_dir, fresh_output_dir
 
 
 def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
@@ -68,7 +68,13 @@ def number_rows(
     out_col: str = "row_no",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Dense 1-based row number per key group under a total `order`."""
+    """Dense 1-based row number per key group under a total `order`.
+
+    Rows are shuffled once. A row's position in its partition is stored with
+    it, so its number is that position less where its key starts there, plus
+    the key's rows in earlier partitions. These starts (one row per key and
+    partition) are written and read back: Spark then knows their size and
+    broadcasts them when they are small."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -76,17 +82,18 @@ def number_rows(
     laid_out = (
         df.repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)
-        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+        .withColumn("_part", F.shiftright("_pos", 33))
     )
-    laid_out = laid_out.checkpoint(eager=True)
-    counts = laid_out.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    runs = laid_out.groupBy("_part", *keys).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    local = Window.partitionBy("_part", *keys).orderBy(*order)
-    numbered = _join_null_safe(laid_out, offsets, ["_part", *keys]).withColumn(
-        out_col, F.col("_offset") + F.row_number().over(local)
-    )
-    return numbered.drop("_part", "_offset")
+    shift = F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1 - F.col("_start")
+    folder = fresh_output_dir(spark, "row-number-starts")
+    runs.select("_part", *keys, shift.alias("_shift")).write.parquet(folder)
+    starts = spark.read.parquet(folder)
+    numbered = _join_null_safe(laid_out, starts, ["_part", *keys])
+    return numbered.withColumn(out_col, F.col("_pos") + F.col("_shift")).drop("_pos", "_part", "_shift")
 
 
 def previous_row(

@@ -82,3 +82,11 @@ def test_report_pieces_sort_by_part_and_keep_numeric_names(spark, tmp_path):
     parts = spark.createDataFrame([("007", 9999, "b"), ("007", 10000, "c"), ("007", 1, "a")], "brand string, part int, report string")
     assert "".join(r["text"] for r in report_pieces(parts, "brand").orderBy("piece").collect()) == "abc"
     assert {r["key"] for r in write_reports({"brand": (parts, "brand")}, f"{tmp_path}/r").collect()} == {"007"}
+
+
+def test_numbering_shuffles_rows_once(spark):
+    rows = spark.range(2000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"), F.lit("x").alias("wide"))
+    numbered = number_rows(rows, ["k"], [F.col("v").asc()], partitions=5)
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Exchange hashpartitioning" not in plan
+    assert numbered.filter(F.col("row_no") != F.floor(F.col("v") / 3) + 1).isEmpty()
