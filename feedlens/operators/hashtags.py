@@ -56,7 +56,9 @@ def hashtag_stats(cur: DataFrame) -> DataFrame:
     )
 
 
-def _tag_ranking_input(cur: DataFrame) -> DataFrame:
+def tag_ranking_input(cur: DataFrame) -> DataFrame:
+    """Uses, mean engagement and first occurrence of every tag of an account:
+    what both tag rankings need."""
     return (
         _occurrences(cur)
         .groupBy("account", "hashtag")
@@ -69,14 +71,21 @@ def _tag_ranking_input(cur: DataFrame) -> DataFrame:
 
 
 def top_used_hashtags(cur: DataFrame, k: int = TOP_USED) -> DataFrame:
-    ranked = top_k(_tag_ranking_input(cur), ["account"], [F.col("uses").desc(), F.col("first_seen").asc()], k)
+    return rank_by_use(tag_ranking_input(cur), k)
+
+
+def rank_by_use(tags: DataFrame, k: int) -> DataFrame:
+    ranked = top_k(tags, ["account"], [F.col("uses").desc(), F.col("first_seen").asc()], k)
     return ranked.select("account", F.col("rank").cast("int").alias("rank"), "hashtag", "uses")
 
 
 def top_performing_hashtags(cur: DataFrame, k: int = TOP_PERFORMING) -> DataFrame:
+    return rank_by_engagement(tag_ranking_input(cur), k)
+
+
+def rank_by_engagement(tags: DataFrame, k: int) -> DataFrame:
     """Ranked on the rounded mean, first seen wins ties; no minimum usage."""
-    stats = _tag_ranking_input(cur).filter(F.col("avg_engagement").isNotNull())
-    ranked = top_k(stats, ["account"], [F.col("avg_engagement").desc(), F.col("first_seen").asc()], k)
+    ranked = top_k(tags.filter(F.col("avg_engagement").isNotNull()), ["account"], [F.col("avg_engagement").desc(), F.col("first_seen").asc()], k)
     return ranked.select("account", F.col("rank").cast("int").alias("rank"), "hashtag", "avg_engagement")
 
 

@@ -58,10 +58,10 @@ def report_posts(cur: DataFrame) -> DataFrame:
     )
 
 
-def account_facts(cur: DataFrame, accounts: DataFrame, posts: DataFrame) -> DataFrame:
+def account_facts(cur: DataFrame, accounts: DataFrame, posts: DataFrame, tags: DataFrame, hours: DataFrame) -> DataFrame:
     """Every per-account figure the report prints. The post-level figures
-    come from one aggregation; distinct tags, display name, audience, peak
-    hour and top tag are joined on (one row per account each)."""
+    come from one aggregation; display name, audience, and what the account's
+    `tags` and best `hours` give are joined on (one row per account each)."""
     eng, likes, cmts = F.col("engagement"), F.col("likesCount"), F.col("commentsCount")
     timed = F.col("post_time")
     n_timed = F.count(timed)
@@ -91,20 +91,27 @@ def account_facts(cur: DataFrame, accounts: DataFrame, posts: DataFrame) -> Data
     audience = accounts.select(F.col("username").alias("account"), "followers")
     followers_used = F.when(F.col("followers") > 0, F.col("followers")).otherwise(F.lit(DEFAULT_FOLLOWERS).cast("long"))
     names = account_identity(posts).select("account", "full_name")
-    peak = timing.peak_posting_window(cur)
-    top_tag = hashtags.top_used_hashtags(cur, 1).select("account", F.col("hashtag").alias("top_tag"))
+    peak = timing.peak_window(hours.filter(F.col("rank") == 1))
+    tag_facts = tags.groupBy("account").agg(
+        F.count(F.lit(1)).alias("total_unique"),
+        F.min_by("hashtag", F.struct((-F.col("uses")).alias("u"), "first_seen")).alias("top_tag"),
+    )
     facts = base.join(audience, "account", "left").withColumn("followers_used", followers_used).withColumn(
         "engagement_rate", round_half_even(F.col("avg_engagement") / F.col("followers_used") * 100)
     )
-    for extra in (hashtags.unique_hashtag_count(cur), names, peak, top_tag):
+    for extra in (tag_facts, names, peak):
         facts = facts.join(extra, "account", "left")
     return facts
 
 
 def account_reports(cur: DataFrame, accounts: DataFrame, posts: DataFrame, generated_at: str) -> DataFrame:
     """(account, report) with sections: summary, engagement and top posts,
-    content, captions, hashtags, timing, comments and headline figures."""
-    facts = account_facts(cur, accounts, posts)
+    content, captions, hashtags, timing, comments and headline figures. Tags
+    and best hours serve several sections, so they are aggregated once and
+    checkpointed."""
+    tags = hashtags.tag_ranking_input(cur).checkpoint()
+    hours = timing.best_hours(cur).checkpoint()
+    facts = account_facts(cur, accounts, posts, tags, hours)
     fixed: dict[int, list[F.Column]] = {}
 
     fixed[0] = [
@@ -164,17 +171,16 @@ def account_reports(cur: DataFrame, accounts: DataFrame, posts: DataFrame, gener
         F.lit(""), F.lit("## Hashtags"), F.concat(F.lit("- Distinct hashtags: "), _int("total_unique")),
         F.lit("### Most used"),
     ]
-    used = hashtags.top_used_hashtags(cur, 10)
+    used = hashtags.rank_by_use(tags, 10)
     used_lines = _lines(used, 8, F.col("rank"), F.concat(
         F.col("rank").cast("string"), F.lit(". #"), F.col("hashtag"), F.lit(" - used "), _int("uses"), F.lit(" times")))
     fixed[9] = [F.lit("### Best performing")]
-    perf = hashtags.top_performing_hashtags(cur, 10)
+    perf = hashtags.rank_by_engagement(tags, 10)
     perf_lines = _lines(perf, 10, F.col("rank"), F.concat(
         F.col("rank").cast("string"), F.lit(". #"), F.col("hashtag"), F.lit(" - "), _num("avg_engagement", 2),
         F.lit(" average engagement")))
 
     fixed[11] = [F.lit(""), F.lit("## Posting times (UTC)"), F.lit("### Best hours")]
-    hours = timing.best_hours(cur)
     hour_lines = _lines(hours, 12, F.col("rank"), F.concat(
         F.lit("- "), F.lpad(F.col("hour").cast("string"), 2, "0"), F.lit(":00 - "), _num("avg_engagement", 1),
         F.lit(" average engagement ("), _int("posts"), F.lit(" posts)")))

@@ -91,7 +91,11 @@ def best_weekdays(cur: DataFrame, k: int = BEST_SLOTS) -> DataFrame:
 
 
 def peak_posting_window(cur: DataFrame, width: int = PEAK_WINDOW_HOURS) -> DataFrame:
-    best = best_hours(cur, k=1)
+    return peak_window(best_hours(cur, k=1), width)
+
+
+def peak_window(best: DataFrame, width: int = PEAK_WINDOW_HOURS) -> DataFrame:
+    """The posting window that starts with each account's best hour."""
     return best.select("account", F.col("hour").alias("start_hour"), (F.col("hour") + width).alias("end_hour"))
 
 

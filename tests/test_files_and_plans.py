@@ -9,7 +9,7 @@ import pytest
 from feedlens.operators.current import current_post_measures
 from feedlens.plans import mining as mining_jobs
 from feedlens.plans import posts as post_jobs
-from feedlens.sinks import files
+from feedlens.sinks import files, tables
 from tests.conftest import as_multiset
 from tests.helpers import comment, post, posts_df
 
@@ -65,3 +65,27 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     df = post_jobs.engagement_summary(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "caption" not in plan and "latestComments" not in plan
+
+
+def test_a_failed_switch_leaves_all_tables_at_their_old_version(spark, tmp_path, monkeypatch):
+    database = "switch_test"
+
+    def publish(*rows):
+        return tables.publish_relational_tables(current_post_measures(posts_df(spark, list(rows))), str(tmp_path), database)
+
+    publish(post(1, hashtags=["a"]))
+    switch = tables._set_location
+
+    def failing(spark, table, path):
+        if table.endswith("comments") and path != old:
+            raise RuntimeError("catalog is away")
+        switch(spark, table, path)
+
+    old = tables._location(spark, f"{database}.comments")
+    monkeypatch.setattr(tables, "_set_location", failing)
+    with pytest.raises(RuntimeError, match="away"):
+        publish(post(1, hashtags=["a"]), post(2, hashtags=["b"]))
+    monkeypatch.undo()
+    assert [spark.table(f"{database}.{t}").count() for t in ("posts", "hashtags", "comments")] == [1, 1, 0]
+    publish(post(1), post(2))
+    assert spark.table(f"{database}.posts").count() == 2
