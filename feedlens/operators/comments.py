@@ -46,20 +46,18 @@ def comment_history(posts: DataFrame) -> DataFrame:
     and likes come from the latest record carrying the comment; first_seen is
     the earliest such record; seen counts distinct exports carrying it.
 
-    Two partial aggregations (per export, then per comment) replace a
-    distinct count, so stored copies and hot posts are reduced map-side."""
+    One aggregation shuffles each comment once. Stored copies are reduced
+    map-side, and what is gathered per comment is the ids of the exports that
+    saw its post."""
     exploded = posts.select(
         "id", "export_id", "pos", "scraped_at", F.posexplode("latestComments").alias("comment_index", "c")
     ).filter(F.col("c.id").isNotNull())
     version = F.struct(F.col("scraped_at"), F.col("export_id"), (-F.col("pos")).alias("p"), (-F.col("comment_index")).alias("i"))
     fields = F.struct(F.col("c.text").alias("text"), F.col("c.ownerUsername").alias("username"), F.col("c.likesCount").alias("likes"))
-    per_export = exploded.groupBy("id", F.col("c.id").alias("comment_id"), "export_id").agg(
-        F.max_by(fields, version).alias("fields"), F.max(version).alias("version"), F.min("scraped_at").alias("first_seen")
-    )
-    per_comment = per_export.groupBy("id", "comment_id").agg(
-        F.max_by("fields", "version").alias("fields"),
-        F.min("first_seen").alias("first_seen"),
-        F.count(F.lit(1)).alias("seen"),
+    per_comment = exploded.groupBy("id", F.col("c.id").alias("comment_id")).agg(
+        F.max_by(fields, version).alias("fields"),
+        F.min("scraped_at").alias("first_seen"),
+        F.size(F.collect_set("export_id")).cast("bigint").alias("seen"),
     )
     return per_comment.select(
         F.col("id").alias("post_id"),

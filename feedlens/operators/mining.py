@@ -135,16 +135,22 @@ def brand_handle_overlap(hits: DataFrame) -> DataFrame:
     ).filter(F.col("brands") > 1)
 
 
+def _lowered(hits: DataFrame) -> DataFrame:
+    """Brand and lower-cased text, so that keyword tests share one lower-casing."""
+    return hits.select("brand", F.lower("text").alias("_low"))
+
+
 def brand_content_types(hits: DataFrame) -> DataFrame:
-    return hits.select("brand", F.explode(content_format_tags("text")).alias("content_type")).distinct()
+    labels = content_format_tags("_low", lowered=True)
+    return _lowered(hits).select("brand", F.explode(labels).alias("content_type")).distinct()
 
 
 def brand_themes(hits: DataFrame) -> DataFrame:
-    return hits.select("brand", F.explode(theme_tags("text")).alias("theme")).distinct()
+    return _lowered(hits).select("brand", F.explode(theme_tags("_low", lowered=True)).alias("theme")).distinct()
 
 
 def brand_ugc_count(hits: DataFrame) -> DataFrame:
-    return hits.groupBy("brand").agg(F.count_if(ugc_flag("text")).alias("ugc_sources"))
+    return _lowered(hits).groupBy("brand").agg(F.count_if(ugc_flag("_low", lowered=True)).alias("ugc_sources"))
 
 
 def brand_mention_timeline(hits: DataFrame) -> DataFrame:

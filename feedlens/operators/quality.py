@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions import parse_post_time
+from feedlens.operators.current import latest_per_key
 
 # Rule names, in the order they are checked.
 RULES = ["bad_timestamp", "missing_type", "missing_counts", "negative_counts", "duplicate_record"]
@@ -45,20 +46,18 @@ def violations(flagged: DataFrame) -> DataFrame:
     )
 
 
-def clean(flagged: DataFrame, columns: list[str]) -> DataFrame:
-    """One copy of every record breaking no rule other than being stored twice."""
-    ok = ~(F.col("bad_timestamp") | F.col("missing_type") | F.col("missing_counts") | F.col("negative_counts"))
-    return flagged.filter(ok).select(*columns)
-
-
 def validate_post_records(posts: DataFrame) -> DataFrame:
-    """One row per record and broken rule."""
+    """One row per record and broken rule, from the few columns the rules read."""
     slim = posts.select("export_id", "pos", "id", "timestamp", "type", "likesCount", "commentsCount")
     return violations(rule_flags(record_copies(slim)))
 
 
 def clean_records(posts: DataFrame) -> DataFrame:
-    return clean(rule_flags(record_copies(posts)), posts.columns)
+    """One copy of every record breaking no rule other than being stored
+    twice. Bad records are filtered out before the shuffle."""
+    ok = ~(F.col("bad_timestamp") | F.col("missing_type") | F.col("missing_counts") | F.col("negative_counts"))
+    good = rule_flags(posts).filter(ok).select(*posts.columns)
+    return latest_per_key(good, ["export_id", "pos"], [F.col("id").asc()])
 
 
 VALIDATE_POST_RECORDS_SQL = r"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import accounts as acc
-from feedlens.operators import audience, captions, comments, engagement, hashtags, posts, quality, timing, trends
+from feedlens.operators import audience, captions, comments, engagement, hashtags, posts, timing, trends
 from feedlens.operators.current import current_post_measures
 from feedlens.operators.expected import expected_engagement as predict_engagement
 from feedlens.sources import read_accounts, read_posts
@@ -279,11 +279,6 @@ def cross_account_scorecard(spark, tables_dir):
     return acc.cross_account_scorecard(_cur(spark, tables_dir), read_accounts(spark, tables_dir))
 
 
-@job
-def validate_post_records(spark, tables_dir):
-    return quality.validate_post_records(read_posts(spark, tables_dir))
-
-
 # Trends
 @job
 def hashtag_trend(spark, tables_dir):
