@@ -1,6 +1,7 @@
 """Benchmark items inside training documents, exact or edited.
 
-Word n-grams that few benchmark items share are the seeds. A document's
+The seeds are word n-grams that few benchmark items share and, so that passages
+common to many items have seeds too, the rarest of every stretch. A document's
 n-grams are first tested against a bitmap of all seeds, whose size is fixed
 however large the benchmark is; the few that pass are joined with the seeds
 exactly. Each passage around a hit is then aligned with the item by the
@@ -30,6 +31,7 @@ WORD = re.compile(r"\w+")
 SEED_WORDS = 5
 SIMILARITY = 0.8
 ITEMS_PER_SEED = 3
+STRETCH = 5  # successive n-grams of an item of which at least one is a seed
 BITMAP_BITS, PROBES = 23, 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -70,27 +72,32 @@ def align(item: list[str], passage: list[str]) -> tuple[float, int]:
 
 def item_seeds(benchmark: DataFrame) -> DataFrame:
     """`item_id`, `seed` and `n_words`: the item's n-grams that at most
-    ITEMS_PER_SEED items hold or, if it has none, its rarest ones."""
+    ITEMS_PER_SEED items hold, and the rarest of each STRETCH successive ones."""
 
     @F.arrow_udf("struct<seeds: array<bigint>, n_words: int>")
     def of(texts: pa.Array) -> pa.Array:
         words = [words_of(t.as_py()) for t in texts]
-        seeds = [np.unique(seed_hashes(w).view(np.int64)) for w in words]
+        seeds = [seed_hashes(w).view(np.int64) for w in words]
         return pa.StructArray.from_arrays(
             [pa.array(seeds, pa.list_(pa.int64())), pa.array(map(len, words), pa.int32())], ["seeds", "n_words"]
         )
 
-    seeds = benchmark.select("item_id", of(F.col("text")).alias("_s")).select(
-        "item_id", F.explode("_s.seeds").alias("seed"), F.col("_s.n_words").alias("n_words")
+    seeds = (
+        benchmark.select("item_id", F.xxhash64("text").alias("_text"), of(F.col("text")).alias("_s"))
+        .select("item_id", "_text", F.posexplode("_s.seeds").alias("_at", "seed"), F.col("_s.n_words").alias("n_words"))
+        .distinct()
     )
     held = seeds.groupBy("seed").agg(F.count_distinct("item_id").alias("_items"))
-    rarest = F.min("_items").over(Window.partitionBy("item_id"))
+    order = Window.partitionBy("item_id", "_text").orderBy("_at")
+    last = F.greatest(F.col("n_words") - (SEED_WORDS - 1) - STRETCH, F.lit(0))  # where the last full stretch starts
+    rarest = F.when(F.col("_at") <= last, F.min("_items").over(order.rowsBetween(0, STRETCH - 1)))
     return (
-        seeds.distinct()
-        .join(held, "seed")
-        .withColumn("_least", rarest)
-        .filter(F.col("_items") <= F.greatest("_least", F.lit(ITEMS_PER_SEED)))
+        seeds.join(held, "seed")
+        .withColumn("_rarest", rarest)
+        .withColumn("_most", F.max("_rarest").over(order.rowsBetween(1 - STRETCH, 0)))
+        .filter(F.col("_items") <= F.greatest("_most", F.lit(ITEMS_PER_SEED)))
         .select("item_id", "seed", "n_words")
+        .distinct()
     )
 
 
