@@ -6,7 +6,9 @@ looks at the words after a sensitive word ("bearer", "credential", ...) and
 measures how new each is: the bytes that it adds to a zstandard frame of the
 surrounding text, compressed with a dictionary of common identifiers. Words
 and identifiers add little; random keys add most of their length and are
-reported as `novel`.
+reported as `novel`. The search goes on after each secret found, and key text
+that is wrapped over several lines is measured as a whole and reported line by
+line, so a private key is followed to its end.
 
 A null text is empty. Offsets count code points; ends are exclusive. Texts are
 searched whole.
@@ -33,9 +35,14 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 # Words that announce a secret which the patterns above do not cover.
 SENSITIVE_WORDS = ("bearer", "authorization", "credential", "private", "passphrase", "signature", "access_key",
                    "auth_", "client_", "pwd", "secret", "token", "password", "apikey", "api_key", "api-key")
-SENSITIVE = re.compile("|".join(map(re.escape, SENSITIVE_WORDS)), re.ASCII | re.IGNORECASE)
+KEY_HEADER = r"private key[a-z\x20]*-----(?:(?:\s|\\r|\\n)+[a-z-]+:[^\\\n]*)+"  # an encrypted key starts after such lines
+SENSITIVE = re.compile("|".join([KEY_HEADER, *map(re.escape, SENSITIVE_WORDS)]), re.ASCII | re.IGNORECASE)
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
-REACH = 60  # characters after a sensitive word in which a candidate may start
+REACH = 60  # characters after a sensitive word or a secret in which a candidate may start
+WRAPPED = 60  # characters from which a candidate may be the first line of a longer one
+NEXT_LINE = re.compile(
+    r"""["',\x20\t]*(?:\r?\n|\\r\\n|\\n)["'\x20\t]*(?!-----)([A-Za-z0-9+/_=-]+)(?=["',\x20\t]*(?:[\\\r\n]|$))"""
+)
 AROUND = 200  # characters of surrounding text on either side
 NOVEL_SHARE = 0.7  # added bytes per candidate byte from which it counts as random
 
@@ -72,6 +79,21 @@ def novelty(text: str, start: int, end: int, identifiers: str = IDENTIFIERS) ->
     return (len(size(around + b"\n" + own)) - len(size(around + b"\n"))) / len(own)
 
 
+def _lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The spans of a candidate and of the lines on which it goes on: lines of
+    the same length and a shorter last one."""
+    lines = [(start, end)]
+    width = end - start - (text[max(0, start - 1) : start + 1] == "\\n")  # the n of a written-out line break
+    while width >= WRAPPED and (m := NEXT_LINE.match(text, lines[-1][1])) and len(m[1]) <= width:
+        if len(m[1]) == width:
+            lines.append(m.span(1))
+            continue
+        if len(lines) > 1 or m[1].endswith("=") or text[m.end() : m.end() + 20].lstrip("\\rn\r\n\"', ").startswith("-----"):
+            lines.append(m.span(1))
+        break
+    return lines
+
+
 def find_secrets(text: str | None, identifiers: str = IDENTIFIERS) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets by start, then kind."""
     text = text or ""
@@ -83,16 +105,18 @@ def find_secrets(text: str | None, identifiers: str = IDENTIFIERS) -> list[tuple
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     if any(word in lower for word in SENSITIVE_WORDS):
-        taken = sorted((start, end) for _, start, end in found)
+        taken = [(start, end) for _, start, end in found]
+        announced = [m.end() for m in SENSITIVE.finditer(text)] + [end for kind, _, end in found if kind == "assign"]
         seen = 0
-        for word in SENSITIVE.finditer(text):
-            near = word.end()
-            while (m := CANDIDATE.search(text, max(near, seen))) and m.start() <= word.end() + REACH:
-                near = seen = m.end()
-                if not any(s < m.end() and m.start() < e for s, e in taken) and (
-                    novelty(text, *m.span(), identifiers) >= NOVEL_SHARE
-                ):
-                    found.append(("novel", *m.span()))
+        for near in sorted(announced):
+            seen, last = max(near, seen), near + REACH
+            while (m := CANDIDATE.search(text, seen)) and m.start() <= last:
+                lines = _lines(text, *m.span())
+                seen = lines[-1][1]
+                free = [(a, b) for a, b in lines if not any(s < b and a < e for s, e in taken)]
+                if not free or novelty(text, m.start(), seen, identifiers) >= NOVEL_SHARE:
+                    found += [("novel", a, b) for a, b in free]
+                    last = seen + REACH
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
