@@ -112,7 +112,8 @@ class PieceCodec:
         self.ends.extend(accumulate(map(len, coded), initial=self.ends.pop()))
 
     def _cut(self, text: str) -> list[str]:
-        if self.plain and self.model.dummy_prefix and text and MARK not in text and "  " not in text and text[-1] != " ":
+        single = "  " not in text and text[:1] != " " and text[-1:] != " "  # each space stands between two words
+        if self.plain and self.model.dummy_prefix and text and single and MARK not in text:
             return (MARK + text.replace(" ", f" {MARK}")).split(" ")
         text = self.normalizer.normalize_str(text)
         return UNIT.findall(MARK + text if self.model.dummy_prefix and text else text)
