@@ -4,10 +4,10 @@ The seeds are word n-grams that few benchmark items share and, so that passages
 common to many items have seeds too, the rarest of every stretch. A document's
 n-grams are first tested against a bitmap of all seeds, whose size is fixed
 however large the benchmark is; the few that pass are joined with the seeds
-exactly. Each passage around a hit is then aligned with the item by the
-Smith-Waterman method on words, so changed, added and missing words cost
-little. The similarity is the share of the item's words that the alignment
-keeps; pairs from `similarity` on are reported.
+exactly. The whole item is then aligned with the best stretch of each passage
+around a hit, by the Smith-Waterman method on words; the item's words outside
+that stretch count as missing. The similarity is the share of the item's words
+that the alignment keeps; pairs from `similarity` on are reported.
 
 Words are runs of letters and digits in lower case, so case, punctuation and
 line breaks do not matter. Null and empty texts, and items with fewer words
@@ -33,7 +33,8 @@ SIMILARITY = 0.8
 ITEMS_PER_SEED = 3
 STRETCH = 5  # successive n-grams of an item of which at least one is a seed
 BITMAP_BITS, PROBES = 23, 3
-MATCH, MISMATCH, GAP = 2, -1, -1
+SCORE = 1 << 32  # one point of an alignment; what is below counts its matches
+MATCH, MISMATCH, GAP = 2 * SCORE + 1, -SCORE, -SCORE
 
 
 def words_of(text: str | None) -> list[str]:
@@ -53,21 +54,18 @@ def _places(hashes: np.ndarray) -> np.ndarray:
 
 
 def align(item: list[str], passage: list[str]) -> tuple[float, int]:
-    """Similarity of the best local alignment, and the passage word after its
-    end."""
+    """Similarity of the best alignment, and the passage word after its end."""
     numbers = {w: i for i, w in enumerate(dict.fromkeys(item))}
     there = np.array([numbers.get(w, -1) for w in passage])
     gain = [np.where(there == i, MATCH, MISMATCH) for i in range(len(numbers))]
-    slope = np.arange(len(passage)) * -GAP
-    row, best, end = np.zeros(len(passage) + 1, np.int64), 0, 0
+    slope = np.arange(len(passage) + 1) * -GAP
+    row = np.zeros(len(passage) + 1, np.int64)
     for word in item:
-        here = np.maximum(np.maximum(row[:-1] + gain[numbers[word]], row[1:] + GAP), 0)
-        here = np.maximum.accumulate(here + slope) - slope
-        top = int(here.argmax())
-        if here[top] > best:
-            best, end = int(here[top]), top + 1
-        row = np.concatenate([[0], here])
-    return (best / len(item) - MISMATCH) / (MATCH - MISMATCH), end
+        here = row + GAP
+        here[1:] = np.maximum(here[1:], row[:-1] + gain[numbers[word]])
+        row = np.maximum.accumulate(here + slope) - slope
+    end = int(row.argmax())
+    return int(row[end]) % SCORE / len(item), end
 
 
 def item_seeds(benchmark: DataFrame) -> DataFrame:
