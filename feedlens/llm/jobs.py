@@ -68,8 +68,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The token ids of every document."""
-    return piece_codec.encode_documents(documents(spark, tables_dir))
+    """The token ids of every document, and a digest of what they decode to."""
+    return piece_codec.round_trip(documents(spark, tables_dir))
 
 
 @job

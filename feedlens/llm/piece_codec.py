@@ -25,6 +25,7 @@ from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,6 +90,10 @@ class PieceCodec:
         self.normalizer = build_normalizer(self.model)
         self.plain = not self.model.character_map and not self.model.trim_spaces
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=data)
+        self.raw = [
+            bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(MARK, " ").encode()
+            for p, kind in zip(self.model.pieces, self.model.kinds)
+        ]
         self.corrected = 0
         self.forget()
 
@@ -135,7 +140,14 @@ class PieceCodec:
         return out
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
-        return self.tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
+        """The text of each list of ids."""
+        return [self._text(i.tolist()) for i in ids]
+
+    def _text(self, ids: list[int]) -> str:
+        try:
+            return b"".join(map(self.raw.__getitem__, ids)).decode().removeprefix(" ")
+        except UnicodeDecodeError:  # byte pieces that are no text
+            return self.tokenizer.decode(ids, skip_special_tokens=False)
 
 
 @cache
@@ -166,7 +178,8 @@ def decode_column(ids: Column, model_path: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def of(lists: pa.Array) -> pa.Array:
-        return pa.array(_codec(data).decode([np.array(x.as_py() or [], np.int32) for x in lists]), pa.string())
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+        return pa.array(_codec(data).decode(np.split(lists.flatten().to_numpy(), ends)[:-1]), pa.string())
 
     return of(ids)
 
@@ -175,3 +188,10 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     """`doc_id`, `n_tokens` and `token_ids` of every document."""
     coded = docs.select("doc_id", encode_column(F.col("text"), model_path).alias("token_ids"))
     return coded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids")
+
+
+def round_trip(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """`encode_documents` with `decoded_sha256`, the digest of the text that
+    the ids decode to."""
+    coded = encode_documents(docs, model_path)
+    return coded.withColumn("decoded_sha256", F.sha2(decode_column(F.col("token_ids"), model_path).cast("binary"), 256))
