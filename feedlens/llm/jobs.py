@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import (
-    chat,
+    centroid_clusters,
     decontamination,
+    graph_search,
     language_id,
     piece_codec,
     quality,
+    ranked_search,
     secret_scan,
     sharding,
     simhash,
@@ -99,3 +101,23 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of those
     that state one."""
     return language_id.identify_languages(documents(spark, tables_dir), fold(F.col("doc_id"), 4) == 2)
+
+
+@job
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector, out of 16 after three rounds."""
+    bounded_batches(spark)
+    return centroid_clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+@job
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors, by cosine, of every fiftieth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return graph_search.nearest_neighbours(vectors, F.pmod("vec_id", F.lit(50)) == 0)
+
+
+@job
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
