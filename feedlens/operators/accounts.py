@@ -22,7 +22,7 @@ def _per_account_post_counts(posts: DataFrame) -> DataFrame:
 def account_identity(posts: DataFrame) -> DataFrame:
     """Display name from the latest record that has one, record and post counts."""
     named = F.when(
-        F.col("ownerFullName").isNotNull(), F.struct("scraped_at", "export_id", (-F.col("pos")).alias("p"))
+        F.col("ownerFullName").isNotNull(), F.struct("scraped_at", "export_id", "pos")
     )
     per_post = posts.groupBy(F.col("ownerUsername").alias("account"), "id").agg(
         F.count(F.lit(1)).alias("records"),
@@ -98,7 +98,7 @@ ACCOUNT_IDENTITY_SQL = """
 WITH named AS (
   SELECT ownerUsername AS account, ownerFullName AS full_name
   FROM posts WHERE ownerFullName IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY ownerUsername ORDER BY scraped_at DESC, export_id DESC, pos ASC) = 1
+  QUALIFY row_number() OVER (PARTITION BY ownerUsername ORDER BY scraped_at DESC, export_id DESC, pos DESC) = 1
 ),
 counts AS (SELECT ownerUsername AS account, count(*) AS records, count(DISTINCT id) AS posts FROM posts GROUP BY 1)
 SELECT c.account, n.full_name, c.records, c.posts FROM counts c LEFT JOIN named n USING (account)"""

@@ -28,9 +28,9 @@ from feedlens.functions import (
 )
 
 # Latest scrape first; equal scrape times fall back to the later export and
-# the earlier position, so the choice is deterministic.
+# the later position, so the choice is deterministic.
 def latest_record_order() -> list[Column]:
-    return [F.col("scraped_at").desc(), F.col("export_id").desc(), F.col("pos").asc()]
+    return [F.col("scraped_at").desc(), F.col("export_id").desc(), F.col("pos").desc()]
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -64,6 +64,14 @@ def current_post_measures(posts: DataFrame) -> DataFrame:
     return with_post_measures(current_posts(posts))
 
 
+def current_facts(posts: DataFrame, *facts: Column | str) -> DataFrame:
+    """`facts` of every current post, which may use the standard columns. They
+    are computed per record before the latest record is picked, so that
+    captions and other long columns are never shuffled."""
+    version = ["id", "scraped_at", "export_id", "pos"]
+    return current_posts(with_post_measures(posts).select(*version, *facts)).drop(*version[1:])
+
+
 def feed_order() -> list[Column]:
     """Feed order: newest post time first, posts without a time last, then id."""
     return [F.col("post_time").desc_nulls_last(), F.col("id").asc()]
@@ -87,7 +95,7 @@ POST_TIME_SQL = (
 CURRENT_POSTS_SQL = f"""
 cur AS (
   SELECT * FROM posts
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY scraped_at DESC, export_id DESC, pos ASC) = 1
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY scraped_at DESC, export_id DESC, pos DESC) = 1
 ),
 cp AS (
   SELECT *, ownerUsername AS account,

@@ -13,6 +13,8 @@ from feedlens.operators.ranking import top_k
 BEST_SLOTS = 5
 # The posting window recommended after the best hour, in hours (not wrapped at midnight).
 PEAK_WINDOW_HOURS = 2
+# Calendar days that the running figures of the daily timeline cover.
+TIMELINE_DAYS = 7
 
 
 def _timed(cur: DataFrame) -> DataFrame:
@@ -120,6 +122,31 @@ def daily_post_performance(cur: DataFrame) -> DataFrame:
     )
 
 
+def daily_timeline(cur: DataFrame, days: int = TIMELINE_DAYS) -> DataFrame:
+    """The daily figures in date order, beside posts and mean engagement of the
+    last `days` calendar days. Days without posts give no row but keep their
+    place, since the window spans dates and not rows. Every post weighs the
+    same: sums and counts are added up, not daily means. Posts without a time
+    form one row with a NULL date and no running figures. The window runs over
+    one row per account and day."""
+    daily = cur.groupBy("account", utc_date("post_time").alias("date")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.avg("likesCount").alias("avg_likes"),
+        F.avg("commentsCount").alias("avg_comments"),
+        F.avg("engagement").alias("avg_engagement"),
+        F.sum("engagement").alias("_sum"),
+        F.count("engagement").alias("_n"),
+    )
+    recent = Window.partitionBy("account").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
+    dated = F.col("date").isNotNull()
+    rows = daily.select(
+        "account", "date", "posts", "avg_likes", "avg_comments", "avg_engagement",
+        F.when(dated, F.sum("posts").over(recent)).alias(f"posts_{days}d"),
+        F.when(dated, F.try_divide(F.sum("_sum").over(recent), F.sum("_n").over(recent))).alias(f"avg_engagement_{days}d"),
+    )
+    return rows.orderBy("account", F.col("date").asc_nulls_first())
+
+
 _WITH = "WITH " + CURRENT_POSTS_SQL
 
 HOURLY_ENGAGEMENT_SQL = _WITH + """
@@ -182,3 +209,12 @@ DAILY_POST_PERFORMANCE_SQL = _WITH + """
 SELECT account, date, count(*) AS posts, avg(likesCount) AS avg_likes, avg(commentsCount) AS avg_comments,
        avg(engagement) AS avg_engagement
 FROM cpt GROUP BY account, date"""
+
+DAILY_TIMELINE_SQL = _WITH + """,
+d AS (SELECT account, date, count(*) AS posts, avg(likesCount) AS avg_likes, avg(commentsCount) AS avg_comments,
+             avg(engagement) AS avg_engagement
+      FROM cpt GROUP BY account, date),
+near AS (SELECT d.account, d.date, count(*) AS posts_7d, avg(p.engagement) AS avg_engagement_7d
+         FROM d JOIN cpt p ON p.account = d.account AND p.date BETWEEN d.date - 6 AND d.date GROUP BY ALL)
+SELECT d.*, posts_7d, avg_engagement_7d FROM d LEFT JOIN near USING (account, date)
+ORDER BY account, date NULLS FIRST"""

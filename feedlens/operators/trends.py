@@ -177,17 +177,16 @@ def counter_growth(posts: DataFrame) -> DataFrame:
     those scrapes. A post belongs to the account of its latest record.
     Copies of a record (same export) do not make a post re-scraped. Two
     partial aggregations: by post id, then by account."""
-    order_first = F.struct("scraped_at", "export_id", "pos")
-    order_last = F.struct("scraped_at", "export_id", F.negative("pos").alias("_p"))
+    order = F.struct("scraped_at", "export_id", "pos")
     counters = F.struct(
         F.col("likesCount").alias("likes"),
         F.col("commentsCount").alias("comments"),
         F.col("scraped_at").alias("at"),
     )
     per_post = posts.groupBy("id").agg(
-        F.max_by("ownerUsername", order_last).alias("account"),
-        F.min_by(counters, order_first).alias("first"),
-        F.max_by(counters, order_last).alias("last"),
+        F.max_by("ownerUsername", order).alias("account"),
+        F.min_by(counters, order).alias("first"),
+        F.max_by(counters, order).alias("last"),
         (F.min("export_id") != F.max("export_id")).alias("_rescraped"),
     ).filter(F.col("_rescraped"))
     likes_gain = F.col("last.likes") - F.col("first.likes")
@@ -316,7 +315,7 @@ GROUP BY f.brand, f.month"""
 COUNTER_GROWTH_SQL = """
 WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY scraped_at, export_id, pos) AS first_no,
-            row_number() OVER (PARTITION BY id ORDER BY scraped_at DESC, export_id DESC, pos ASC) AS last_no,
+            row_number() OVER (PARTITION BY id ORDER BY scraped_at DESC, export_id DESC, pos DESC) AS last_no,
             min(export_id) OVER (PARTITION BY id) <> max(export_id) OVER (PARTITION BY id) AS rescraped
   FROM posts
 ),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from feedlens.operators import mining, trends, web_texts
+from feedlens.operators import lookalikes, mining, trends, web_texts
 from feedlens.operators.current import current_post_measures, unique_hits
 from feedlens.sources import read_brands, read_partner_results, read_posts, read_search_results
 from feedlens.session import job
@@ -159,3 +159,8 @@ def formula_promotion_audit(spark, tables_dir):
 @job
 def brand_key_terms(spark, tables_dir):
     return web_texts.brand_key_terms(_brand_hits(spark, tables_dir))
+
+
+@job
+def lookalike_handles(spark, tables_dir):
+    return lookalikes.lookalike_handles(_web_hits(spark, tables_dir), read_brands(spark, tables_dir))

@@ -6,11 +6,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import accounts as acc
-from feedlens.operators import audience, captions, comments, engagement, hashtags, posts, timing, trends
+from feedlens.operators import (
+    audience,
+    brand_mentions,
+    breakdowns,
+    captions,
+    comments,
+    engagement,
+    hashtags,
+    posts,
+    tag_history,
+    tag_sets,
+    timing,
+    trends,
+)
 from feedlens.operators.current import current_post_measures
 from feedlens.operators.expected import expected_engagement as predict_engagement
-from feedlens.sources import read_accounts, read_posts
-from feedlens.session import ensure_checkpoint_dir, job
+from feedlens.session import ensure_checkpoint_dir, fresh_output_dir, job
+from feedlens.sources import read_accounts, read_brands, read_posts, read_search_results
 
 
 def _cur(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,3 +350,37 @@ def audience_overlap(spark, tables_dir):
 def expected_engagement(spark, tables_dir):
     ensure_checkpoint_dir(spark)
     return predict_engagement(_cur(spark, tables_dir))
+
+
+@job
+def daily_timeline(spark, tables_dir):
+    return timing.daily_timeline(_cur(spark, tables_dir))
+
+
+@job
+def account_breakdowns(spark, tables_dir):
+    return breakdowns.account_breakdowns(read_posts(spark, tables_dir))
+
+
+@job
+def distinct_tags_over_time(spark, tables_dir, folder=None):
+    """Stores the monthly summaries in `folder` and counts from them."""
+    folder = folder or fresh_output_dir(spark, "tag-sketches")
+    tag_history.monthly_tag_sketches(read_posts(spark, tables_dir)).write.mode("overwrite").parquet(folder)
+    return tag_history.distinct_tags(spark.read.parquet(folder))
+
+
+@job
+def hashtags_used_together(spark, tables_dir):
+    return tag_sets.hashtags_used_together(_cur(spark, tables_dir))
+
+
+@job
+def brand_mentions_in_posts(spark, tables_dir):
+    return brand_mentions.brand_mentions(read_posts(spark, tables_dir), read_brands(spark, tables_dir)).drop("post_time")
+
+
+@job
+def audience_at_mention(spark, tables_dir):
+    mentions = brand_mentions.brand_mentions(read_posts(spark, tables_dir), read_brands(spark, tables_dir))
+    return brand_mentions.audience_at_mention(mentions, read_search_results(spark, tables_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens.session import fresh_output_dir, job
 from feedlens.sources.tables import table_path
 from feedlens.streaming import posts as post_streams
+from feedlens.streaming.closed_days import closed_days_stream
 from feedlens.streaming.common import read_table_stream
 from feedlens.streaming.exports import export_account_stream
 from feedlens.streaming.search import source_mining_stream
@@ -54,3 +55,9 @@ def stream_export_accounts(spark, tables_dir, folder=None, max_files_per_trigger
     folder = folder or fresh_output_dir(spark, "stream_export_accounts")
     stream = read_table_stream(spark, table_path(spark, tables_dir, "export_files"), max_files_per_trigger)
     return export_account_stream(stream, folder)
+
+
+@job
+def stream_closed_days(spark, tables_dir, folder=None, max_files_per_trigger=None):
+    folder = folder or fresh_output_dir(spark, "stream_closed_days")
+    return closed_days_stream(_posts(spark, tables_dir, max_files_per_trigger), folder)

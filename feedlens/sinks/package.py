@@ -58,7 +58,7 @@ def write_analysis_package(cur: DataFrame, folder: str, database: str = "feedlen
 PACKAGE_MANIFEST_SQL = """
 WITH cur AS (
   SELECT * FROM posts
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY scraped_at DESC, export_id DESC, pos ASC) = 1
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY scraped_at DESC, export_id DESC, pos DESC) = 1
 )
 SELECT 'archive' AS dataset, 'json' AS format, count(*) AS rows FROM cur
 UNION ALL SELECT 'flat', 'csv', count(*) FROM cur

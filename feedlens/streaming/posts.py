@@ -96,7 +96,7 @@ def read_post_state(spark: SparkSession, folder: str) -> DataFrame:
     sightings = _latest_sighting(read_live_batches(spark, f"{folder}/records", STATE_COLUMNS))
     newest = F.max_by(
         F.struct("ownerUsername", "likesCount", "commentsCount", "scraped_at"),
-        F.struct("scraped_at", "export_id", (-F.col("pos")).alias("p")),
+        F.struct("scraped_at", "export_id", "pos"),
     )
     return sightings.groupBy("id").agg(newest.alias("s"), F.count(F.lit(1)).alias("times_seen")).select(
         "id",
@@ -157,7 +157,7 @@ FROM e"""
 POST_STATE_SQL = """
 WITH latest AS (
   SELECT * FROM posts
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY scraped_at DESC, export_id DESC, pos ASC) = 1
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY scraped_at DESC, export_id DESC, pos DESC) = 1
 ),
 seen AS (SELECT id, count(DISTINCT export_id) AS times_seen FROM posts GROUP BY id)
 SELECT l.id, l.ownerUsername AS account, l.likesCount AS likes, l.commentsCount AS comments,
