@@ -63,15 +63,13 @@ def latin_letters(caption: Column | str = "caption") -> Column:
 
 
 def caption_language(caption: Column | str = "caption") -> Column:
-    """Script label from the counts of Cyrillic and Latin letters."""
+    """Script label: whether the caption has more Cyrillic or more Latin letters.
+    The label is looked up by the sign of the difference, so that each count is
+    made once."""
     c = _col(caption)
-    cyr, lat = cyrillic_letters(c), latin_letters(c)
-    return (
-        F.when(c.isNull() | (c == ""), F.lit(LANGUAGE_UNKNOWN))
-        .when(cyr > lat, F.lit(LANGUAGE_CYRILLIC))
-        .when(cyr < lat, F.lit(LANGUAGE_LATIN))
-        .otherwise(F.lit(LANGUAGE_MIXED))
-    )
+    more_cyrillic = F.signum(cyrillic_letters(c) - latin_letters(c)).cast("int")
+    labels = F.array(F.lit(LANGUAGE_LATIN), F.lit(LANGUAGE_MIXED), F.lit(LANGUAGE_CYRILLIC))
+    return F.when(c.isNull() | (c == ""), F.lit(LANGUAGE_UNKNOWN)).otherwise(F.get(labels, more_cyrillic + 1))
 
 
 def length_bucket(length: Column | str) -> Column:

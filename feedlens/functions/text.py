@@ -44,6 +44,16 @@ PROMO_RULES = [
     ("Скидки и промо", ["скидк", "discount", "промо", "promo"]),
 ]
 
+# Caption topic labels for the engagement-lift comparison: (label, keywords),
+# matched as case-insensitive substrings.
+CAPTION_TOPIC_RULES = [
+    ("video", ["видео", "video", "reel", "сторис", "stories"]),
+    ("photo", ["карусель", "carousel", "фото", "photo"]),
+    ("recipes", ["рецепт", "recipe", "готов", "cook"]),
+    ("advice", ["совет", "advice", "tip", "рекоменд"]),
+    ("promo", ["конкурс", "contest", "giveaway", "розыгрыш", "скидк", "discount", "промо", "promo"]),
+]
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -123,3 +133,8 @@ def ugc_flag(text: Column | str, lowered: bool = False) -> Column:
 
 def promo_tags(text: Column | str, lowered: bool = False) -> Column:
     return keyword_labels(text, PROMO_RULES, lowered)
+
+
+def caption_topics(text: Column | str) -> Column:
+    """Topic labels of an already lower-cased caption."""
+    return keyword_labels(text, CAPTION_TOPIC_RULES, lowered=True)

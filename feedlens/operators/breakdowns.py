@@ -7,21 +7,20 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions import caption_language, length_bucket, month_name, utc_hour, weekday_name
-from feedlens.operators.current import CURRENT_POSTS_SQL, current_facts
+from feedlens.functions import length_bucket, month_name, utc_hour, weekday_name
+from feedlens.operators.current import CURRENT_POSTS_SQL
 from feedlens.operators.posts import CAPTION_LANGUAGE_SQL, LENGTH_BUCKET_CASE_SQL
 
 
-def post_features(posts: DataFrame) -> DataFrame:
-    """The features of every current post as text, in the order breakdowns use."""
-    return current_facts(
-        posts, "account", "engagement", "type",
-        caption_language("caption").alias("language"),
+def post_features(cur: DataFrame) -> DataFrame:
+    """The features of every post as text, in the order breakdowns use."""
+    return cur.select(
+        "account", "engagement", "type", "language",
         length_bucket("caption_length").alias("length_bucket"),
         weekday_name("post_time").alias("day_of_week"),
         utc_hour("post_time").cast("string").alias("hour"),
         month_name("post_time").alias("month"),
-    ).drop("id")
+    )
 
 
 def breakdowns(rows: DataFrame, features: list[str], most: int = 2) -> DataFrame:
@@ -43,9 +42,9 @@ def breakdowns(rows: DataFrame, features: list[str], most: int = 2) -> DataFrame
     return listed.filter(F.forall("used", lambda u: u["value"].isNotNull()))
 
 
-def account_breakdowns(posts: DataFrame) -> DataFrame:
+def account_breakdowns(cur: DataFrame) -> DataFrame:
     """Every account in total, by each feature and by each pair of features."""
-    rows = post_features(posts)
+    rows = post_features(cur)
     first, second = F.get("used", F.lit(0)), F.get("used", F.lit(1))
     return breakdowns(rows, rows.columns[2:]).select(
         "account",

@@ -6,23 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions import caption_language, length_bucket, round_half_even, utc_date
+from feedlens.functions import length_bucket, round_half_even, utc_date
 from feedlens.functions.metrics import LENGTH_BUCKETS
-from feedlens.functions.text import contains_any
+from feedlens.functions.text import CAPTION_TOPIC_RULES
 from feedlens.operators.current import CURRENT_POSTS_SQL
 from feedlens.operators.posts import LENGTH_BUCKET_CASE_SQL
 
-# Caption topic labels for the engagement-lift comparison: (label, keywords),
-# matched as case-insensitive substrings.
-CAPTION_TOPIC_RULES = [
-    ("video", ["видео", "video", "reel", "сторис", "stories"]),
-    ("photo", ["карусель", "carousel", "фото", "photo"]),
-    ("recipes", ["рецепт", "recipe", "готов", "cook"]),
-    ("advice", ["совет", "advice", "tip", "рекоменд"]),
-    ("promo", ["конкурс", "contest", "giveaway", "розыгрыш", "скидк", "discount", "промо", "promo"]),
-]
-
-
 def caption_length_stats(cur: DataFrame) -> DataFrame:
     """Mean (whole number) and extremes of caption length; NULL captions are left out."""
     return cur.groupBy("account").agg(
@@ -33,11 +22,7 @@ def caption_length_stats(cur: DataFrame) -> DataFrame:
 
 
 def language_mix(cur: DataFrame) -> DataFrame:
-    return (
-        cur.withColumn("language", caption_language("caption"))
-        .groupBy("account", "language")
-        .agg(F.count(F.lit(1)).alias("posts"))
-    )
+    return cur.groupBy("account", "language").agg(F.count(F.lit(1)).alias("posts"))
 
 
 def length_bucket_engagement(cur: DataFrame) -> DataFrame:
@@ -52,23 +37,19 @@ def length_bucket_engagement(cur: DataFrame) -> DataFrame:
     return wide.select("account", F.inline(pairs))
 
 
-def caption_tag_engagement_lift(cur: DataFrame, rules=CAPTION_TOPIC_RULES) -> DataFrame:
+def caption_tag_engagement_lift(cur: DataFrame) -> DataFrame:
     """Per account and caption topic: posts carrying it, mean engagement with
     and without it, and the difference. One aggregation for all topics."""
-    # Lower-case each caption once, in its own projection, for all keyword tests.
-    lowered = cur.select("account", "engagement", F.lower(F.coalesce(F.col("caption"), F.lit(""))).alias("_low"))
-    flagged = lowered.select(
-        "account", "engagement", *[contains_any("_low", kws, lowered=True).alias(f"_t{i}") for i, (_, kws) in enumerate(rules)]
-    )
     aggs = []
-    for i, _ in enumerate(rules):
-        has = F.col(f"_t{i}")
+    labels = [label for label, _ in CAPTION_TOPIC_RULES]
+    for i, label in enumerate(labels):
+        has = F.array_contains("topics", label)
         aggs += [
             F.count_if(has).alias(f"n{i}"),
             F.avg(F.when(has, F.col("engagement"))).alias(f"w{i}"),
             F.avg(F.when(~has, F.col("engagement"))).alias(f"o{i}"),
         ]
-    wide = flagged.groupBy("account").agg(*aggs)
+    wide = cur.groupBy("account").agg(*aggs)
     rows = F.array(
         *[
             F.struct(
@@ -78,29 +59,24 @@ def caption_tag_engagement_lift(cur: DataFrame, rules=CAPTION_TOPIC_RULES) -> Da
                 F.col(f"o{i}").alias("avg_without"),
                 (F.col(f"w{i}") - F.col(f"o{i}")).alias("lift"),
             )
-            for i, (label, _) in enumerate(rules)
+            for i, label in enumerate(labels)
         ]
     )
     return wide.select("account", F.inline(rows))
 
 
-def caption_topic_trend(cur: DataFrame, rules=CAPTION_TOPIC_RULES) -> DataFrame:
+def caption_topic_trend(cur: DataFrame) -> DataFrame:
     """Per account, UTC month of posting and caption topic: posts of the
     month, posts whose caption carries the topic and their share in percent.
     Posts without a time are left out. One aggregation for all topics."""
     timed = cur.filter(F.col("post_time").isNotNull())
-    lowered = timed.select(
-        "account", F.trunc(utc_date("post_time"), "month").alias("month"),
-        F.lower(F.coalesce(F.col("caption"), F.lit(""))).alias("_low"),
-    )
-    flagged = lowered.select(
-        "account", "month", *[contains_any("_low", kws, lowered=True).alias(f"_t{i}") for i, (_, kws) in enumerate(rules)]
-    )
-    wide = flagged.groupBy("account", "month").agg(
-        F.count(F.lit(1)).alias("posts"), *[F.count_if(F.col(f"_t{i}")).alias(f"n{i}") for i, _ in enumerate(rules)]
+    labels = [label for label, _ in CAPTION_TOPIC_RULES]
+    wide = timed.groupBy("account", F.trunc(utc_date("post_time"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        *[F.count_if(F.array_contains("topics", label)).alias(f"n{i}") for i, label in enumerate(labels)],
     )
     rows = F.array(*[
-        F.struct(F.lit(label).alias("topic"), F.col(f"n{i}").alias("posts_with")) for i, (label, _) in enumerate(rules)
+        F.struct(F.lit(label).alias("topic"), F.col(f"n{i}").alias("posts_with")) for i, label in enumerate(labels)
     ])
     return wide.select("account", "month", F.inline(rows), "posts").withColumn(
         "share_pct", F.col("posts_with") / F.col("posts") * 100

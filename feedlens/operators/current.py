@@ -1,4 +1,4 @@
-"""Current posts and unique search hits.
+"""Current posts.
 
 A post is scraped many times: each export that sees it stores a record, some
 records are stored twice, and later scrapes carry larger counters or an
@@ -20,12 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import (
+    caption_language,
     caption_length,
     engagement,
     hashtag_count,
     is_carousel,
     parse_post_time,
 )
+from feedlens.functions.text import caption_topics, content_format_tags, theme_tags
 
 # Latest scrape first; equal scrape times fall back to the later export and
 # the later position, so the choice is deterministic.
@@ -47,7 +49,9 @@ def current_posts(posts: DataFrame) -> DataFrame:
 def with_post_measures(posts: DataFrame) -> DataFrame:
     """Add the standard per-post columns. Catalyst drops whichever ones a
     query does not use, so adding them all costs nothing."""
-    return posts.withColumns(
+    # In a projection of its own, so that all keyword tests share one lower-casing.
+    lowered = posts.withColumn("_low", F.coalesce(F.lower("caption"), F.lit("")))
+    return lowered.withColumns(
         {
             "account": F.col("ownerUsername"),
             "engagement": engagement(),
@@ -55,21 +59,19 @@ def with_post_measures(posts: DataFrame) -> DataFrame:
             "caption_length": caption_length("caption"),
             "hashtag_count": hashtag_count("hashtags"),
             "is_carousel": is_carousel("childPosts"),
+            "language": caption_language("caption"),
+            "topics": caption_topics("_low"),
+            "content_types": content_format_tags("_low", lowered=True),
+            "key_themes": theme_tags("_low", lowered=True),
         }
-    )
+    ).drop("_low")
 
 
 def current_post_measures(posts: DataFrame) -> DataFrame:
-    """Current posts with the standard per-post columns."""
-    return with_post_measures(current_posts(posts))
-
-
-def current_facts(posts: DataFrame, *facts: Column | str) -> DataFrame:
-    """`facts` of every current post, which may use the standard columns. They
-    are computed per record before the latest record is picked, so that
-    captions and other long columns are never shuffled."""
-    version = ["id", "scraped_at", "export_id", "pos"]
-    return current_posts(with_post_measures(posts).select(*version, *facts)).drop(*version[1:])
+    """Current posts with the standard per-post columns. These are computed
+    per record before the latest record is picked, so that a job that needs only
+    them never shuffles captions."""
+    return current_posts(with_post_measures(posts))
 
 
 def feed_order() -> list[Column]:
@@ -77,15 +79,6 @@ def feed_order() -> list[Column]:
     return [F.col("post_time").desc_nulls_last(), F.col("id").asc()]
 
 
-def unique_hits(search_results: DataFrame) -> DataFrame:
-    """Search hits with stored copies removed: of a (query_id, pos) stored
-    twice the smaller result_id stays. NULL text and url become ''."""
-    hits = latest_per_key(search_results, ["query_id", "pos"], [F.col("result_id").asc()])
-    return hits.withColumns(
-        {"text": F.coalesce(F.col("text"), F.lit("")), "url": F.coalesce(F.col("url"), F.lit(""))}
-    )
-
-
 # DuckDB form of the same definitions, used as the prefix of the reference
 # SQL that tests compare the operators with.
 POST_TIME_SQL = (

@@ -1,8 +1,9 @@
 """Competitor mining over search hits: per-hit facts, numbered source
 profiles, brand roll-ups, a monthly mention timeline and text chunks.
 
-Per-hit facts are narrow projections of built-in regexp and string
-functions. Roll-ups are keyed by brand and partially aggregated.
+`mined_hits` reduces the long texts to short facts with built-in regexp and
+string functions; everything else is built on these facts. Roll-ups are keyed
+by brand and partially aggregated.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from feedlens.functions.text import (
     theme_tags,
     ugc_flag,
 )
-from feedlens.operators.current import UNIQUE_HITS_SQL
+from feedlens.operators.current import UNIQUE_HITS_SQL, latest_per_key
 from feedlens.operators.ranking import number_rows
 
 SNIPPET_CHARS = 300
@@ -58,21 +59,26 @@ def hit_facts(hits: DataFrame) -> DataFrame:
     ).drop("_low", "_fm")
 
 
-PROFILE_COLUMNS = [
+FACT_COLUMNS = [
     "brand", "result_id", "query_id", "pos", "fetched_at", "url", "snippet", "instagram", "telegram", "followers",
     "influencers", "content_types", "key_themes", "ugc_mentions", "promo_mechanics",
 ]
 
 
-def profile_facts(hits: DataFrame) -> DataFrame:
-    """Every mined fact of each hit and its snippet, without the long text:
-    the narrow table that profiles and brand roll-ups can all be built from."""
-    facts = hit_facts(hits).withColumn("snippet", F.concat(F.substring("text", 1, SNIPPET_CHARS), F.lit("...")))
-    return facts.select(*PROFILE_COLUMNS)
+def mined_hits(search_results: DataFrame) -> DataFrame:
+    """Every search hit with its mined facts and a snippet of its text. Of a
+    (query_id, pos) stored twice the smaller result_id stays. Texts are mined
+    before these copies are dropped, so only short facts are shuffled; Catalyst
+    leaves out the facts that a job does not use."""
+    filled = search_results.withColumns(
+        {"text": F.coalesce(F.col("text"), F.lit("")), "url": F.coalesce(F.col("url"), F.lit(""))}
+    )
+    facts = hit_facts(filled).withColumn("snippet", F.concat(F.substring("text", 1, SNIPPET_CHARS), F.lit("...")))
+    return latest_per_key(facts.select(*FACT_COLUMNS), ["query_id", "pos"], [F.col("result_id").asc()])
 
 
-def number_profiles(facts: DataFrame) -> DataFrame:
-    """Number the hits of each brand from 1 (by fetch time, search and rank).
+def source_profiles(facts: DataFrame) -> DataFrame:
+    """One profile per hit, numbered within its brand from 1 (by fetch time, search and rank).
     The numbering is distributed, so a dominant brand is not gathered into
     one task."""
     numbered = number_rows(
@@ -84,13 +90,8 @@ def number_profiles(facts: DataFrame) -> DataFrame:
     )
 
 
-def source_profiles(hits: DataFrame) -> DataFrame:
-    """One numbered profile per hit."""
-    return number_profiles(profile_facts(hits))
-
-
-def handles_of(facts: DataFrame) -> DataFrame:
-    """Distinct non-empty (brand, platform, handle) from mined facts."""
+def _handles(facts: DataFrame) -> DataFrame:
+    """The handles of every hit: brand, platform, handle (case kept)."""
     handles = facts.select(
         "brand",
         F.inline(F.array(
@@ -98,36 +99,20 @@ def handles_of(facts: DataFrame) -> DataFrame:
             F.struct(F.lit("telegram").alias("platform"), F.col("telegram").alias("handle")),
         )),
     )
-    return handles.filter(F.col("handle") != "").distinct()
+    return handles.filter(F.col("handle") != "")
 
 
-def brand_handles(hits: DataFrame) -> DataFrame:
+def brand_handles(facts: DataFrame) -> DataFrame:
     """Distinct non-empty handles per brand and platform (case kept)."""
-    handles = hits.select(
-        "brand",
-        F.inline(
-            F.array(
-                F.struct(F.lit("instagram").alias("platform"), instagram_handle("text").alias("handle")),
-                F.struct(F.lit("telegram").alias("platform"), telegram_handle("text").alias("handle")),
-            )
-        ),
-    )
-    return handles.filter(F.col("handle") != "").distinct()
+    return _handles(facts).distinct()
 
 
-def brand_handle_overlap(hits: DataFrame) -> DataFrame:
+def brand_handle_overlap(facts: DataFrame) -> DataFrame:
     """Handles (per platform, case kept) found in the hits of more than one
     brand: how many brands and hits mention them, and the brands in name
     order. Hits are first reduced per (platform, handle, brand), so the
     brand list of a handle holds at most one entry per listed brand."""
-    found = hits.select(
-        "brand",
-        F.inline(F.array(
-            F.struct(F.lit("instagram").alias("platform"), instagram_handle("text").alias("handle")),
-            F.struct(F.lit("telegram").alias("platform"), telegram_handle("text").alias("handle")),
-        )),
-    ).filter(F.col("handle") != "")
-    per_brand = found.groupBy("platform", "handle", "brand").agg(F.count(F.lit(1)).alias("_hits"))
+    per_brand = _handles(facts).groupBy("platform", "handle", "brand").agg(F.count(F.lit(1)).alias("_hits"))
     return per_brand.groupBy("platform", "handle").agg(
         F.count(F.lit(1)).alias("brands"),
         F.sum("_hits").alias("hits"),
@@ -135,34 +120,27 @@ def brand_handle_overlap(hits: DataFrame) -> DataFrame:
     ).filter(F.col("brands") > 1)
 
 
-def _lowered(hits: DataFrame) -> DataFrame:
-    """Brand and lower-cased text, so that keyword tests share one lower-casing."""
-    return hits.select("brand", F.lower("text").alias("_low"))
-
-
-def brand_content_types(hits: DataFrame) -> DataFrame:
-    labels = content_format_tags("_low", lowered=True)
-    return _lowered(hits).select("brand", F.explode(labels).alias("content_type")).distinct()
+def brand_content_types(facts: DataFrame) -> DataFrame:
+    return facts.select("brand", F.explode("content_types").alias("content_type")).distinct()
 
 
-def brand_themes(hits: DataFrame) -> DataFrame:
-    return _lowered(hits).select("brand", F.explode(theme_tags("_low", lowered=True)).alias("theme")).distinct()
+def brand_themes(facts: DataFrame) -> DataFrame:
+    return facts.select("brand", F.explode("key_themes").alias("theme")).distinct()
 
 
-def brand_ugc_count(hits: DataFrame) -> DataFrame:
-    return _lowered(hits).groupBy("brand").agg(F.count_if(ugc_flag("_low", lowered=True)).alias("ugc_sources"))
+def brand_ugc_count(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("brand").agg(F.count_if("ugc_mentions").alias("ugc_sources"))
 
 
-def brand_mention_timeline(hits: DataFrame) -> DataFrame:
+def brand_mention_timeline(facts: DataFrame) -> DataFrame:
     """Hits per brand and UTC calendar month of fetch, and how many mention
     an audience figure, a handle or a promotion."""
     month = F.trunc(utc_date("fetched_at"), "month")
-    has_handle = (instagram_handle("text") != "") | (telegram_handle("text") != "")
-    return _staged(hits).groupBy("brand", month.alias("month")).agg(
+    return facts.groupBy("brand", month.alias("month")).agg(
         F.count(F.lit(1)).alias("hits"),
-        F.count_if(followers_from_match("_fm") > 0).alias("with_followers"),
-        F.count_if(has_handle).alias("with_handle"),
-        F.count_if(F.size(promo_tags("_low", lowered=True)) > 0).alias("with_promo"),
+        F.count_if(F.col("followers") > 0).alias("with_followers"),
+        F.count_if((F.col("instagram") != "") | (F.col("telegram") != "")).alias("with_handle"),
+        F.count_if(F.size("promo_mechanics") > 0).alias("with_promo"),
     )
 
 

@@ -14,15 +14,19 @@ parts in order gives the whole report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import calendar
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions import round_half_even, utc_date
-from feedlens.operators import captions, comments, engagement, hashtags, mining, timing
+from feedlens.functions import caption_language, round_half_even, utc_date
+from feedlens.functions.metrics import LENGTH_BUCKETS
+from feedlens.operators import comments, engagement, hashtags, mining
 from feedlens.operators.accounts import account_identity
+from feedlens.operators.breakdowns import breakdowns, post_features
 from feedlens.operators.engagement import DEFAULT_FOLLOWERS
 from feedlens.operators.ranking import number_rows
-from feedlens.operators.timing import elapsed_days
+from feedlens.operators.timing import BEST_SLOTS, PEAK_WINDOW_HOURS, elapsed_days
 
 BLOCKS_PER_PART = 50
 HANDLES_PER_PART = 200
@@ -51,17 +55,59 @@ def _fixed_lines(df: DataFrame, sections: dict[int, list[F.Column]]) -> DataFram
 
 
 def report_posts(cur: DataFrame) -> DataFrame:
-    """The per-post columns the report sections read."""
-    return cur.select(
+    """The per-post columns the report sections read. The report needs whole
+    captions, so the language is found once the latest records are picked."""
+    return cur.withColumn("language", caption_language("caption")).select(
         "account", "id", "post_time", "engagement", "likesCount", "commentsCount", "type", "is_carousel",
-        "caption", "caption_length", "hashtags", "latestComments",
+        "caption", "caption_length", "language", "hashtags", "latestComments",
     )
 
 
-def account_facts(cur: DataFrame, accounts: DataFrame, posts: DataFrame, tags: DataFrame, hours: DataFrame) -> DataFrame:
+def ranked_features(cur: DataFrame) -> DataFrame:
+    """The posts and mean engagement of every type, language, length bucket,
+    weekday and hour of an account, from one aggregation: account, feature,
+    value, posts, avg_engagement, with `pct`, the share of the account's posts,
+    and `rank` by mean engagement within the feature (earlier hour or weekday
+    first among equals)."""
+    rows = post_features(cur).drop("month")
+    used = F.get("used", F.lit(0))
+    groups = breakdowns(rows, rows.columns[2:], most=1).select(
+        "account", used["feature"].alias("feature"), used["value"].alias("value"), "posts", "avg_engagement"
+    )
+    total = F.max(F.when(F.col("feature").isNull(), F.col("posts"))).over(Window.partitionBy("account"))
+    weekday = F.array_position(F.array(*[F.lit(day) for day in calendar.day_name]), F.col("value"))
+    earlier = F.when(F.col("feature") == "hour", F.col("value").try_cast("int")).otherwise(weekday)
+    best = Window.partitionBy("account", "feature").orderBy(F.col("avg_engagement").desc_nulls_last(), earlier)
+    return groups.withColumns({
+        "pct": round_half_even(F.col("posts") / total * 100, 1), "rank": F.row_number().over(best)
+    }).filter(F.col("feature").isNotNull())
+
+
+def feature_lines(features: DataFrame) -> DataFrame:
+    """The report lines on types, languages, best hours and best weekdays."""
+    feature, value = F.col("feature"), F.col("value")
+    best = F.col("avg_engagement").isNotNull() & (F.col("rank") <= BEST_SLOTS)
+    kinds = {
+        3: (feature == "type", -F.col("posts"),
+            F.concat(F.lit("- "), value, F.lit(": "), _int("posts"), F.lit(" posts ("), _num("pct", 1), F.lit("%)"))),
+        5: (feature == "language", -F.col("posts"), F.concat(F.lit("- Language "), value, F.lit(": "), _int("posts"), F.lit(" posts"))),
+        12: ((feature == "hour") & best, F.col("rank"), F.concat(
+            F.lit("- "), F.lpad(value, 2, "0"), F.lit(":00 - "), _num("avg_engagement", 1), F.lit(" average engagement ("),
+            _int("posts"), F.lit(" posts)"))),
+        14: ((feature == "day_of_week") & best, F.col("rank"),
+             F.concat(F.lit("- "), value, F.lit(": "), _num("avg_engagement", 1), F.lit(" average engagement"))),
+    }
+    line = F.lit(None)
+    for section, (applies, number, text) in kinds.items():
+        row = F.struct(F.lit(section).alias("sec"), number.cast("int").alias("ln"), text.alias("line"))
+        line = F.when(applies, row).otherwise(line)
+    return features.select("account", line.alias("_line")).filter(F.col("_line").isNotNull()).select("account", "_line.*")
+
+
+def account_facts(cur: DataFrame, accounts: DataFrame, posts: DataFrame, tags: DataFrame, features: DataFrame) -> DataFrame:
     """Every per-account figure the report prints. The post-level figures
     come from one aggregation; display name, audience, and what the account's
-    `tags` and best `hours` give are joined on (one row per account each)."""
+    `tags` and `features` give are joined on (one row per account each)."""
     eng, likes, cmts = F.col("engagement"), F.col("likesCount"), F.col("commentsCount")
     timed = F.col("post_time")
     n_timed = F.count(timed)
@@ -91,7 +137,12 @@ def account_facts(cur: DataFrame, accounts: DataFrame, posts: DataFrame, tags: D
     audience = accounts.select(F.col("username").alias("account"), "followers")
     followers_used = F.when(F.col("followers") > 0, F.col("followers")).otherwise(F.lit(DEFAULT_FOLLOWERS).cast("long"))
     names = account_identity(posts).select("account", "full_name")
-    peak = timing.peak_window(hours.filter(F.col("rank") == 1))
+    is_best_hour = (F.col("feature") == "hour") & (F.col("rank") == 1) & F.col("avg_engagement").isNotNull()
+    of_features = features.groupBy("account").agg(
+        F.max(F.when(is_best_hour, F.col("value").cast("int"))).alias("start_hour"),
+        *[F.max(F.when((F.col("feature") == "length_bucket") & (F.col("value") == label), F.col("avg_engagement"))).alias(label)
+          for label, _, _ in LENGTH_BUCKETS],
+    ).withColumn("end_hour", F.col("start_hour") + PEAK_WINDOW_HOURS)
     tag_facts = tags.groupBy("account").agg(
         F.count(F.lit(1)).alias("total_unique"),
         F.min_by("hashtag", F.struct((-F.col("uses")).alias("u"), "first_seen")).alias("top_tag"),
@@ -99,7 +150,7 @@ def account_facts(cur: DataFrame, accounts: DataFrame, posts: DataFrame, tags: D
     facts = base.join(audience, "account", "left").withColumn("followers_used", followers_used).withColumn(
         "engagement_rate", round_half_even(F.col("avg_engagement") / F.col("followers_used") * 100)
     )
-    for extra in (tag_facts, names, peak):
+    for extra in (tag_facts, names, of_features):
         facts = facts.join(extra, "account", "left")
     return facts
 
@@ -107,11 +158,11 @@ def account_facts(cur: DataFrame, accounts: DataFrame, posts: DataFrame, tags: D
 def account_reports(cur: DataFrame, accounts: DataFrame, posts: DataFrame, generated_at: str) -> DataFrame:
     """(account, report) with sections: summary, engagement and top posts,
     content, captions, hashtags, timing, comments and headline figures. Tags
-    and best hours serve several sections, so they are aggregated once and
-    checkpointed."""
+    and the breakdowns by feature serve several sections, so they are aggregated
+    once and checkpointed."""
     tags = hashtags.tag_ranking_input(cur).checkpoint()
-    hours = timing.best_hours(cur).checkpoint()
-    facts = account_facts(cur, accounts, posts, tags, hours)
+    features = ranked_features(cur).checkpoint()
+    facts = account_facts(cur, accounts, posts, tags, features)
     fixed: dict[int, list[F.Column]] = {}
 
     fixed[0] = [
@@ -148,9 +199,6 @@ def account_reports(cur: DataFrame, accounts: DataFrame, posts: DataFrame, gener
     fixed[2] = [
         F.lit(""), F.lit("## Content"), F.lit("### Content types"),
     ]
-    mix = engagement.content_type_mix(cur)
-    mix_lines = _lines(mix, 3, -F.col("posts"), F.concat(
-        F.lit("- "), F.col("type"), F.lit(": "), _int("posts"), F.lit(" posts ("), _num("pct", 1), F.lit("%)")))
     fixed[4] = [
         F.concat(F.lit("- Carousels: "), _int("carousel_count"), F.lit(", average engagement "),
                  _num("carousel_avg_engagement", 2)),
@@ -159,14 +207,9 @@ def account_reports(cur: DataFrame, accounts: DataFrame, posts: DataFrame, gener
         F.concat(F.lit("- Length: average "), _int("avg_length"), F.lit(", longest "), _int("max_length"),
                  F.lit(", shortest "), _int("min_length")),
     ]
-    lang = captions.language_mix(cur)
-    lang_lines = _lines(lang, 5, -F.col("posts"), F.concat(F.lit("- Language "), F.col("language"), F.lit(": "), _int("posts"), F.lit(" posts")))
-    bucket = captions.length_bucket_engagement(cur)
-    bucket_order = F.when(F.col("length_bucket") == "Short", 0).when(F.col("length_bucket") == "Medium", 1) \
-        .when(F.col("length_bucket") == "Long", 2).otherwise(3)
-    bucket_lines = _lines(bucket, 6, bucket_order, F.concat(
-        F.lit("- "), F.col("length_bucket"), F.lit(" captions: "), _num("avg_engagement", 1), F.lit(" average engagement")))
-
+    fixed[6] = [
+        F.concat(F.lit(f"- {label} captions: "), _num(label, 1), F.lit(" average engagement")) for label, _, _ in LENGTH_BUCKETS
+    ]
     fixed[7] = [
         F.lit(""), F.lit("## Hashtags"), F.concat(F.lit("- Distinct hashtags: "), _int("total_unique")),
         F.lit("### Most used"),
@@ -181,13 +224,7 @@ def account_reports(cur: DataFrame, accounts: DataFrame, posts: DataFrame, gener
         F.lit(" average engagement")))
 
     fixed[11] = [F.lit(""), F.lit("## Posting times (UTC)"), F.lit("### Best hours")]
-    hour_lines = _lines(hours, 12, F.col("rank"), F.concat(
-        F.lit("- "), F.lpad(F.col("hour").cast("string"), 2, "0"), F.lit(":00 - "), _num("avg_engagement", 1),
-        F.lit(" average engagement ("), _int("posts"), F.lit(" posts)")))
     fixed[13] = [F.lit("### Best weekdays")]
-    days = timing.best_weekdays(cur)
-    day_lines = _lines(days, 14, F.col("rank"), F.concat(
-        F.lit("- "), F.col("day_of_week"), F.lit(": "), _num("avg_engagement", 1), F.lit(" average engagement")))
 
     fixed[15] = [
         F.lit(""), F.lit("## Comments"),
@@ -209,8 +246,7 @@ def account_reports(cur: DataFrame, accounts: DataFrame, posts: DataFrame, gener
         F.concat(F.lit("- Posts per week: "), _num("posts_per_week", 2)),
     ]
 
-    parts = [_fixed_lines(facts, fixed), top_lines, mix_lines, lang_lines, bucket_lines,
-             used_lines, perf_lines, hour_lines, day_lines, sample_lines]
+    parts = [_fixed_lines(facts, fixed), feature_lines(features), top_lines, used_lines, perf_lines, sample_lines]
     lines = parts[0]
     for p in parts[1:]:
         lines = lines.unionByName(p)
@@ -224,11 +260,10 @@ def brand_report_parts(hits: DataFrame, brands: DataFrame, generated_at: str,
                        blocks_per_part: int = BLOCKS_PER_PART, handles_per_part: int = HANDLES_PER_PART) -> DataFrame:
     """(brand, part, report) in part order; see the module docstring.
 
-    The long hit texts are mined once: the narrow per-hit facts are
-    checkpointed and the source blocks, roll-ups and handle lists are all
+    `hits` holds the mined facts of every hit. They are checkpointed, and the source blocks, roll-ups and handle lists are all
     built from that copy."""
-    facts = mining.profile_facts(hits).checkpoint(eager=True)
-    profiles = mining.number_profiles(facts)
+    facts = hits.checkpoint(eager=True)
+    profiles = mining.source_profiles(facts)
     block = F.concat_ws(
         "\n",
         F.concat(F.lit("### Source "), F.col("source_no").cast("string")),
@@ -301,7 +336,7 @@ def brand_report_parts(hits: DataFrame, brands: DataFrame, generated_at: str,
         ).alias("report"),
     )
     handles = number_rows(
-        mining.handles_of(facts), ["brand"], [F.col("platform").asc(), F.col("handle").asc()], "handle_no"
+        mining.brand_handles(facts), ["brand"], [F.col("platform").asc(), F.col("handle").asc()], "handle_no"
     )
     handle_part = F.floor((F.col("handle_no") - 1) / handles_per_part).cast("int") + 1
     handle_lines = (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import utc_date
-from feedlens.functions.text import CONTENT_FORMAT_RULES, THEME_RULES, contains_any, follower_match, followers_from_match
+from feedlens.functions.text import CONTENT_FORMAT_RULES, THEME_RULES
 from feedlens.functions.time import MICROS_PER_DAY
 from feedlens.operators.current import CURRENT_POSTS_SQL, UNIQUE_HITS_SQL
 from feedlens.operators.mining import FOLLOWER_COUNT_SQL_EXPR
@@ -112,15 +112,14 @@ def campaign_detection(
     return campaigns.join(baseline, "account", "left").withColumn("engagement_lift", lift)
 
 
-def brand_share_of_voice(hits: DataFrame, brands: DataFrame) -> DataFrame:
+def brand_share_of_voice(facts: DataFrame, brands: DataFrame) -> DataFrame:
     """Per market (brand country; NULL when the brand is not listed), UTC
     month of fetch and brand: hits and the share of the market-month's hits
     in percent; hits stating an audience figure and their share."""
     month = F.trunc(utc_date("fetched_at"), "month")
-    staged = hits.withColumn("_fm", follower_match("text"))
-    per_brand = staged.groupBy("brand", month.alias("month")).agg(
+    per_brand = facts.groupBy("brand", month.alias("month")).agg(
         F.count(F.lit(1)).alias("hits"),
-        F.count_if(followers_from_match("_fm") > 0).alias("with_followers"),
+        F.count_if(F.col("followers") > 0).alias("with_followers"),
     )
     with_market = per_brand.join(brands.select("brand", F.col("country").alias("market")), "brand", "left")
     market = Window.partitionBy("market", "month")
@@ -136,7 +135,7 @@ def brand_share_of_voice(hits: DataFrame, brands: DataFrame) -> DataFrame:
     )
 
 
-def competitor_audience_trend(hits: DataFrame) -> DataFrame:
+def competitor_audience_trend(facts: DataFrame) -> DataFrame:
     """Per brand and UTC month of fetch: hits, hits stating an audience
     figure, the largest figure stated and the latest one (from the most
     recently fetched hit stating a figure; a later search, then the higher
@@ -144,25 +143,23 @@ def competitor_audience_trend(hits: DataFrame) -> DataFrame:
     latest figure is a `max_by`, so the aggregation stays partial however
     many hits a brand has."""
     month = F.trunc(utc_date("fetched_at"), "month")
-    matched = hits.select("brand", "fetched_at", "query_id", "pos", follower_match("text").alias("_fm"))
-    staged = matched.withColumn("_f", followers_from_match("_fm"))
-    stated = F.col("_f") > 0
+    stated = F.col("followers") > 0
     recency = F.when(stated, F.struct("fetched_at", "query_id", F.negative("pos").alias("_rank")))
-    return staged.groupBy("brand", month.alias("month")).agg(
+    return facts.groupBy("brand", month.alias("month")).agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_if(stated).alias("hits_with_figure"),
-        F.max(F.when(stated, F.col("_f"))).alias("max_followers"),
-        F.max_by("_f", recency).alias("latest_followers"),
+        F.max(F.when(stated, F.col("followers"))).alias("max_followers"),
+        F.max_by("followers", recency).alias("latest_followers"),
     )
 
 
-def brand_follower_rank(hits: DataFrame, brands: DataFrame) -> DataFrame:
+def brand_follower_rank(facts: DataFrame, brands: DataFrame) -> DataFrame:
     """Per market (brand country; NULL when the brand is not listed) and
     UTC month of fetch: the brands with an audience figure that month,
     ranked by the largest figure stated (ties go to the brand name). Built
     on the monthly audience trend, so the rank window sees one row per
     brand, not one per hit."""
-    trend = competitor_audience_trend(hits).filter(F.col("max_followers").isNotNull())
+    trend = competitor_audience_trend(facts).filter(F.col("max_followers").isNotNull())
     with_market = trend.join(brands.select("brand", F.col("country").alias("market")), "brand", "left")
     w = Window.partitionBy("market", "month").orderBy(F.col("max_followers").desc(), F.col("brand").asc())
     return with_market.select(
@@ -207,8 +204,10 @@ GAP_RULES = [("content_type", label, kws) for label, kws in CONTENT_FORMAT_RULES
 ]
 
 
-def _label_flags(low: str) -> list[F.Column]:
-    return [contains_any(low, kws, lowered=True).alias(f"_g{i}") for i, (_, _, kws) in enumerate(GAP_RULES)]
+def _label_counts() -> list[F.Column]:
+    """How many hits or posts mention each label."""
+    found = {"content_type": "content_types", "theme": "key_themes"}
+    return [F.count_if(F.array_contains(found[kind], label)).alias(f"n{i}") for i, (kind, label, _) in enumerate(GAP_RULES)]
 
 
 def _label_rows(count_col: str) -> F.Column:
@@ -218,22 +217,16 @@ def _label_rows(count_col: str) -> F.Column:
     ])
 
 
-def competitor_content_gap(hits: DataFrame, cur: DataFrame) -> DataFrame:
+def competitor_content_gap(facts: DataFrame, cur: DataFrame) -> DataFrame:
     """Per brand and content-format or theme label: the brand's hits, how
     many mention the label and their share in percent, beside the share of
     all current posts whose caption carries the same label; `gap_pct` is the
     difference (positive: discussed around the competitor more than posted
     by the tracked accounts). Each side is one aggregation with a column per
     label; the post side is a single row, so the join is one row per label."""
-    hit_low = hits.select("brand", F.lower("text").alias("_low"))
-    per_brand = hit_low.select("brand", *_label_flags("_low")).groupBy("brand").agg(
-        F.count(F.lit(1)).alias("brand_hits"), *[F.count_if(f"_g{i}").alias(f"n{i}") for i in range(len(GAP_RULES))]
-    )
+    per_brand = facts.groupBy("brand").agg(F.count(F.lit(1)).alias("brand_hits"), *_label_counts())
     brand_rows = per_brand.select("brand", "brand_hits", F.inline(_label_rows("hits_with_label")))
-    post_low = cur.select(F.lower(F.coalesce(F.col("caption"), F.lit(""))).alias("_low"))
-    overall = post_low.select(*_label_flags("_low")).agg(
-        F.count(F.lit(1)).alias("posts"), *[F.count_if(f"_g{i}").alias(f"n{i}") for i in range(len(GAP_RULES))]
-    )
+    overall = cur.agg(F.count(F.lit(1)).alias("posts"), *_label_counts())
     post_rows = overall.select("posts", F.inline(_label_rows("posts_with_label")))
     post_share = F.when(F.col("posts") > 0, F.col("posts_with_label") / F.col("posts") * 100)
     joined = brand_rows.join(post_rows.select("label_kind", "label", post_share.alias("post_share_pct")),

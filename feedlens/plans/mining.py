@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from feedlens.operators import lookalikes, mining, trends, web_texts
-from feedlens.operators.current import current_post_measures, unique_hits
+from feedlens.operators.current import current_post_measures
 from feedlens.sources import read_brands, read_partner_results, read_posts, read_search_results
 from feedlens.session import job
 
 
-def _hits(spark, tables_dir):
-    return unique_hits(read_search_results(spark, tables_dir))
+def _facts(spark, tables_dir):
+    return mining.mined_hits(read_search_results(spark, tables_dir))
 
 
 def _web_hits(spark, tables_dir):
@@ -25,10 +25,6 @@ def _brand_hits(spark, tables_dir):
     return web_texts.web_hits({"search_results": read_search_results(spark, tables_dir)})
 
 
-def _facts(spark, tables_dir):
-    return mining.hit_facts(_hits(spark, tables_dir))
-
-
 @job
 def instagram_handles(spark, tables_dir):
     return _facts(spark, tables_dir).select("result_id", "brand", "instagram")
@@ -71,32 +67,32 @@ def promo_tags(spark, tables_dir):
 
 @job
 def source_profiles(spark, tables_dir):
-    return mining.source_profiles(_hits(spark, tables_dir))
+    return mining.source_profiles(_facts(spark, tables_dir))
 
 
 @job
 def brand_handles(spark, tables_dir):
-    return mining.brand_handles(_hits(spark, tables_dir))
+    return mining.brand_handles(_facts(spark, tables_dir))
 
 
 @job
 def brand_content_types(spark, tables_dir):
-    return mining.brand_content_types(_hits(spark, tables_dir))
+    return mining.brand_content_types(_facts(spark, tables_dir))
 
 
 @job
 def brand_themes(spark, tables_dir):
-    return mining.brand_themes(_hits(spark, tables_dir))
+    return mining.brand_themes(_facts(spark, tables_dir))
 
 
 @job
 def brand_ugc_count(spark, tables_dir):
-    return mining.brand_ugc_count(_hits(spark, tables_dir))
+    return mining.brand_ugc_count(_facts(spark, tables_dir))
 
 
 @job
 def brand_mention_timeline(spark, tables_dir):
-    return mining.brand_mention_timeline(_hits(spark, tables_dir))
+    return mining.brand_mention_timeline(_facts(spark, tables_dir))
 
 
 @job
@@ -107,33 +103,33 @@ def text_chunks(spark, tables_dir):
 
 @job
 def brand_share_of_voice(spark, tables_dir):
-    return trends.brand_share_of_voice(_hits(spark, tables_dir), read_brands(spark, tables_dir))
+    return trends.brand_share_of_voice(_facts(spark, tables_dir), read_brands(spark, tables_dir))
 
 
 @job
 def competitor_audience_trend(spark, tables_dir):
-    return trends.competitor_audience_trend(_hits(spark, tables_dir))
+    return trends.competitor_audience_trend(_facts(spark, tables_dir))
 
 
 @job
 def brand_source_domains(spark, tables_dir):
-    return mining.brand_source_domains(_hits(spark, tables_dir))
+    return mining.brand_source_domains(_facts(spark, tables_dir))
 
 
 @job
 def competitor_content_gap(spark, tables_dir):
     """Search hits about each brand against the current posts of all tracked accounts."""
-    return trends.competitor_content_gap(_hits(spark, tables_dir), current_post_measures(read_posts(spark, tables_dir)))
+    return trends.competitor_content_gap(_facts(spark, tables_dir), current_post_measures(read_posts(spark, tables_dir)))
 
 
 @job
 def brand_handle_overlap(spark, tables_dir):
-    return mining.brand_handle_overlap(_hits(spark, tables_dir))
+    return mining.brand_handle_overlap(_facts(spark, tables_dir))
 
 
 @job
 def brand_follower_rank(spark, tables_dir):
-    return trends.brand_follower_rank(_hits(spark, tables_dir), read_brands(spark, tables_dir))
+    return trends.brand_follower_rank(_facts(spark, tables_dir), read_brands(spark, tables_dir))
 
 
 @job

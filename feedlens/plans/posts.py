@@ -359,7 +359,7 @@ def daily_timeline(spark, tables_dir):
 
 @job
 def account_breakdowns(spark, tables_dir):
-    return breakdowns.account_breakdowns(read_posts(spark, tables_dir))
+    return breakdowns.account_breakdowns(_cur(spark, tables_dir))
 
 
 @job

@@ -7,7 +7,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.operators.current import current_post_measures, unique_hits
+from feedlens.operators.current import current_post_measures
+from feedlens.operators.mining import mined_hits
 from feedlens.operators.reports import account_reports, brand_report_parts, report_posts
 from feedlens.session import ensure_checkpoint_dir, fresh_output_dir, job
 from feedlens.sinks.reports import write_reports as write_report_files
@@ -34,7 +35,7 @@ def brand_competitor_report(spark: SparkSession, tables_dir: str, generated_at:
     The mined facts of the hits are checkpointed to the shared checkpoint
     folder once and every part reads that copy."""
     ensure_checkpoint_dir(spark)
-    hits = unique_hits(read_search_results(spark, tables_dir))
+    hits = mined_hits(read_search_results(spark, tables_dir))
     return brand_report_parts(hits, read_brands(spark, tables_dir), generated_at or _now())
 
 

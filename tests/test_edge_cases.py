@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import caption_language, length_bucket, parse_post_time, round_half_even
 from feedlens.operators import captions, comments, engagement, hashtags, mining, posts, timing
-from feedlens.operators.current import current_post_measures, unique_hits
+from feedlens.operators.current import current_post_measures
 from tests.helpers import BASE_TIME, comment, hits_df, post, posts_df
 
 
@@ -128,7 +128,7 @@ def test_latest_scrape_wins_and_copies_count_once(spark):
 def test_handles(spark):
     # Made-up snippets for the handle patterns.
     texts = ["mail a@b.com", "see @brand.uz.", "@first t.me/second", "instagram.com/Shop_1 now", None]
-    hits = mining.hit_facts(unique_hits(hits_df(spark, texts)))
+    hits = mining.mined_hits(hits_df(spark, texts))
     got = [(r["instagram"], r["telegram"]) for r in hits.orderBy("pos").collect()]
     assert got == [("b.com", "b"), ("brand.uz.", "brand"), ("first", "first"), ("Shop_1", ""), ("", "")]
 
@@ -136,7 +136,7 @@ def test_handles(spark):
 def test_follower_counts(spark):
     texts = ["45K подписчиков", "1.5М подписчиков", "12.7 subscribers", "2M followers", "45 K followers",
              "28,719 followers", "32.3K followers", "2м подписчиков", "no figure"]
-    hits = mining.hit_facts(unique_hits(hits_df(spark, texts)))
+    hits = mining.mined_hits(hits_df(spark, texts))
     got = [r["followers"] for r in hits.orderBy("pos").collect()]
     assert got == [45000, 1500000, 12, 0, 0, 719, 32299, 2000000, 0]
 
@@ -145,13 +145,13 @@ def test_influencer_names(spark):
     # The run of letters is greedy: a second role word inside it is swallowed.
     texts = ["блогер Анна Тестова и друзья, ок", "блогер Алёна", "blogger Anna", "АМБАССАДОР Иван и блогер Иван",
              "блогер Иван, блогер Олег; блогер Иван"]
-    hits = mining.hit_facts(unique_hits(hits_df(spark, texts)))
+    hits = mining.mined_hits(hits_df(spark, texts))
     got = [r["influencers"] for r in hits.orderBy("pos").collect()]
     assert got == [["Анна Тестова и друзья"], ["Ал"], [], ["Иван и блогер Иван"], ["Иван", "Олег"]]
 
 
 def test_keyword_tags_are_case_insensitive_substrings(spark):
-    hits = mining.hit_facts(unique_hits(hits_df(spark, ["ВИДЕО", "multiple", "Скидка и GIVEAWAY", "отзывы ugc"])))
+    hits = mining.mined_hits(hits_df(spark, ["ВИДЕО", "multiple", "Скидка и GIVEAWAY", "отзывы ugc"]))
     got = [(r["content_types"], r["key_themes"], r["promo_mechanics"], r["ugc_mentions"]) for r in hits.orderBy("pos").collect()]
     assert got[0][0] == ["Видео контент"]
     assert got[1][1] == ["Советы по уходу"]
@@ -175,4 +175,4 @@ def test_text_chunks_round_trip_whole_text(spark):
 
 def test_duplicate_hits_keep_smaller_result_id(spark):
     df = hits_df(spark, ["@a", "@b"]).union(hits_df(spark, ["@a"]).withColumn("result_id", F.lit(99).cast("long")))
-    assert sorted(r["result_id"] for r in unique_hits(df).collect()) == [1, 2]
+    assert sorted(r["result_id"] for r in mining.mined_hits(df).collect()) == [1, 2]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedlens.operators.ranking import number_rows
 from feedlens.operators.reports import report_pieces
 from feedlens.plans import posts as post_jobs
+from feedlens.plans import records
 from feedlens.plans.records import append_export_posts, ingest_export_files
 from feedlens.sinks.reports import write_reports
 from feedlens.streaming.common import read_table_stream
@@ -52,12 +53,30 @@ def test_strict_times_fail_the_load(spark, tmp_path):
 
 
 def test_wrong_types_are_flagged_and_text_after_the_array_is_refused(spark, tmp_path):
-    bodies = [json.dumps([GOOD, {"id": 123, "type": 5}, {"id": "3", "caption": None}]), "[] trailing"]
+    right = {"id": "3", "caption": None, "hashtags": ["x", None], "latestComments": [{"id": "c", "text": None}, None]}
+    wrong = [{"id": 123, "type": 5}, {"id": "4", "hashtags": [5]}, {"id": "5", "latestComments": [{"id": 7}]},
+             {"id": "6", "likesCount": "1.2k"}, {"id": "7", "hashtags": "x"}]
+    bodies = [json.dumps([right, *wrong]), "[] trailing"]
     rows = ingest_export_files(spark, files(spark, bodies), str(tmp_path)).orderBy("pos").collect()
-    assert [(r["id"], r["type"], r["bad"]) for r in rows] == [("1", None, False), (None, None, True), ("3", None, False)]
+    assert [(r["id"], r["bad"]) for r in rows] == [("3", False), (None, True), ("4", True), ("5", True), ("6", True), ("7", True)]
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 1
 
 
+@pytest.mark.parametrize("load, part", [(ingest_export_files, "records"), (append_export_posts, "quarantine_objects")])
+def test_no_file_is_loaded_twice(spark, tmp_path, monkeypatch, load, part):
+    inbox = files(spark, [json.dumps([{"type": "Image"}, {"id": 7}]), "[{}", json.dumps([GOOD])])  # the first has no id at all
+    args = (spark, inbox, str(tmp_path))
+    with monkeypatch.context() as stopped:  # a load that ends just before it lists its files
+        stopped.setattr(records, "_list_files", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            load(*args)
+    sizes = []
+    for _ in range(2):
+        rows = load(*args).count()
+        sizes.append((rows, spark.read.parquet(f"{tmp_path}/{part}").count(), spark.read.parquet(f"{tmp_path}/quarantine").count()))
+    assert sizes == [(3, 3, 1) if part == "records" else (1, 2, 1)] * 2
+
+
 def test_an_unreadable_records_table_stops_ingestion(spark, tmp_path):
     (tmp_path / "records").mkdir()
     with pytest.raises(AnalysisException):

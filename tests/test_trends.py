@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from feedlens.operators import accounts, captions, comments, hashtags, mining, timing, trends
-from feedlens.operators.current import current_post_measures, unique_hits
+from feedlens.operators.current import current_post_measures
 from tests.helpers import BASE_TIME, comment, hits_df, post, posts_df
 
 
@@ -55,7 +55,7 @@ def test_competitor_audience_trend_latest_and_largest(spark):
         "fetched_at": F.when(F.col("pos") < 2, F.lit(march)).when(F.col("pos") < 4, F.lit(march_later))
         .otherwise(F.lit(april)),
     })
-    got = {str(r["month"]): r.asDict() for r in trends.competitor_audience_trend(unique_hits(staged)).collect()}
+    got = {str(r["month"]): r.asDict() for r in trends.competitor_audience_trend(mining.mined_hits(staged)).collect()}
     assert got["2024-03-01"]["hits"] == 4
     # "2M followers" is not a figure under the default pattern (Latin M has no multiplier match).
     assert got["2024-03-01"]["hits_with_figure"] == 2
@@ -66,12 +66,12 @@ def test_competitor_audience_trend_latest_and_largest(spark):
 
 
 def test_competitor_audience_trend_month_without_figures(spark):
-    got = trends.competitor_audience_trend(unique_hits(hits_df(spark, ["nothing here", ""]))).collect()
+    got = trends.competitor_audience_trend(mining.mined_hits(hits_df(spark, ["nothing here", ""]))).collect()
     assert [(r["hits"], r["hits_with_figure"], r["max_followers"], r["latest_followers"]) for r in got] == [(2, 0, None, None)]
 
 
 def test_latest_figure_tie_goes_to_higher_rank(spark):
-    got = trends.competitor_audience_trend(unique_hits(hits_df(spark, ["10 followers", "20 followers"]))).collect()
+    got = trends.competitor_audience_trend(mining.mined_hits(hits_df(spark, ["10 followers", "20 followers"]))).collect()
     assert got[0]["latest_followers"] == 10 and got[0]["max_followers"] == 20
 
 
@@ -104,7 +104,7 @@ def test_brand_source_domains_counts_searches_once(spark):
     )
     second = hits_df(spark, ["d"]).withColumns({"result_id": F.lit(10).cast("long"), "query_id": F.lit(2).cast("long"),
                                                 "url": F.lit("https://shop.example/q")})
-    got = mining.brand_source_domains(unique_hits(hits.unionByName(second))).collect()
+    got = mining.brand_source_domains(mining.mined_hits(hits.unionByName(second))).collect()
     assert [(r["domain"], r["hits"], r["searches"]) for r in got] == [("shop.example", 3, 2)]
 
 
@@ -171,7 +171,7 @@ def test_repost_detection_folds_case_and_whitespace(spark):
 
 def test_competitor_content_gap(spark):
     # Made-up snippets: two hits for one brand, one mentions video and a recipe.
-    hits = unique_hits(hits_df(spark, ["Новое ВИДЕО с рецептом", "nothing"]))
+    hits = mining.mined_hits(hits_df(spark, ["Новое ВИДЕО с рецептом", "nothing"]))
     posts = current_post_measures(posts_df(spark, [post(1, caption="my reel"), post(2, caption=None),
                                                   post(3, caption="x"), post(4, caption="cook")]))
     got = {r["label"]: r.asDict() for r in trends.competitor_content_gap(hits, posts).collect()}
@@ -184,7 +184,7 @@ def test_competitor_content_gap(spark):
 
 
 def test_competitor_content_gap_without_posts(spark):
-    hits = unique_hits(hits_df(spark, ["video"]))
+    hits = mining.mined_hits(hits_df(spark, ["video"]))
     empty = current_post_measures(posts_df(spark, []))
     got = trends.competitor_content_gap(hits, empty).collect()
     assert all(r["post_share_pct"] is None and r["gap_pct"] is None for r in got) and len(got) == 6
@@ -220,7 +220,7 @@ def test_brand_handle_overlap(spark):
     b = hits_df(spark, ["t.me/shared_fan", "@Shared_Fan"], brand="BrandB").withColumns(
         {"query_id": F.lit(2).cast("long"), "result_id": F.col("result_id") + 100})
     got = {(r["platform"], r["handle"]): (r["brands"], r["hits"], r["brand_list"])
-           for r in mining.brand_handle_overlap(unique_hits(a.unionByName(b))).collect()}
+           for r in mining.brand_handle_overlap(mining.mined_hits(a.unionByName(b))).collect()}
     # Handles keep their case, so BrandB's @Shared_Fan is another Instagram handle;
     # the Telegram handle shared_fan is found by both brands ("@name" counts for both platforms).
     assert got == {("telegram", "shared_fan"): (2, 3, "BrandA, BrandB")}
@@ -253,7 +253,7 @@ def test_brand_follower_rank_per_market(spark):
     c = hits_df(spark, ["nothing"], brand="C").withColumns({"query_id": F.lit(3).cast("long"), "result_id": F.lit(30).cast("long")})
     d = hits_df(spark, ["9 followers"], brand="D").withColumns({"query_id": F.lit(4).cast("long"), "result_id": F.lit(40).cast("long")})
     brands = spark.createDataFrame([("A", "UZ"), ("B", "UZ"), ("C", "UZ")], "brand string, country string")
-    hits = unique_hits(a.unionByName(b).unionByName(c).unionByName(d))
+    hits = mining.mined_hits(a.unionByName(b).unionByName(c).unionByName(d))
     got = sorted((r["market"] or "", r["rank"], r["brand"], r["max_followers"])
                  for r in trends.brand_follower_rank(hits, brands).collect())
     assert got == [("", 1, "D", 9), ("UZ", 1, "A", 2000), ("UZ", 2, "B", 2000)]
