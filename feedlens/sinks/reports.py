@@ -1,6 +1,8 @@
-"""Write reports as text files, whole or in numbered pieces of at most
-10,000 characters: `<folder>/kind=<kind>/key=<key>/piece=<piece>/part-*.txt`.
-Spark writes one file per piece; the partition folders carry the names."""
+"""Write reports as text files of at most 10,000 characters.
+
+Each report has one folder, `<folder>/kind=<kind>/key=<key>`, whose files hold its
+pieces in the order of their names. Pieces are dealt out by ranges, so a report with very
+many of them is written by several tasks."""
 
 from __future__ import annotations
 
@@ -9,16 +11,27 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.reports import report_pieces
 
+# Spark's file names: the number of the task, and that of the file within the task.
+FILE_NUMBERS = r"part-(\d+)-.*c(\d+)\.txt$"
+
 
 def write_reports(reports: dict[str, tuple[DataFrame, str]], folder: str) -> DataFrame:
     """`reports` maps a kind ('account', 'brand') to (frame, key column).
-    Returns (kind, key, piece, chars) read back from the files."""
+    Returns (kind, key, piece, chars) read back from the files; `piece` sorts in
+    the order of the report."""
     pieces = None
     for kind, (df, key) in reports.items():
         p = report_pieces(df, key).select(F.lit(kind).alias("kind"), F.col(key).alias("key"), "piece", "text")
         pieces = p if pieces is None else pieces.unionByName(p)
-    pieces.select("text", "kind", "key", "piece").write.partitionBy("kind", "key", "piece").option("lineSep", "\n").text(folder)
-    names = "value string, kind string, key string, piece string"  # declared, so the name 007 stays as it is
-    back = pieces.sparkSession.read.schema(names).text(folder, wholetext=True)
-    text = F.regexp_replace("value", "\n$", "")
-    return back.select("kind", "key", "piece", F.length(text).alias("chars"))
+    order = ["kind", "key", "piece"]
+    ordered = pieces.repartitionByRange(*order).sortWithinPartitions(*order).select("text", "kind", "key")
+    ordered.write.partitionBy("kind", "key").option("maxRecordsPerFile", 1).option("lineSep", "\n").text(folder)
+    return read_reports(pieces.sparkSession, folder).select("kind", "key", "piece", F.length("text").alias("chars"))
+
+
+def read_reports(spark, folder: str) -> DataFrame:
+    """The pieces of written reports: kind, key, piece, text."""
+    names = "value string, kind string, key string"  # declared, so the name 007 stays as it is
+    files = spark.read.schema(names).text(folder, wholetext=True).withColumn("_file", F.input_file_name())
+    numbers = [F.regexp_extract("_file", FILE_NUMBERS, i).cast("int") for i in (1, 2)]
+    return files.select("kind", "key", F.format_string("%06d-%09d", *numbers).alias("piece"), F.regexp_replace("value", "\n$", "").alias("text"))

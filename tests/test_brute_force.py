@@ -15,6 +15,7 @@ from feedlens.plans import mining as mining_jobs
 from feedlens.plans import posts as post_jobs
 from feedlens.plans import records as record_jobs
 from feedlens.plans import reports as report_jobs
+from feedlens.sinks.reports import read_reports
 
 ROLE_WORDS = re.compile(r"(?:блогер|blogger|influencer|амбассадор)\s+([А-Яа-я\s]+)", re.IGNORECASE)
 
@@ -179,7 +180,7 @@ def test_written_reports_are_split_into_pieces(spark, data_dir, tmp_path):
     written = report_jobs.write_reports(spark, f"{data_dir}/sf0.001", out, "T").collect()
     assert written and all(r["chars"] <= 10000 for r in written)
     accounts = {r["account"]: r["report"] for r in report_jobs.account_analysis_report(spark, f"{data_dir}/sf0.001", "T").collect()}
-    back = spark.read.text(out, wholetext=True).filter("kind = 'account'").collect()
+    back = read_reports(spark, out).filter("kind = 'account'").collect()
     for account, report in accounts.items():
         pieces = sorted((r for r in back if r["key"] == account), key=lambda r: r["piece"])
-        assert "".join(p["value"][:-1] if p["value"].endswith("\n") else p["value"] for p in pieces) == report
+        assert "".join(p["text"] for p in pieces) == report

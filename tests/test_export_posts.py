@@ -14,7 +14,7 @@ from feedlens.operators.reports import report_pieces
 from feedlens.plans import posts as post_jobs
 from feedlens.plans import records
 from feedlens.plans.records import append_export_posts, ingest_export_files
-from feedlens.sinks.reports import write_reports
+from feedlens.sinks.reports import read_reports, write_reports
 from feedlens.streaming.common import read_table_stream
 from feedlens.streaming.posts import post_state_stream
 
@@ -101,6 +101,7 @@ def test_report_pieces_sort_by_part_and_keep_numeric_names(spark, tmp_path):
     parts = spark.createDataFrame([("007", 9999, "b"), ("007", 10000, "c"), ("007", 1, "a")], "brand string, part int, report string")
     assert "".join(r["text"] for r in report_pieces(parts, "brand").orderBy("piece").collect()) == "abc"
     assert {r["key"] for r in write_reports({"brand": (parts, "brand")}, f"{tmp_path}/r").collect()} == {"007"}
+    assert "".join(r["text"] for r in read_reports(spark, f"{tmp_path}/r").orderBy("piece").collect()) == "abc"
 
 
 def test_numbering_shuffles_rows_once(spark):
