@@ -8,7 +8,7 @@ posterior is the score.
 
 Piece probabilities are learned by expectation maximisation from labelled
 texts, at most `rows_per_language` of each language (chosen by a hash of the
-text). Words are runs of letters in lower case. Runs of over 32 letters are
+text). Pieces of over 12 letters are left out; shorter ones make up their words. Words are runs of letters in lower case. Runs of over 32 letters are
 scored in parts of 32, so every letter counts.
 
 A text that is null or has no letter gets `und` and the score 0, and so does
@@ -21,6 +21,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +33,22 @@ from feedlens.llm.staging import text_runs
 
 WORD = re.compile(r"[^\W\d_]{1,32}")
 START = "▁"
+SAMPLE_PARTS = 16
 UNDETERMINED = "und"
 FLOOR = 1e-7  # probability of a letter or piece never seen in a language
 KNOWN_WORDS = 150_000
 MAX_PIECE = 12
 
 
+def words_of(text: str | None) -> list[str]:
+    """The words of a text in lower case. Numerals such as ½ or Ⅷ are word
+    characters for the pattern but no letters, so they are cut out."""
+    found = WORD.findall((text or "").lower())
+    if found and not "".join(found).isalpha():
+        found = ["".join(run) for word in found for letters, run in groupby(word, str.isalpha) if letters]
+    return found
+
+
 def vocabulary(path: str | None = None) -> frozenset[str]:
     """Pieces of letters, in lower case, with a mark where a word starts."""
     model = parse_model(model_bytes(path))
@@ -148,11 +159,11 @@ class LanguageModel:
         return scores
 
 
-def fit(texts: dict[str, list[str]], pieces: frozenset[str], rounds: int = 3) -> LanguageModel:
-    """Learns piece probabilities from texts by language."""
-    languages = sorted(texts)
+def fit(counted: dict[str, Counter[str]], pieces: frozenset[str], rounds: int = 3) -> LanguageModel:
+    """Learns piece probabilities from the words of each language."""
+    languages = sorted(counted)
     numbered = sorted(pieces)
-    counts = [Counter(w for t in texts[lang] for w in WORD.findall(t.lower())) for lang in languages]
+    counts = [counted[lang] for lang in languages]
     words = sorted(set().union(*counts))
     weight = np.array([[c[w] for c in counts] for w in words], float).reshape(len(words), len(languages))
     probability = np.full((len(numbered) + 1, len(languages)), 1 / (len(numbered) + 1))
@@ -168,25 +179,28 @@ def fit(texts: dict[str, list[str]], pieces: frozenset[str], rounds: int = 3) ->
 def learn(
     docs: DataFrame, vocabulary_path: str | None = None, rows_per_language: int = 300
 ) -> LanguageModel:
-    """A model from the rows of `docs` that have a `lang`. The sample is the
-    only text that reaches the driver."""
-    labelled = docs.select("text", "lang").filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    keys = labelled.select("lang", F.xxhash64("text").alias("_h")).distinct()
-    chosen = (
-        keys.withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_h")))
-        .filter(F.col("_rank") <= rows_per_language)
-        .drop("_rank")
-    )
-    rows = (
-        labelled.withColumn("_h", F.xxhash64("text"))
-        .join(F.broadcast(chosen), ["lang", "_h"], "left_semi")
-        .dropDuplicates(["lang", "_h"])
-        .collect()
-    )
-    texts: dict[str, list[str]] = {}
-    for row in sorted(rows, key=lambda r: (r["lang"], r["_h"])):
-        texts.setdefault(row["lang"], []).append(row["text"])
-    return fit(texts, vocabulary(vocabulary_path))
+    """A model from the rows of `docs` that have a `lang`. Of each language the
+    `rows_per_language` different texts with the smallest hashes are read, whole. The
+    driver gets the counts of their words."""
+    labelled = docs.select("text", "lang", F.xxhash64("text").alias("_h")).filter("lang is not null and text is not null")
+    keys = labelled.select("lang", "_h").distinct()
+    # First within parts of a language, so that no task gets all of a frequent one.
+    for group in (["lang", F.pmod("_h", F.lit(SAMPLE_PARTS))], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("_h"))
+        keys = keys.withColumn("_rank", rank).filter(F.col("_rank") <= rows_per_language).drop("_rank")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+                found = Counter(words_of(text.as_py()))
+                columns = [pa.array([lang] * len(found), pa.string()), pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "word", "n"])
+
+    chosen = labelled.join(F.broadcast(keys), ["lang", "_h"], "left_semi").dropDuplicates(["lang", "_h"]).select("lang", "text")
+    counted: dict[str, Counter[str]] = {r["lang"]: Counter() for r in keys.select("lang").distinct().collect()}
+    for r in chosen.mapInArrow(count, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n")).collect():
+        counted[r["lang"]][r["word"]] = r["n"]
+    return fit(counted, vocabulary(vocabulary_path))
 
 
 class Detector:
@@ -203,7 +217,7 @@ class Detector:
 
     def detect(self, texts: Sequence[str | None]) -> list[tuple[str, float]]:
         """The language and score of each text."""
-        cut = [WORD.findall((t or "").lower()) for t in texts]
+        cut = [words_of(t) for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.forget()
         if new := sorted({w for words in cut for w in words if w not in self.known}):

@@ -17,6 +17,7 @@ searched whole.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from functools import cache
 
 import pyarrow as pa
@@ -35,10 +36,10 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 # Words that announce a secret which the patterns above do not cover.
 SENSITIVE_WORDS = ("bearer", "authorization", "credential", "private", "passphrase", "signature", "access_key",
                    "auth_", "client_", "pwd", "secret", "token", "password", "apikey", "api_key", "api-key")
-KEY_HEADER = r"private key[a-z\x20]*-----(?:(?:\s|\\r|\\n)+[a-z-]+:[^\\\n]*)+"  # an encrypted key starts after such lines
+KEY_HEADER = r"private key[a-z\x20]{0,40}-----(?:(?:\s|\\r|\\n)+[a-z-]+:[^\\\n]*)+"  # an encrypted key starts after such lines
 SENSITIVE = re.compile("|".join([KEY_HEADER, *map(re.escape, SENSITIVE_WORDS)]), re.ASCII | re.IGNORECASE)
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
 REACH = 60  # characters after a sensitive word or a secret in which a candidate may start
+LEAST = 16  # characters of a candidate
 WRAPPED = 60  # characters from which a candidate may be the first line of a longer one
 NEXT_LINE = re.compile(
     r"""["',\x20\t]*(?:\r?\n|\\r\\n|\\n)["'\x20\t]*(?!-----)([A-Za-z0-9+/_=-]+)(?=["',\x20\t]*(?:[\\\r\n]|$))"""
@@ -79,6 +80,32 @@ def novelty(text: str, start: int, end: int, identifiers: str = IDENTIFIERS) ->
     return (len(size(around + b"\n" + own)) - len(size(around + b"\n"))) / len(own)
 
 
+@cache
+def _candidate(least: int) -> re.Pattern:
+    """Runs of key characters with a digit and a letter."""
+    return re.compile(
+        r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{%d,}" % least
+    )
+
+
+class Covered:
+    """The union of spans, for quick tests of whether another one touches it."""
+
+    def __init__(self, spans: list[tuple[int, int]]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted(spans):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def touches(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end) - 1
+        return before >= 0 and self.ends[before] > start
+
+
 def _lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
     """The spans of a candidate and of the lines on which it goes on: lines of
     the same length and a shorter last one."""
@@ -94,8 +121,12 @@ def _lines(text: str, start: int, end: int) -> list[tuple[int, int]]:
     return lines
 
 
-def find_secrets(text: str | None, identifiers: str = IDENTIFIERS) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of all secrets by start, then kind."""
+def find_secrets(
+    text: str | None, identifiers: str = IDENTIFIERS, reach: int = REACH, least: int = LEAST
+) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of all secrets by start, then kind. Novel strings count
+    from `least` characters on, and if they start within `reach` characters after a
+    sensitive word or another secret. The time grows with the length of the text."""
     text = text or ""
     lower = text.lower()
     found = []
@@ -105,18 +136,24 @@ def find_secrets(text: str | None, identifiers: str = IDENTIFIERS) -> list[tuple
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     if any(word in lower for word in SENSITIVE_WORDS):
-        taken = [(start, end) for _, start, end in found]
+        taken = Covered([(start, end) for _, start, end in found])
         announced = [m.end() for m in SENSITIVE.finditer(text)] + [end for kind, _, end in found if kind == "assign"]
-        seen = 0
+        search = _candidate(least).search
+        seen, m = 0, search(text)
         for near in sorted(announced):
-            seen, last = max(near, seen), near + REACH
-            while (m := CANDIDATE.search(text, seen)) and m.start() <= last:
+            seen, last = max(near, seen), near + reach
+            while m:
+                if m.start() < seen:
+                    m = search(text, seen)
+                    continue
+                if m.start() > last:  # it stays the next candidate for later words
+                    break
                 lines = _lines(text, *m.span())
                 seen = lines[-1][1]
-                free = [(a, b) for a, b in lines if not any(s < b and a < e for s, e in taken)]
+                free = [(a, b) for a, b in lines if not taken.touches(a, b)]
                 if not free or novelty(text, m.start(), seen, identifiers) >= NOVEL_SHARE:
                     found += [("novel", a, b) for a, b in free]
-                    last = seen + REACH
+                    last = seen + reach
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
@@ -146,9 +183,10 @@ def scan_documents(docs: DataFrame) -> DataFrame:
 
     return spans.select(
         "doc_id",
-        *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+        *[count(kind).alias(f"n_{kind}") for kind in KINDS if kind != "novel"],
         F.sha2(told(F.filter("_spans", lambda s: s["kind"] != "novel")), 256).alias("base_sha256"),
         told(F.col("_spans")).alias("spans"),
+        count("novel").alias("n_novel"),
     )
 
 

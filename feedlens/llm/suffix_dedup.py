@@ -153,6 +153,9 @@ def _kept(docs: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Per document: doc_id, `n_bytes`, `n_removed`, `n_spans` (removed runs)
     and the digest of what remains."""
+    # Rows that share an id but not the text, and rows without an id, are told apart by a hash of the text.
+    own_id = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    docs = docs.select(own_id.alias("doc_id"), "text")
     found = saved(_find_segments(docs, length), "text-segments")
     distinct = found.groupBy("key", "content").agg(
         F.count(F.lit(1)).alias("copies"),
@@ -169,7 +172,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     copied = open_segments.filter("copies > 1").select(
         "key", "content", F.lit(0).cast("bigint").alias("low"), (F.col("at.end") - F.col("at.start")).alias("high")
     )
-    pieces = saved(_segment_bytes(docs.select("doc_id", "text"), compared), "segment-bytes")
+    pieces = saved(_segment_bytes(docs, compared), "segment-bytes")
     repeats = _repeats(pieces, length).unionByName(copied)
     cuts = (
         found.select("doc_id", "start", "key", "content")
@@ -177,4 +180,5 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))).alias("_cuts"))
     )
-    return _kept(docs.select("doc_id", "text").join(saved(cuts, "repeated-spans"), "doc_id", "left"))
+    kept = _kept(docs.join(saved(cuts, "repeated-spans"), "doc_id", "left"))
+    return kept.withColumn("doc_id", F.col("doc_id.doc_id"))
