@@ -24,7 +24,9 @@ def write_reports(reports: dict[str, tuple[DataFrame, str]], folder: str) -> Dat
         p = report_pieces(df, key).select(F.lit(kind).alias("kind"), F.col(key).alias("key"), "piece", "text")
         pieces = p if pieces is None else pieces.unionByName(p)
     order = ["kind", "key", "piece"]
-    ordered = pieces.repartitionByRange(*order).sortWithinPartitions(*order).select("text", "kind", "key")
+    # Keys that cannot be null keep their order: Spark sorts anew to write null keys apart.
+    named = pieces.withColumn("key", F.coalesce(F.col("key").cast("string"), F.lit("")))
+    ordered = named.repartitionByRange(*order).sortWithinPartitions(*order).select("text", "kind", "key")
     ordered.write.partitionBy("kind", "key").option("maxRecordsPerFile", 1).option("lineSep", "\n").text(folder)
     return read_reports(pieces.sparkSession, folder).select("kind", "key", "piece", F.length("text").alias("chars"))
 
