@@ -19,16 +19,12 @@ def write_reports(reports: dict[str, tuple[DataFrame, str]], folder: str) -> Dat
     """`reports` maps a kind ('account', 'brand') to (frame, key column).
     Returns (kind, key, piece, chars) read back from the files; `piece` sorts in
     the order of the report."""
-    pieces = None
     for kind, (df, key) in reports.items():
-        p = report_pieces(df, key).select(F.lit(kind).alias("kind"), F.col(key).alias("key"), "piece", "text")
-        pieces = p if pieces is None else pieces.unionByName(p)
-    order = ["kind", "key", "piece"]
-    # Keys that cannot be null keep their order: Spark sorts anew to write null keys apart.
-    named = pieces.withColumn("key", F.coalesce(F.col("key").cast("string"), F.lit("")))
-    ordered = named.repartitionByRange(*order).sortWithinPartitions(*order).select("text", "kind", "key")
-    ordered.write.partitionBy("kind", "key").option("maxRecordsPerFile", 1).option("lineSep", "\n").text(folder)
-    return read_reports(pieces.sparkSession, folder).select("kind", "key", "piece", F.length("text").alias("chars"))
+        # A key that cannot be null: for others Spark sorts anew and would mix up the pieces.
+        pieces = report_pieces(df, key).select("text", F.coalesce(F.col(key).cast("string"), F.lit("")).alias("key"), "piece")
+        ordered = pieces.repartitionByRange("key", "piece").sortWithinPartitions("key", "piece").select("text", "key")
+        ordered.write.partitionBy("key").option("maxRecordsPerFile", 1).option("lineSep", "\n").text(f"{folder}/kind={kind}")
+    return read_reports(df.sparkSession, folder).select("kind", "key", "piece", F.length("text").alias("chars"))
 
 
 def read_reports(spark, folder: str) -> DataFrame:
