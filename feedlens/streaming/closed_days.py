@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import parse_post_time, utc_date
 from feedlens.operators.current import POST_TIME_SQL
-from feedlens.streaming.common import run_to_completion
+from feedlens.streaming.common import append_to_files
 
 OPEN_DAYS = 30
 
@@ -49,25 +49,14 @@ def closed_day_figures(records: DataFrame, open_days: int = OPEN_DAYS) -> DataFr
     ).filter("posts > 0").select("account", "date", "closed_at", "posts", "avg_likes", "avg_comments", "avg_engagement")
 
 
-def _append(rows: DataFrame, folder: str) -> None:
-    run_to_completion(
-        rows.writeStream.format("parquet")
-        .option("path", f"{folder}/data")
-        .option("checkpointLocation", f"{folder}/_checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
 def closed_days_stream(stream: DataFrame, folder: str, open_days: int = OPEN_DAYS) -> DataFrame:
     """Read `stream`, which delivers records in the order of their scrape times, to
     its end and append the days that close to `folder`/days. Records that come too late go to
     `folder`/late. Run again on the same folder, it goes on where it stopped."""
-    _append(closed_day_figures(stream, open_days), f"{folder}/days")
+    days = append_to_files(closed_day_figures(stream, open_days), f"{folder}/days")
     late = _dated(stream, open_days).filter(F.col("scraped_at") >= F.col("closed_at"))
-    _append(late.select("account", "date", "id", "scraped_at"), f"{folder}/late")
-    return stream.sparkSession.read.parquet(f"{folder}/days/data")
+    append_to_files(late.select("account", "date", "id", "scraped_at"), f"{folder}/late")
+    return days
 
 
 def late_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlens.sources.tables import if_present
-
 
 def read_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of a table. A table stored as one file is
@@ -33,87 +31,47 @@ def run_to_completion(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def follow_stream(stream: DataFrame, folder: str, parts: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
-    """Read `stream` to the end of its available input. Of every micro-batch
-    each part stores what its function gives, in `folder`/<part>/batch=<n>. A
-    batch replayed after a failure overwrites its own folders, so every batch
-    is stored exactly once."""
+def append_to_files(rows: DataFrame, folder: str) -> DataFrame:
+    """Append a stream's rows to `folder`/data and return all rows written so
+    far; the file sink's log makes each appear once across restarts."""
+    run_to_completion(
+        rows.writeStream.format("parquet")
+        .option("path", f"{folder}/data")
+        .option("checkpointLocation", f"{folder}/_checkpoint")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    return rows.sparkSession.read.parquet(f"{folder}/data")
+
+
+def follow_posts(records: DataFrame, folder: str, columns: Sequence[str], **figures: Column) -> DataFrame:
+    """Read a stream of post records to its end and return the posts known so far:
+    `columns` of each post's latest record, and `figures` aggregated over all its
+    records.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        for part, reduce in parts.items():
-            reduce(batch).write.mode("overwrite").parquet(f"{folder}/{part}/batch={batch_id}")
+    Spark's state store holds one entry per post, so records may arrive in any
+    order. Every micro-batch stores the posts that it touched in its own folder,
+    which it overwrites when it is repeated after a failure."""
+    latest = F.max_by(F.struct(*columns), F.struct("scraped_at", "export_id", "pos"))
+    posts = records.groupBy("id").agg(latest.alias("record"), *[c.alias(name) for name, c in figures.items()])
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folder}/posts/batch={batch_id}")
 
     run_to_completion(
-        stream.writeStream.foreachBatch(write)
+        posts.writeStream.foreachBatch(store)
         .option("checkpointLocation", f"{folder}/_checkpoint")
+        .outputMode("update")
         .trigger(availableNow=True)
         .start()
     )
+    return followed_posts(records.sparkSession, folder)
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All stored micro-batches with their `batch` number, or an empty frame."""
-    found = if_present(lambda: spark.read.parquet(folder))
-    return spark.createDataFrame([], f"{schema}, batch int") if found is None else found
-
-
-# Stored micro-batches are folded into a snapshot once this many have piled
-# up since the last one, so readers scan one snapshot and a few recent batches.
-COMPACT_EVERY = 32
-
-
-def _snapshots(path: str) -> str:
-    return f"{path}_compacted"
-
-
-def compacted_upto(spark: SparkSession, path: str) -> int | None:
-    """Last batch folded into the newest committed snapshot of `path`."""
-    markers = if_present(lambda: spark.read.json(f"{_snapshots(path)}/_commits"))
-    if markers is None:
-        return None
-    if "upto" not in markers.columns:
-        return None
-    return markers.agg(F.max("upto")).first()[0]
-
-
-def read_live_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The newest snapshot (its rows stand for every batch up to it) and the
-    batches stored after it. The batch filter is on the partition column,
-    so older batch folders are not read."""
-    batches = read_batches(spark, path, schema)
-    upto = compacted_upto(spark, path)
-    if upto is None:
-        return batches
-    snapshot = spark.read.parquet(f"{_snapshots(path)}/data/upto={upto}")
-    return batches.filter(F.col("batch") > upto).unionByName(snapshot.select(*batches.columns))
-
-
-def compact_batches(spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame]) -> int | None:
-    """Fold the live batches into a new snapshot with `fold` (which must give
-    the same answer on its own output, like a sum or a latest-per-key), then
-    commit it. Run it between triggers of the stream that writes `path`.
-    Returns the last batch folded in."""
-    live = read_live_batches(spark, path, schema)
-    upto = live.agg(F.max("batch")).first()[0]
-    if upto is None:
-        return None
-    folded = fold(live)
-    if "batch" not in folded.columns:
-        folded = folded.withColumn("batch", F.lit(upto).cast("int"))
-    folded.write.mode("overwrite").parquet(f"{_snapshots(path)}/data/upto={upto}")
-    spark.range(1).select(F.lit(upto).alias("folded")).write.mode("overwrite").json(
-        f"{_snapshots(path)}/_commits/upto={upto}"
-    )
-    return upto
-
-
-def compact_if_due(spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame],
-                   every: int = COMPACT_EVERY) -> int | None:
-    """Compact when at least `every` batches were stored since the last snapshot."""
-    upto = compacted_upto(spark, path)
-    batches = read_batches(spark, path, schema)
-    if upto is not None:
-        batches = batches.filter(F.col("batch") > upto)
-    if batches.select("batch").distinct().count() < every:
-        return None
-    return compact_batches(spark, path, schema, fold)
+def followed_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post as the last micro-batch that touched it left it."""
+    stored = spark.read.parquet(f"{folder}/posts")
+    figures = [c for c in stored.columns if c not in ("id", "record", "batch")]
+    newest = F.max_by(F.struct("record", *figures), "batch").alias("post")
+    return stored.groupBy("id").agg(newest).select("id", "post.record.*", *[f"post.{c}" for c in figures])

@@ -2,47 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions import engagement
-from feedlens.operators.current import latest_per_key
 from feedlens.sources.exports import export_posts, quarantined_files, split_export_files
-from feedlens.streaming.common import COMPACT_EVERY, compact_if_due, follow_stream, read_live_batches
+from feedlens.streaming.common import append_to_files, follow_posts
 
-RECORD_COLUMNS = (
-    "id string, export_id bigint, pos bigint, scraped_at timestamp, ownerUsername string, likesCount bigint, commentsCount bigint"
-)
 
+def export_account_stream(stream: DataFrame, folder: str) -> DataFrame:
+    """Follow export files and return the account figures so far. Files that
+    cannot be read are listed in `folder`/quarantine/data."""
+    append_to_files(quarantined_files(split_export_files(stream)), f"{folder}/quarantine")
+    records, _ = export_posts(stream)
+    return export_accounts(follow_posts(records, folder, ["ownerUsername", "likesCount", "commentsCount", "scraped_at"]))
 
-def _latest(records: DataFrame) -> DataFrame:
-    """Per post the record scraped last; then the later export and position."""
-    return latest_per_key(records, ["id"], [F.col(c).desc() for c in ("scraped_at", "export_id", "pos")])
 
-
-def _records(files: DataFrame) -> DataFrame:
-    posts, _ = export_posts(files)
-    return _latest(posts.select(*[c.split()[0] for c in RECORD_COLUMNS.split(", ")]))
-
-
-def _unreadable(files: DataFrame) -> DataFrame:
-    return quarantined_files(split_export_files(files))
-
-
-def export_account_stream(stream: DataFrame, folder: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Follow export files: posts go to `folder`/records, files that cannot be
-    read to `folder`/quarantine. Returns the account figures so far."""
-    follow_stream(stream, folder, {"records": _records, "quarantine": _unreadable})
-    compact_if_due(stream.sparkSession, f"{folder}/records", RECORD_COLUMNS, _latest, compact_every)
-    return read_export_accounts(stream.sparkSession, folder)
-
-
-def read_export_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def export_accounts(posts: DataFrame) -> DataFrame:
     """Per account its posts, likes, comments and mean engagement. Each post
     counts once, for the owner and with the counters of its latest record."""
-    posts = _latest(read_live_batches(spark, f"{folder}/records", RECORD_COLUMNS)).filter(F.col("ownerUsername").isNotNull())
     zero = F.lit(0).cast("bigint")
-    return posts.groupBy(F.col("ownerUsername").alias("account")).agg(
+    return posts.filter(F.col("ownerUsername").isNotNull()).groupBy(F.col("ownerUsername").alias("account")).agg(
         F.count(F.lit(1)).alias("posts"),
         F.coalesce(F.sum("likesCount"), zero).alias("total_likes"),
         F.coalesce(F.sum("commentsCount"), zero).alias("total_comments"),

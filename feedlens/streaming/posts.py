@@ -4,29 +4,22 @@ enrich_stream      stateless per-record features, appended once per record
 post_state_stream, hashtag_count_stream, daily_performance_stream
                    tables that follow the latest record of every post
 
-The tables that follow posts store, per micro-batch, only the latest record of
-each post in it, with the few columns they need. Reading a table takes the
-latest record over all batches first, so a newer scrape replaces what the post
-counted for before and a late one changes nothing, in whatever order they came.
-
-All jobs checkpoint to `<folder>/_checkpoint` and resume from it. Stored
-batches are folded into a snapshot every `compact_every` batches (see
-`streaming.common`), so reads stay short.
+Tables that follow posts keep the latest record of each in Spark's state store,
+so a newer scrape replaces what the post counted for before and a late one
+changes nothing, in whatever order they came.
+
+All jobs checkpoint to `<folder>/_checkpoint` and resume from it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedlens.functions import caption_language, caption_length, engagement, length_bucket, parse_post_time, utc_date
 from feedlens.operators.current import CURRENT_POSTS_SQL as _CURRENT
-from feedlens.operators.current import current_posts, latest_per_key, latest_record_order
 from feedlens.operators.posts import LENGTH_BUCKET_CASE_SQL as _BUCKETS
-from feedlens.streaming.common import COMPACT_EVERY, compact_if_due, follow_stream, read_live_batches, run_to_completion
+from feedlens.streaming.common import append_to_files, follow_posts
 
 
 # Caption enrichment ---------------------------------------------------------
@@ -46,89 +39,40 @@ def enrich_records(records: DataFrame) -> DataFrame:
 
 
 def enrich_stream(stream: DataFrame, folder: str) -> DataFrame:
-    """Append enriched records to `folder`/data; the file sink's log makes
-    each record appear once across restarts."""
-    query = (
-        enrich_records(stream)
-        .writeStream.format("parquet")
-        .option("path", f"{folder}/data")
-        .option("checkpointLocation", f"{folder}/_checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_completion(query)
-    return stream.sparkSession.read.parquet(f"{folder}/data")
+    """Append every record once, enriched, to `folder`/data."""
+    return append_to_files(enrich_records(stream), folder)
 
 
 # Latest records ---------------------------------------------------------------
 
 
-def _versioned(columns: str) -> str:
-    return f"id string, export_id bigint, pos bigint, scraped_at timestamp, {columns}"
-
-
-STATE_COLUMNS = _versioned("ownerUsername string, likesCount bigint, commentsCount bigint")
-TAG_COLUMNS = _versioned("ownerUsername string, hashtags array<string>")
-DAY_COLUMNS = _versioned("ownerUsername string, timestamp string, likesCount bigint, commentsCount bigint")
-
-
-def _latest_sighting(records: DataFrame) -> DataFrame:
-    """An export may hold a post twice; its latest record stays."""
-    return latest_per_key(records, ["id", "export_id"], latest_record_order())
-
-
-def _follow(stream: DataFrame, folder: str, schema: str, keep: Callable[[DataFrame], DataFrame], compact_every: int) -> None:
-    """Read `stream` to its end, storing of each micro-batch the columns of
-    `schema` and the rows that `keep` leaves."""
-    names = T.StructType.fromDDL(schema).names
-    follow_stream(stream.select(*names), folder, {"records": keep})
-    compact_if_due(stream.sparkSession, f"{folder}/records", schema, keep, compact_every)
-
-
-def post_state_stream(stream: DataFrame, folder: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
-    _follow(stream, folder, STATE_COLUMNS, _latest_sighting, compact_every)
-    return read_post_state(stream.sparkSession, folder)
-
-
-def read_post_state(spark: SparkSession, folder: str) -> DataFrame:
+def post_state_stream(stream: DataFrame, folder: str) -> DataFrame:
     """Latest state of every post and the number of exports that saw it."""
-    sightings = _latest_sighting(read_live_batches(spark, f"{folder}/records", STATE_COLUMNS))
-    newest = F.max_by(
-        F.struct("ownerUsername", "likesCount", "commentsCount", "scraped_at"),
-        F.struct("scraped_at", "export_id", "pos"),
+    posts = follow_posts(
+        stream, folder, ["ownerUsername", "likesCount", "commentsCount", "scraped_at"],
+        times_seen=F.size(F.collect_set("export_id")).cast("bigint"),
     )
-    return sightings.groupBy("id").agg(newest.alias("s"), F.count(F.lit(1)).alias("times_seen")).select(
+    return posts.select(
         "id",
-        F.col("s.ownerUsername").alias("account"),
-        F.col("s.likesCount").alias("likes"),
-        F.col("s.commentsCount").alias("comments"),
-        F.col("s.scraped_at").alias("last_scraped_at"),
+        F.col("ownerUsername").alias("account"),
+        F.col("likesCount").alias("likes"),
+        F.col("commentsCount").alias("comments"),
+        F.col("scraped_at").alias("last_scraped_at"),
         "times_seen",
     )
 
 
-def hashtag_count_stream(stream: DataFrame, folder: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
-    _follow(stream, folder, TAG_COLUMNS, current_posts, compact_every)
-    return read_hashtag_counts(stream.sparkSession, folder)
-
-
-def read_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+def hashtag_count_stream(stream: DataFrame, folder: str) -> DataFrame:
     """Uses and posts per account and tag; each post counts with its latest tags."""
-    posts = current_posts(read_live_batches(spark, f"{folder}/records", TAG_COLUMNS))
+    posts = follow_posts(stream, folder, ["ownerUsername", "hashtags"])
     tags = posts.select(F.col("ownerUsername").alias("account"), F.explode(F.array_compact("hashtags")).alias("hashtag"), "id")
     per_post = tags.groupBy("account", "hashtag", "id").agg(F.count(F.lit(1)).alias("_uses"))
     return per_post.groupBy("account", "hashtag").agg(F.sum("_uses").alias("uses"), F.count(F.lit(1)).alias("posts"))
 
 
-def daily_performance_stream(stream: DataFrame, folder: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
-    _follow(stream, folder, DAY_COLUMNS, current_posts, compact_every)
-    return read_daily_performance(stream.sparkSession, folder)
-
-
-def read_daily_performance(spark: SparkSession, folder: str) -> DataFrame:
+def daily_performance_stream(stream: DataFrame, folder: str) -> DataFrame:
     """Posts and mean counters per account and UTC day of posting."""
-    posts = current_posts(read_live_batches(spark, f"{folder}/records", DAY_COLUMNS))
+    posts = follow_posts(stream, folder, ["ownerUsername", "timestamp", "likesCount", "commentsCount"])
     dated = posts.withColumn("date", utc_date(parse_post_time("timestamp"))).filter(F.col("date").isNotNull())
     return dated.groupBy(F.col("ownerUsername").alias("account"), "date").agg(
         F.count(F.lit(1)).alias("posts"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import mining as mining_sql
 from feedlens.operators.mining import hit_facts
-from feedlens.streaming.common import run_to_completion
+from feedlens.streaming.common import append_to_files
 
 MINED_COLUMNS = [
     "result_id", "brand", "instagram", "telegram", "followers",
@@ -20,17 +20,7 @@ def mine_hits(hits: DataFrame) -> DataFrame:
 
 
 def source_mining_stream(stream: DataFrame, folder: str) -> DataFrame:
-    query = (
-        mine_hits(stream)
-        .writeStream.format("parquet")
-        .option("path", f"{folder}/data")
-        .option("checkpointLocation", f"{folder}/_checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_completion(query)
-    return stream.sparkSession.read.parquet(f"{folder}/data")
+    return append_to_files(mine_hits(stream), folder)
 
 
 # Reference SQL (DuckDB): every stored hit with its mined facts.

@@ -215,7 +215,7 @@ def test_export_account_stream_restarts(spark, data_dir, tmp_path):
     inbox, out = f"{tmp_path}/inbox", f"{tmp_path}/out"
     for part in (2, 0, 1):  # late files come last, and each part is a run of its own
         files.filter(F.col("file_id") % 3 == part).write.parquet(f"{inbox}/part={part}-data")
-        got = export_account_stream(read_table_stream(spark, inbox, 1), out, compact_every=2)
+        got = export_account_stream(read_table_stream(spark, inbox, 1), out)
     assert as_multiset(got.collect()) == as_multiset(export_accounts(data_dir, "odd"))
 
 

@@ -3,6 +3,8 @@ the same tables as one batch run over all records."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import duckdb
 import pytest
 from pyspark.sql import Window
@@ -13,8 +15,9 @@ from feedlens.plans import records as record_jobs
 from feedlens.sinks import versioned
 from feedlens.streaming import posts as post_streams
 from feedlens.streaming import search as search_streams
-from feedlens.streaming.common import compacted_upto, read_table_stream
+from feedlens.streaming.common import read_table_stream
 from tests.conftest import as_multiset
+from tests.helpers import BASE_TIME, post, posts_df
 
 SLICES = 4
 
@@ -111,21 +114,17 @@ def test_curation_deltas_and_compaction(spark, data_dir, tmp_path):
     assert as_multiset(record_jobs.read_curated_posts(spark, folder).collect()) == as_multiset(expected)
 
 
-COMPACTED = ["post_state", "hashtag_counts", "daily_performance"]
-
-
-@pytest.mark.parametrize("name", COMPACTED)
-def test_stream_batches_are_compacted(spark, data_dir, tmp_path, name):
-    job, sql = STREAMS[name]
-    posts = spark.read.parquet(f"{data_dir}/odd/posts.parquet")
+def test_stored_batches_hold_only_the_posts_they_touch(spark, tmp_path):
     inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
-    write_slices(spark, posts, inbox, F.col("scraped_at").desc(), 0, 2)
-    job(read_table_stream(spark, inbox, max_files_per_trigger=1), out, compact_every=2)
-    first = compacted_upto(spark, f"{out}/records")
-    assert first is not None
-    write_slices(spark, posts, inbox, F.col("scraped_at").desc(), 2, SLICES)
-    final = job(read_table_stream(spark, inbox, max_files_per_trigger=1), out, compact_every=2)
-    assert compacted_upto(spark, f"{out}/records") > first
-    cols, expected = posts_oracle(data_dir, "odd", sql)
-    assert final.columns == cols
-    assert as_multiset(final.collect()) == as_multiset(expected)
+    later = BASE_TIME + dt.timedelta(days=1)
+    batches = [
+        [post(1, likesCount=5, scraped_at=later, export_id=2), post(2)],
+        [post(1, likesCount=4)],  # an older scrape that arrives late
+        [post(3)],
+    ]
+    for rows in batches:
+        posts_df(spark, rows).coalesce(1).write.mode("append").parquet(inbox)
+        state = post_streams.post_state_stream(read_table_stream(spark, inbox), out)
+    assert {(r["id"], r["likes"], r["times_seen"]) for r in state.collect()} == {("p1", 5, 2), ("p2", 10, 1), ("p3", 10, 1)}
+    stored = spark.read.parquet(f"{out}/posts")
+    assert {(r["batch"], r["id"]) for r in stored.collect()} == {(0, "p1"), (0, "p2"), (1, "p1"), (2, "p3")}
