@@ -158,7 +158,7 @@ SELECT g.account, g.length_bucket, avg(b.engagement) AS avg_engagement
 FROM grid g LEFT JOIN b ON b.account = g.account AND b.length_bucket = g.length_bucket
 GROUP BY g.account, g.length_bucket"""
 
-_TOPIC_CASES = ",\n".join(
+TOPIC_CASES_SQL = ",\n".join(
     "  ({has}) AS t_{label}".format(
         label=label,
         has=" OR ".join(f"contains(lower(coalesce(caption, '')), '{kw}')" for kw in kws),
@@ -175,13 +175,13 @@ FROM f GROUP BY account"""
 )
 CAPTION_TAG_ENGAGEMENT_LIFT_SQL = _WITH + f""",
 f AS (SELECT account, engagement,
-{_TOPIC_CASES}
+{TOPIC_CASES_SQL}
   FROM cp)
 {_TOPIC_ROWS}"""
 
 CAPTION_TOPIC_TREND_SQL = _WITH + """,
 f AS (SELECT account, CAST(date_trunc('month', date) AS DATE) AS month,
-""" + _TOPIC_CASES + """
+""" + TOPIC_CASES_SQL + """
   FROM cpt WHERE post_time IS NOT NULL)
 """ + "\nUNION ALL\n".join(
     f"""SELECT account, month, '{label}' AS topic, count(*) FILTER (WHERE t_{label}) AS posts_with, count(*) AS posts,

@@ -11,7 +11,9 @@ from feedlens.operators import (
     brand_mentions,
     breakdowns,
     captions,
+    commenters,
     comments,
+    drivers,
     engagement,
     hashtags,
     posts,
@@ -23,6 +25,7 @@ from feedlens.operators import (
 from feedlens.operators.current import current_post_measures
 from feedlens.operators.expected import expected_engagement as predict_engagement
 from feedlens.session import ensure_checkpoint_dir, fresh_output_dir, job
+from feedlens.sinks.reports import write_reports
 from feedlens.sources import read_accounts, read_brands, read_posts, read_search_results
 
 
@@ -276,6 +279,27 @@ def comment_history(spark, tables_dir):
     return comments.comment_history(read_posts(spark, tables_dir))
 
 
+@job
+def commenter_retention(spark, tables_dir):
+    return commenters.commenter_retention(read_posts(spark, tables_dir))
+
+
+@job
+def meaningful_engagement(spark, tables_dir, folder=None):
+    """The figures, which are also kept in `folder`/figures, with a Markdown report per
+    account in `folder`/reports."""
+    folder = folder or fresh_output_dir(spark, "meaningful_engagement")
+    commenters.meaningful_engagement(read_posts(spark, tables_dir)).write.parquet(f"{folder}/figures")
+    figures = spark.read.parquet(f"{folder}/figures")
+    write_reports({"comments": (commenters.comment_reports(figures), "account")}, f"{folder}/reports")
+    return figures
+
+
+@job
+def engagement_drivers(spark, tables_dir):
+    return drivers.engagement_drivers(read_posts(spark, tables_dir))
+
+
 # Accounts and record quality
 @job
 def account_identity(spark, tables_dir):
