@@ -2,12 +2,13 @@
 
 The seeds are word n-grams that few benchmark items share and, so that passages
 common to many items have seeds too, the rarest of every stretch. A document's
-n-grams are first tested against a bitmap of all seeds, whose size is fixed
+n-grams are first tested against a filter of all seeds, whose size is fixed
 however large the benchmark is; the few that pass are joined with the seeds
-exactly. The whole item is then aligned with the best stretch of each passage
-around a hit, by the Smith-Waterman method on words; the item's words outside
-that stretch count as missing. The similarity is the share of the item's words
-that the alignment keeps; pairs from `similarity` on are reported.
+exactly. The Smith-Waterman method then finds the stretch of the item and of the
+passage around a hit that align best, word by word. The similarity is the share of
+the whole item's words that the alignment keeps, so words outside the stretch count
+as missing; pairs from `similarity` on are reported. The filter also tells how long
+the items of a seed are, so one long item does not lengthen the passages of others.
 
 Words are runs of letters and digits in lower case, so case, punctuation and
 line breaks do not matter. Null and empty texts, and items with fewer words
@@ -32,9 +33,11 @@ SEED_WORDS = 5
 SIMILARITY = 0.8
 ITEMS_PER_SEED = 3
 STRETCH = 5  # successive n-grams of an item of which at least one is a seed
-BITMAP_BITS, PROBES = 23, 3
+FILTER_BITS, PROBES = 23, 3
 SCORE = 1 << 32  # one point of an alignment; what is below counts its matches
-MATCH, MISMATCH, GAP = 2 * SCORE + 1, -SCORE, -SCORE
+# A match outweighs two edited words, so that the end of an item stays in the stretch
+# when several words before it were changed.
+MATCH, MISMATCH, GAP = 3 * SCORE + 1, -SCORE, -SCORE
 
 
 def words_of(text: str | None) -> list[str]:
@@ -48,24 +51,28 @@ def seed_hashes(words: list[str], n: int = SEED_WORDS) -> np.ndarray:
 
 
 def _places(hashes: np.ndarray) -> np.ndarray:
-    """The bits of the bitmap that stand for each hash."""
-    parts = [(hashes >> np.uint64(i * 20)) & np.uint64((1 << BITMAP_BITS) - 1) for i in range(PROBES)]
+    """The places of the filter that stand for each hash."""
+    parts = [(hashes >> np.uint64(i * 20)) & np.uint64((1 << FILTER_BITS) - 1) for i in range(PROBES)]
     return np.stack(parts).astype(np.int64)
 
 
 def align(item: list[str], passage: list[str]) -> tuple[float, int]:
-    """Similarity of the best alignment, and the passage word after its end."""
+    """Share of the item's words kept by the best local alignment, and the passage
+    word after its end."""
     numbers = {w: i for i, w in enumerate(dict.fromkeys(item))}
     there = np.array([numbers.get(w, -1) for w in passage])
     gain = [np.where(there == i, MATCH, MISMATCH) for i in range(len(numbers))]
     slope = np.arange(len(passage) + 1) * -GAP
     row = np.zeros(len(passage) + 1, np.int64)
+    best, end = 0, 0
     for word in item:
-        here = row + GAP
+        here = np.maximum(row + GAP, 0)
         here[1:] = np.maximum(here[1:], row[:-1] + gain[numbers[word]])
         row = np.maximum.accumulate(here + slope) - slope
-    end = int(row.argmax())
-    return int(row[end]) % SCORE / len(item), end
+        top = int(row.argmax())
+        if row[top] > best:
+            best, end = int(row[top]), top
+    return best % SCORE / len(item), end
 
 
 def item_seeds(benchmark: DataFrame) -> DataFrame:
@@ -99,35 +106,48 @@ def item_seeds(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _bitmap(seeds: DataFrame) -> bytes:
-    """Packed bits of all seeds. What is collected has at most one number per
-    bit of the bitmap."""
+def _seed_filter(seeds: DataFrame) -> bytes:
+    """A byte for each place: 0 where no seed stands, else the power of two (its
+    exponent) that the longest item with a seed there does not exceed. At most one row per place is
+    collected."""
     places = [
-        F.shiftrightunsigned("seed", i * 20).bitwiseAND(F.lit((1 << BITMAP_BITS) - 1)).alias("bit") for i in range(PROBES)
+        F.shiftrightunsigned("seed", i * 20).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).alias("place") for i in range(PROBES)
     ]
-    bits = seeds.select(F.explode(F.array(*places)).alias("bit")).distinct().toPandas()["bit"].to_numpy(np.int64)
-    flags = np.zeros(1 << BITMAP_BITS, bool)
-    flags[bits] = True
-    return np.packbits(flags).tobytes()
-
-
-def _passages(docs: DataFrame, bitmap: bytes, reach: int) -> DataFrame:
-    """Stretches of words around seed hits, `reach` words to either side; hits
-    whose stretches overlap share one."""
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+    size = F.ceil(F.log2("n_words")).cast("tinyint")
+    found = seeds.select(F.explode(F.array(*places)).alias("place"), size.alias("size")).groupBy("place").agg(F.max("size").alias("size"))
+    sizes = np.zeros(1 << FILTER_BITS, np.uint8)
+    rows = found.toPandas()
+    sizes[rows["place"].to_numpy(np.int64)] = rows["size"].to_numpy(np.uint8)
+    return sizes.tobytes()
+
+
+def _stretches(hits: np.ndarray, reach: np.ndarray, n_words: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Start, end and hits of the stretches that reach `reach` words to either side
+    of each hit; those that overlap are joined."""
+    starts, ends = np.maximum(hits - reach, 0), np.minimum(hits + SEED_WORDS + reach, n_words)
+    order = np.argsort(starts, kind="stable")
+    gaps = starts[order][1:] > np.maximum.accumulate(ends[order])[:-1]
+    for run in np.split(order, np.flatnonzero(gaps) + 1):
+        if len(run):
+            yield int(starts[run].min()), int(ends[run].max()), hits[run]
+
+
+def _passages(docs: DataFrame, seed_filter: bytes) -> DataFrame:
+    """Stretches of words around seed hits, as far to either side as the longest
+    item with that seed has words."""
+    shared = docs.sparkSession.sparkContext.broadcast(seed_filter)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flags = np.unpackbits(np.frombuffer(shared.value, np.uint8)).astype(bool)
+        sizes = np.frombuffer(shared.value, np.uint8)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch[0], batch[1]):
                 words = words_of(text.as_py())
                 seeds = seed_hashes(words)
-                hits = np.flatnonzero(flags[_places(seeds)].all(axis=0))
-                for run in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * reach) + 1):
-                    if len(run):
-                        start, end = max(0, run[0] - reach), min(len(words), run[-1] + SEED_WORDS + reach)
-                        rows.append((doc_id.as_py(), start, words[start:end], np.unique(seeds[run]).view(np.int64)))
+                size = sizes[_places(seeds)].min(axis=0)
+                hits = np.flatnonzero(size)
+                for start, end, run in _stretches(hits, 1 << size[hits].astype(np.int64), len(words)):
+                    rows.append((doc_id.as_py(), start, words[start:end], np.unique(seeds[run]).view(np.int64)))
             ids, starts, passages, seeds = zip(*rows) if rows else ((), (), (), ())
             yield pa.record_batch(
                 [
@@ -163,8 +183,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
     that occurs twice is reported once, by its best copy."""
     items = benchmark.select("item_id", F.col("text").alias("_item")).filter(F.col("item_id").isNotNull())
     seeds = saved(item_seeds(items.withColumnRenamed("_item", "text")), "benchmark-seeds")
-    reach = seeds.agg(F.max("n_words")).first()[0] or 0
-    passages = saved(_passages(docs, _bitmap(seeds), reach), "seed-passages")
+    passages = saved(_passages(docs, _seed_filter(seeds)), "seed-passages")
     hits = passages.select("doc_id", "start_word", F.explode("seeds").alias("seed"))
     pairs = hits.join(seeds.select("seed", "item_id"), "seed").select("doc_id", "start_word", "item_id").distinct()
     aligned = (
