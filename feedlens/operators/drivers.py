@@ -16,8 +16,10 @@ LONG_TEXT = 1_000
 RIDGE = 1.0
 
 
-def driver_flags() -> dict[str, Column]:
-    """The properties that are weighed, over posts with the standard measures."""
+def _flagged(posts: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Current posts with 0 or 1 for each property that is weighed, and the names of
+    these. Captions are read before the latest record is picked, so they are not
+    shuffled, and searched for topics once."""
     flags = {
         "carousel": F.col("is_carousel"),
         "video_post": F.col("type") == "Video",
@@ -26,8 +28,15 @@ def driver_flags() -> dict[str, Column]:
         "question": F.col("caption").contains("?"),
         "long_text": F.col("caption_length") > LONG_TEXT,
     }
-    flags.update({f"topic_{label}": F.array_contains("topics", label) for label, _ in CAPTION_TOPIC_RULES})
-    return {name: F.coalesce(flag, F.lit(False)).cast("int") for name, flag in flags.items()}
+    topics = {f"topic_{label}": F.array_contains("topics", label) for label, _ in CAPTION_TOPIC_RULES}
+
+    def numbers(columns: dict[str, Column]) -> list[Column]:
+        return [F.coalesce(flag, F.lit(False)).cast("int").alias(name) for name, flag in columns.items()]
+
+    records = with_post_measures(posts).select(
+        "id", "scraped_at", "export_id", "pos", "account", "engagement", "topics", *numbers(flags)
+    )
+    return current_posts(records).select("account", "engagement", *flags, *numbers(topics)), [*flags, *topics]
 
 
 def engagement_drivers(posts: DataFrame) -> DataFrame:
@@ -37,12 +46,9 @@ def engagement_drivers(posts: DataFrame) -> DataFrame:
     Posts of an account with the same properties are alike but for their engagement, so
     they are folded first. Taking each account's means out of the sums stands for its
     constant. What reaches the driver is one row, the sums of the normal equations."""
-    flags = driver_flags()
-    names = list(flags)
+    current, names = _flagged(posts)
     pairs = list(combinations_with_replacement(names, 2))
-    # Flags are made before the latest record is picked, so captions are not shuffled.
-    records = with_post_measures(posts).select("id", "scraped_at", "export_id", "pos", "account", "engagement", *[c.alias(n) for n, c in flags.items()])
-    alike = current_posts(records).filter("engagement >= 0").groupBy("account", *names).agg(
+    alike = current.filter("engagement >= 0").groupBy("account", *names).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.log1p("engagement")).alias("level")
     )
     accounts = alike.groupBy("account").agg(
