@@ -66,6 +66,15 @@ def test_comment_reports_name_strongest_and_weakest(spark, tmp_path):
     assert "There are no comments." in texts["silent"]
 
 
+def test_comment_reports_of_many_accounts_take_few_files(spark, tmp_path):
+    rows = [post(i, ownerUsername=f"shop{i}", latestComments=[comment("a", "is it new?")]) for i in range(60)]
+    posts_df(spark, rows).write.parquet(f"{tmp_path}/posts.parquet")
+    post_jobs.meaningful_engagement(spark, str(tmp_path), f"{tmp_path}/out")
+    texts = {r["key"]: r["text"] for r in read_reports(spark, f"{tmp_path}/out/reports").collect()}
+    assert len(texts) == 60 and all(text.startswith(f"# Comments on posts of {name}\n") for name, text in texts.items())
+    assert len(list((tmp_path / "out/reports").rglob("part-*"))) < 20
+
+
 def test_drivers_equal_least_squares_with_a_constant_per_account(spark):
     r = random.Random(5)
     rows = []

@@ -104,6 +104,23 @@ def test_report_pieces_sort_by_part_and_keep_numeric_names(spark, tmp_path):
     assert "".join(r["text"] for r in read_reports(spark, f"{tmp_path}/r").orderBy("piece").collect()) == "abc"
 
 
+def test_short_reports_are_written_by_several_tasks(spark, tmp_path):
+    reports = spark.range(40).select(F.col("id").cast("string").alias("account"), F.lit("text").alias("report"))
+    assert write_reports({"account": (reports, "account")}, f"{tmp_path}/r").count() == 40
+    assert len({f.name.split("-")[1] for f in (tmp_path / "r").rglob("part-*.txt")}) > 1
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_reports_read_back_alike_packed_or_not(spark, tmp_path, packed):
+    parts = spark.createDataFrame([("007", 2, "c\nd"), ("007", 1, "a" * 10_001), (None, 1, "x")], "brand string, part int, report string")
+    written = write_reports({"brand": (parts, "brand"), "shop": (parts, "brand")}, f"{tmp_path}/r", packed).collect()
+    assert sorted((r["kind"], r["key"], r["chars"]) for r in written if r["key"]) == [
+        (kind, "007", chars) for kind in ("brand", "shop") for chars in (1, 3, 10_000)
+    ]
+    back = read_reports(spark, f"{tmp_path}/r").filter("kind = 'shop' AND key = '007'").orderBy("piece").collect()
+    assert "".join(r["text"] for r in back) == "a" * 10_001 + "c\nd"
+
+
 def test_numbering_shuffles_rows_once(spark):
     rows = spark.range(2000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"), F.lit("x").alias("wide"))
     numbered = number_rows(rows, ["k"], [F.col("v").asc()], partitions=5)
