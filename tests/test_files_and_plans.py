@@ -114,3 +114,13 @@ def test_a_failed_switch_leaves_all_tables_at_their_old_version(spark, tmp_path,
     assert [spark.table(f"{database}.{t}").count() for t in ("posts", "hashtags", "comments")] == [1, 1, 0]
     publish(post(1), post(2))
     assert spark.table(f"{database}.posts").count() == 2
+
+
+def test_a_picked_row_count_reads_only_that_table(spark, tmp_path):
+    cur = current_post_measures(posts_df(spark, [post(1, hashtags=["a", "a"]), post(2, hashtags=None)]))
+    published = tables.publish_relational_tables(cur, str(tmp_path), "count_test")
+    assert {r["object"]: r["rows"] for r in published.collect()} == {
+        "posts": 2, "hashtags": 2, "comments": 0, "post_performance": 1, "hashtag_performance": 1}
+    picked = published.filter("object = 'posts'")
+    assert picked.first()["rows"] == 2
+    assert re.findall(r"FileScan parquet spark_catalog\.count_test\.(\w+)", plan_of(picked)) == ["posts"]
