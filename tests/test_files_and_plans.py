@@ -34,6 +34,19 @@ def test_detailed_csv_round_trip_keeps_awkward_text(spark, tmp_path):
         assert as_multiset(back.collect()) == as_multiset(df.collect())
 
 
+def test_detailed_csv_caches_only_what_it_writes(spark, tmp_path, monkeypatch):
+    rows = [post(1, hashtags=["a", None]), post(2, id=None, caption=None), post(1, caption="copy", pos=0)]
+    cur = current_post_measures(posts_df(spark, rows))
+    cached = []
+    persist = type(cur).persist
+    monkeypatch.setattr(type(cur), "persist", lambda df, *level: cached.append(df) or persist(df, *level))
+    counts = files.write_detailed_csv(cur, str(tmp_path / "narrow"))
+    assert {r["file"]: r["rows"] for r in counts.collect()} == {"posts": 2, "hashtags": 2, "comments": 0}
+    (df,) = cached
+    assert not {"childPosts", "language", "topics", "content_types", "key_themes"} & set(df.columns)
+    assert "contains" not in plan_of(df).lower()  # no keyword search
+
+
 def test_empty_input_still_writes_all_files(spark, tmp_path):
     cur = current_post_measures(posts_df(spark, [post(1)]).limit(0))
     counts = {r["file"]: r["rows"] for r in files.write_detailed_csv(cur, str(tmp_path / "empty")).collect()}
