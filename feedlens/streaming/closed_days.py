stream_closed_days: the clock needs scrape days, not scrape times

Symptom: The stream kept about twice as many groups in its state as there are posts, and read, stored and removed all of them in two aggregations.
Evidence: 124,548 records have 123,365 different scrape times, and each became a group without a post; 229,281 groups reached the first aggregation and 223,898 the second.
Fix: Days close at midnight, so scrape times are rounded down to midnight before they move the watermark. The same days close, and Spark merges these rows before the shuffle.
Effect: at 1 GB of input CPU 881 -> 485 s, shuffle 0.15 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 102 -> 101 MB; at 6 GB of input CPU 1696 -> 937 s, shuffle 0.84 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 107 -> 102 MB; with hot keys, at 1 GB of input CPU 636 -> 429 s, shuffle 0.14 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -33,13 +33,17 @@ def closed_day_figures(records: DataFrame, open_days: int = OPEN_DAYS) -> DataFr
 
     Spark goes by the slower of two clocks, the closing times of the days and the scrape
     times, so a day is over once a record was scraped at or after its closing time. Scrape
-    times take part as groups without a post, which are left out at the end."""
+    times take part as groups without a post, which are left out at the end. Days close at
+    midnight, so a scrape time counts as the midnight before it: that closes the same days
+    and leaves one such group per day in the state, not one per scrape time."""
     in_time = _dated(records, open_days).filter(F.col("scraped_at") < F.col("closed_at")).withWatermark("closed_at", "0 seconds").select(
         "closed_at", "account", "date", "id",
         F.struct(F.struct("scraped_at", "export_id", "pos").alias("version"), "likesCount", "commentsCount").alias("record"),
     )
     nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in in_time.schema if f.name != "closed_at"]
-    clock = records.withWatermark("scraped_at", "0 seconds").select(F.col("scraped_at").alias("closed_at"), *nothing)
+    scraped = F.unix_seconds("scraped_at")
+    midnight = F.timestamp_seconds(scraped - F.pmod(scraped, F.lit(86_400)))
+    clock = records.select(midnight.alias("closed_at"), *nothing).withWatermark("closed_at", "0 seconds")
     posts = in_time.union(clock).groupBy("closed_at", "account", "date", "id").agg(F.max_by("record", "record.version").alias("record"))
     return posts.groupBy("closed_at", "account", "date").agg(
         F.count("id").alias("posts"),

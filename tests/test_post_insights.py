@@ -228,3 +228,18 @@ def test_days_close_once_whatever_the_batches(spark, tmp_path):
     assert seen == [[], [], closed, closed]
     late = [(str(r["date"]), r["records"]) for r in closed_days.late_records(spark, out).collect()]
     assert late == [("2024-01-05", 2)]
+
+
+def test_scrape_times_leave_one_group_per_day_in_the_state(spark, tmp_path):
+    start = dt.datetime(2024, 1, 15, tzinfo=dt.timezone.utc)
+    on = "2024-01-05T07:00:00Z"  # closes on 16 January
+    rows = [post(i % 3, pos=i, timestamp=on, scraped_at=start + i * dt.timedelta(minutes=7, microseconds=1)) for i in range(205)]
+    rows += [post(9, timestamp=None, scraped_at=start + DAY)]  # moves the clock to the very moment of closing
+    inbox = str(tmp_path / "inbox")
+    posts_df(spark, rows).write.parquet(inbox)
+    figures = closed_days.closed_day_figures(read_table_stream(spark, inbox), open_days=10)
+    query = figures.writeStream.format("memory").queryName("closed_once").option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [(str(r["date"]), r["posts"]) for r in spark.table("closed_once").collect()] == [("2024-01-05", 3)]
+    held = max(state["numRowsTotal"] for batch in query.recentProgress for state in batch["stateOperators"])
+    assert held == 3 + 2  # the posts and the two days on which records were scraped
